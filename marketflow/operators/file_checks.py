@@ -1,0 +1,82 @@
+"""Checks of delivered price files: what they hold, what would be lost, and what looks different."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketflow.functions.text import parse_date, parse_integer, spells_double
+from marketflow.sources.price_files import headers_of_texts, is_price_file, lines_of_texts, parse_lines
+from marketflow.sources.tables import is_priced_bar
+
+KEPT = "kept"
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Parse lines and add a ``verdict``: 'kept', or why the line is not, 'bad_date' before 'bad_close'."""
+    verdict = F.when(F.isnull("trade_date"), "bad_date").when(F.isnull("close_price"), "bad_close").otherwise(KEPT)
+    return parse_lines(lines).withColumn("verdict", verdict)
+
+
+def audit_files(files: DataFrame) -> DataFrame:
+    """Per archived file: its status, its line counts, the dates it spans, and the file it is a copy of."""
+    valid_date = F.when(is_priced_bar(), F.col("trade_date"))
+    has_columns = F.array_contains("header", "Date") & F.array_contains("header", "Close")
+    contents = (
+        parse_lines(lines_of_texts(files))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count(valid_date).alias("n_valid"),
+            F.min(valid_date).alias("first_date"),
+            F.max(valid_date).alias("last_date"),
+            F.bool_or(has_columns).alias("has_columns"),
+        )
+    )
+
+    # Texts are compared by digest, so that none of them is shuffled.
+    digests = files.select("file_name", "arrived_at", F.sha2("csv_text", 256).alias("digest"))
+    originals = digests.groupBy("digest").agg(
+        F.min_by("file_name", F.struct("arrived_at", "file_name")).alias("original")
+    )
+
+    status = (
+        F.when(~is_price_file(), "ignored")
+        .when(F.col("n_lines") == 0, "empty")
+        .when(F.col("has_columns"), "ok")
+        .otherwise("missing_column")
+    )
+    return (
+        digests.join(originals, "digest")
+        .join(contents, "file_name", "left")
+        .fillna(0, ["n_lines", "n_valid"])
+        .withColumns({"status": status, "copy_of": F.nullif("original", "file_name")})
+        .select("file_name", "status", "n_lines", "n_valid", "first_date", "last_date", "copy_of")
+    )
+
+
+def infer_column_types(files: DataFrame) -> DataFrame:
+    """Per archived price file and header column: its number of values, and the narrowest type that fits all."""
+    columns = headers_of_texts(files).select("file_name", F.posexplode("header").alias("column_no", "column_name"))
+    values = (
+        lines_of_texts(files)
+        .select("file_name", F.posexplode("fields").alias("column_no", "text"))
+        .where(F.col("text") != "")
+    )
+    inferred_type = (
+        F.when(F.bool_and(F.isnotnull(parse_integer("text"))), "bigint")
+        .when(F.bool_and(spells_double("text")), "double")
+        .when(F.bool_and(F.isnotnull(parse_date(F.trim("text")))), "date")
+        .otherwise("string")
+    )
+    types = values.groupBy("file_name", "column_no").agg(
+        F.count("*").alias("n_values"), inferred_type.alias("inferred_type")
+    )
+    return columns.join(types, ["file_name", "column_no"], "left").fillna(0, ["n_values"])
+
+
+def with_drift(types: DataFrame) -> DataFrame:
+    """Add ``drifted``: whether a column's type differs from the commonest one under its name."""
+    usual = types.groupBy("column_name").agg(F.mode("inferred_type", deterministic=True).alias("usual_type"))
+    drifted = F.coalesce(F.col("inferred_type") != F.col("usual_type"), F.lit(False))
+    return types.join(usual, "column_name").select(*types.columns, drifted.alias("drifted"))
