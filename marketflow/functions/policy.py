@@ -36,6 +36,10 @@ class Exploration:
             return 0
         return math.ceil(math.log(self.floor / self.start, self.decay))
 
+    def rate(self, episode: int) -> float:
+        """``during`` for a single episode."""
+        return self.start * self.decay ** min(episode - 1, self.n_decays)
+
     def after(self, episode: ColumnOrName) -> Column:
         """The rate once an episode (counted from 1) is over."""
         return self.start * F.pow(F.lit(self.decay), F.least(episode, F.lit(self.n_decays)))

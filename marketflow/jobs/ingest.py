@@ -17,10 +17,10 @@ _DAY = ["symbol", "trade_date"]
 
 
 def sort_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write each line under ``folder/verdict=...`` and return them all. Rejected lines keep their raw text."""
+    """Write each line under ``folder/lines/verdict=...`` and return them all. Rejected lines keep their raw text."""
     raw_text = F.when(F.col("verdict") != KEPT, F.col("line")).alias("raw_text")
     judged = judge_lines(lines).select("file_name", "line_no", *_DAY, "close_price", raw_text, "verdict")
-    return save_table(judged, folder, "verdict")
+    return save_table(judged, f"{folder}/lines", "verdict")
 
 
 class CloseHistory:

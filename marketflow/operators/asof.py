@@ -14,14 +14,13 @@ from marketflow.operators.series import Series
 
 
 def with_nearest_tick(orders: DataFrame, ticks: DataFrame, ahead: bool = False) -> DataFrame:
-    """Add the struct ``tick`` (``tick_id``, ``ts``, ``price``) to each distinct order, null without a match.
+    """Add the struct ``tick`` (``tick_id``, ``ts``, ``price``) to each order, once per ``signal_id``.
 
     It is the symbol's last tick at or before the order's ``ts`` or, with ``ahead``, its first tick at
-    or after it. Ticks of the same time are ordered by ``tick_id``.
+    or after it, and null if there is none. Ticks of the same time are ordered by ``tick_id``.
     """
     quotes = ticks.select("symbol", "ts", F.col("tick_id").alias("_rank"), F.col("price").alias("_price"))
-    # Orders do not affect each other. Ranking them only lets a burst of equal times be cut into blocks.
-    ranked = orders.withColumn("_rank", F.xxhash64(*orders.columns))
+    ranked = orders.withColumn("_rank", F.col("signal_id"))
     # At equal times the ticks stand on the side towards which the orders look.
     merged = quotes.withColumn("_comes_last", F.lit(ahead)).unionByName(
         ranked.withColumn("_comes_last", F.lit(not ahead)), allowMissingColumns=True

@@ -9,6 +9,7 @@ agree on it. The sample affects only the balance of the work, never a result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -20,53 +21,73 @@ from marketflow.session import task_count
 
 BLOCK = "_block"
 
-# Series of up to this many rows are never cut.
-MIN_BLOCK_ROWS_SETTING = "spark.marketflow.minBlockRows"
-DEFAULT_MIN_BLOCK_ROWS = 50_000
+# Set this to cut every series of more rows than that, instead of leaving the choice to the library.
+BLOCK_ROWS_SETTING = "spark.marketflow.blockRows"
 
-_BLOCKS_PER_TASK = 8
+_MIN_BLOCK_ROWS = 5_000
+_MAX_BLOCKS = 200_000
+_BLOCKS_PER_TASK = 6
 _SAMPLES_PER_BLOCK = 32
 
 
 def choose_block_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """Measure the series and return the rows per block, or None if every series fits into one."""
+    """Measure the series and return the rows per block, or None if none exceeds a task's fair share."""
     spark = rows.sparkSession
     total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
     if not total:
         return None
-    minimum = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-    block_rows = max(minimum, total // (task_count(spark) * _BLOCKS_PER_TASK))
-    return block_rows if longest > block_rows else None
+    if requested := spark.conf.get(BLOCK_ROWS_SETTING, None):
+        tolerated = block_rows = int(requested)
+    else:
+        tolerated = max(_MIN_BLOCK_ROWS, total // task_count(spark))
+        block_rows = max(_MIN_BLOCK_ROWS, tolerated // _BLOCKS_PER_TASK)
+    return max(block_rows, total // _MAX_BLOCKS) if longest > tolerated else None
 
 
-def sample_cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """One row per long series, with the sorted array ``_cuts`` of the places at which its blocks begin."""
-    stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    return (
-        rows.select(*keys, F.struct(*order).alias("_place"))
-        .sample(stride / block_rows, SEED)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
-        .where(F.col("_rank") % stride == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"))
-    )
+@dataclass(frozen=True)
+class Cuts:
+    """Where the blocks of each long series begin: a local table of keys and the sorted array ``_cuts``.
 
-
-def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_points: DataFrame) -> DataFrame:
-    """Add each row's block number, which is null throughout a series that has no cut points.
-
-    ``choose_block_rows`` allows a few blocks per task whatever the size of the data. That bounds the
-    cut points, so they can be frozen in a local table and broadcast.
+    ``choose_block_rows`` limits the number of blocks whatever the size of the data. That bounds the
+    table, which is why it may be collected and broadcast. ``has_hot_ties`` tells whether rows that are
+    equal in the whole ordering, which no cut can separate, fill more than a block somewhere.
     """
-    frozen = cut_points.toArrow()
-    most_cuts = pc.max(pc.list_value_length(frozen["_cuts"])).as_py() or 0
-    cuts = rows.sparkSession.createDataFrame(frozen, cut_points.schema)
-    rows = rows.join(F.broadcast(cuts), list(keys), "left") if keys else rows.withColumn("_cuts", cuts.scalar())
-
-    # A binary search for the number of cuts at or before the row, one projection per bit.
-    block, place = F.col(BLOCK), F.struct(*order)
-    rows = rows.withColumn(BLOCK, F.when(F.isnotnull("_cuts"), 0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = block + 2**bit
-        rows = rows.withColumn(BLOCK, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(block))
-    return rows.withColumn(BLOCK, computed_here(block)).drop("_cuts")
+
+    table: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    most_per_series: int
+    has_hot_ties: bool
+
+    @classmethod
+    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> Cuts:
+        """Choose a cut about every ``block_rows`` rows of each series."""
+        stride = min(_SAMPLES_PER_BLOCK, block_rows)
+        chosen = (
+            rows.select(*keys, F.struct(*order).alias("_place"))
+            .sample(stride / block_rows, SEED)
+            .withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
+            .where(F.col("_number") % stride == 0)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"), F.count("*").alias("_n_chosen"))
+        )
+        frozen = chosen.toArrow()
+        n_distinct = pc.list_value_length(frozen["_cuts"]).to_numpy()
+        table = rows.sparkSession.createDataFrame(frozen, chosen.schema).drop("_n_chosen")
+        has_hot_ties = bool((n_distinct < frozen["_n_chosen"].to_numpy()).any())
+        return cls(table, keys, order, int(n_distinct.max(initial=0)), has_hot_ties)
+
+    def number_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block number, which is null throughout a series that has no cuts."""
+        if self.keys:
+            rows = rows.join(F.broadcast(self.table), list(self.keys), "left")
+        else:
+            rows = rows.withColumn("_cuts", self.table.scalar())
+
+        # A binary search for the number of cuts at or before the row, one projection per bit.
+        block, place = F.col(BLOCK), F.col("_place")
+        rows = rows.withColumns({BLOCK: F.when(F.isnotnull("_cuts"), 0), "_place": F.struct(*self.order)})
+        for bit in reversed(range(self.most_per_series.bit_length())):
+            further = block + 2**bit
+            rows = rows.withColumn(BLOCK, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(block))
+        return rows.withColumn(BLOCK, computed_here(block)).drop("_cuts", "_place")

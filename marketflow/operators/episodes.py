@@ -25,7 +25,8 @@ def logged_episodes(actions: DataFrame, prices: Series, row_id: str) -> Series:
     choices = actions.groupBy("episode", row_id).agg(
         F.max_by("action_code", "action_id").alias("action_code"), F.count("*").alias("n_logged")
     )
-    return prices.with_rows(prices.rows.join(choices, row_id)).subdivided("episode")
+    rows = prices.select(row_id, prices.value, "idx", "n_rows").rows.join(choices, row_id)
+    return prices.with_rows(rows).subdivided("episode").settled()
 
 
 def logged_steps(actions: DataFrame, prices: Series, row_id: str, window_len: int = WINDOW_LEN) -> Series:

@@ -45,7 +45,8 @@ def scale_each_split(series: Series, value: str, min_width: float = 0.0) -> Seri
     """
     fitted = series.subdivided("split").scan(lo=lowest(value), hi=highest(value))
     is_flat = F.col("hi") - F.col("lo") < min_width
-    return fitted.with_columns(scaled=F.when(is_flat, 0.0).otherwise(scale(value, if_constant=0.0)))
+    scaled = F.when(is_flat, 0.0).otherwise(scale(value, if_constant=0.0))
+    return series.with_rows(fitted.rows.withColumn("scaled", scaled))
 
 
 def compare_ranges(series: Series, shares: Shares = Shares()) -> DataFrame:

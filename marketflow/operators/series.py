@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import ColumnOrName
-from marketflow.operators.blocks import BLOCK, choose_block_rows, sample_cut_points, with_blocks
+from marketflow.operators.blocks import BLOCK, Cuts, choose_block_rows
 from marketflow.operators.scans import Reach, Scan, row_count
 from marketflow.session import materialize, task_count
 
@@ -44,13 +44,21 @@ class Series:
     ) -> Series:
         """Describe ``rows`` as series, running a counting job to find those that must be cut.
 
-        With ``distinct``, rows that are alike in every column count once.
+        With ``distinct``, rows that agree in ``keys`` and ``order`` are copies and count once. They meet in
+        the sort anyway and are dropped there. Only a group of copies too large for one block is
+        aggregated beforehand, at the price of a shuffle of its own.
         """
         block_rows = choose_block_rows(rows, keys)
-        kept = rows.distinct() if distinct else rows
         if block_rows:
-            kept = with_blocks(kept, keys, order, sample_cut_points(rows, keys, order, block_rows))
-        return cls(kept, tuple(keys), tuple(order), value, block_rows)
+            cuts = Cuts.sample(rows, keys, order, block_rows)
+            rows = cuts.number_blocks(rows.distinct() if distinct and cuts.has_hot_ties else rows)
+        series = cls(rows, tuple(keys), tuple(order), value, block_rows)
+        return series._without_copies() if distinct else series
+
+    def _without_copies(self) -> Series:
+        window = Window.partitionBy(*self.block_keys).orderBy(*self.order)
+        marked = self.rows.withColumn("_is_first", F.row_number().over(window) == F.rank().over(window))
+        return self.with_rows(marked.where("_is_first").drop("_is_first"))
 
     @property
     def block_keys(self) -> tuple[str, ...]:
@@ -85,7 +93,7 @@ class Series:
         return replace(self, keys=(*self.keys, *keys))
 
     def settled(self) -> Series:
-        """Protect costly columns, such as forecasts, from the second pass that scans make over cut series."""
+        """Spare costly rows, such as joins and forecasts, the further passes that scans make over cut series."""
         return self.with_rows(materialize(self.rows)) if self.block_rows else self
 
     def aggregate(self, *aggregates: Column) -> DataFrame:

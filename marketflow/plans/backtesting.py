@@ -71,8 +71,9 @@ def backtest_forecast_trends(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max_by("scaled_prediction", "forecast_id").alias("scaled_prediction"))
     )
     tradable = prepared_closes(spark, data_dir).where(is_tradable())
-    steps = tradable.with_rows(match_logged_forecasts(latest, tradable, "bar_id")).subdivided("forecaster")
-    results = ledger.backtest(steps, F.when(is_up("predicted", "last_close", TIE_MARGIN), BUY).otherwise(SELL))
+    calls = tradable.with_rows(match_logged_forecasts(latest, tradable, "bar_id")).subdivided("forecaster")
+    steps = calls.with_columns(action_code=F.when(is_up("predicted", "last_close", TIE_MARGIN), BUY).otherwise(SELL))
+    results = ledger.backtest(steps.select("idx", "close_price", "action_code").settled())
     return results.select("forecaster", "symbol", "n_steps", "n_trades", "profit", "baseline_profit")
 
 
@@ -115,7 +116,7 @@ def episode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def profit_comparison(spark: SparkSession, data_dir: str, table: str = "daily_profits") -> DataFrame:
     """Publish the profit of each symbol's last episode against buying and holding, summed by date."""
     report = episodes.daily_profits(episodes.last_episodes(_logged_steps(spark, data_dir)), "trade_date")
-    return publish_table(report, table, work_folder(spark, table))
+    return publish_table(report, table, work_folder(spark, "tables"))
 
 
 def _books(spark: SparkSession, data_dir: str) -> Series:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def publish_table(rows: DataFrame, name: str, location: str | None = None) -> DataFrame:
+def publish_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Replace the catalog table ``name``, rows and schema alike, and return it as read back by name.
 
-    The files go to ``location``, or to the catalog's warehouse if none is given.
+    The files go to ``folder/name``, or to the catalog's warehouse if no folder is given.
     """
     writer = rows.write.format("parquet").mode("overwrite")
-    (writer.option("path", location) if location else writer).saveAsTable(name)
+    (writer.option("path", f"{folder}/{name}") if folder else writer).saveAsTable(name)
     return rows.sparkSession.table(name)
 
 

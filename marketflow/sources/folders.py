@@ -25,11 +25,10 @@ class Folder:
     def scratch(cls, spark: SparkSession) -> Iterator[Folder]:
         """A new folder under ``spark.checkpoint.dir`` that is removed again after the ``with`` block."""
         folder = cls(spark, work_folder(spark, "scratch"))
-        system, path = folder._locate()
         try:
             yield folder
         finally:
-            system.delete(path, True)
+            folder.discard()
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -54,6 +53,11 @@ class Folder:
         system, path = self._locate()
         system.mkdirs(path)
 
+    def discard(self) -> None:
+        """Remove a folder that this run has made itself. Never call it on one that was handed in."""
+        system, path = self._locate()
+        system.delete(path, True)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that its files appear at ``target`` together."""
         system, path = self._locate()

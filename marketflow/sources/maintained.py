@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 from marketflow.session import cached
 from marketflow.sources.folders import Folder
 
+# The current copy, the one from which a repeated step starts, and some slack for running readers.
+KEPT_COPIES = 5
+
 _VERSION = "version="
 _PART = "part"
 
@@ -31,11 +35,13 @@ class VersionedTable:
     """A table whose every update goes to a new folder, which readers see only once it is complete.
 
     With ``part``, a coarse non-null expression such as the month, a version holds only the parts
-    that it changed and each part is read from the newest version that has it.
+    that it changed and each part is read from the newest version that has it. Of what it has written
+    itself, the object keeps the last few copies of each part. It leaves those of earlier runs alone.
     """
 
     def __init__(self, folder: Folder, schema: str, part: Column | None = None) -> None:
         self._folder, self._schema, self._part = folder, schema, part
+        self._written: dict[str, deque[Folder]] = defaultdict(deque)
 
     def read(self, before: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""
@@ -61,10 +67,17 @@ class VersionedTable:
         rows = rows.select(*_columns(self._schema))
         if self._part is None:
             rows.write.mode("overwrite").parquet(target.path)
+            copies = {"": target}
         else:
             rows.withColumn(_PART, self._part).write.mode("overwrite").partitionBy(_PART).parquet(target.path)
+            copies = {part: target / part for part in target.names(_PART)}
         target.mark_complete()
 
+        for part, copy in copies.items():
+            self._written[part].append(copy)
+            if len(self._written[part]) > KEPT_COPIES:
+                self._written[part].popleft().discard()
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
     ) -> None:

@@ -1,0 +1,106 @@
+"""Runs of consecutive trading steps packed into one row, and the episodes that a task plays on them."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketflow.functions.draws import random_bits
+from marketflow.functions.policy import ACTIONS, BUY, HOLD
+from marketflow.models.qnetwork import QNetwork
+from marketflow.operators.forecasts import Forecaster, with_forecasts
+from marketflow.operators.sequences import pack_segments
+from marketflow.operators.series import Series
+from marketflow.training.policy import Transitions
+
+
+class Episode(NamedTuple):
+    """All that decides an episode's actions: its number, its exploration rate and its frozen policy."""
+
+    number: int
+    rate: float
+    policy: QNetwork
+
+
+def pack_stretches(prepared: Series, forecaster: Forecaster, max_steps: int, seed: int) -> DataFrame:
+    """Forecast every window, and cut each series' steps into stretches, counted back from its end.
+
+    A stretch covers ``n_steps`` steps from the series' step number ``first_step``, and ``is_last`` marks
+    the one that ends the series. ``prices`` and ``forecasts`` also cover the window before the first
+    step and the row after the last. ``entropy`` seeds the series' random draws.
+    """
+    keys, overlap = prepared.keys, forecaster.window_len + 1
+    rows = with_forecasts(prepared, forecaster).rows.withColumn("_to_end", F.col("n_rows") - 1 - F.col("idx"))
+    segments = pack_segments(rows, [*keys, "n_rows"], "_to_end", [prepared.value, "predicted"], overlap, max_steps)
+    n_packed = F.size(prepared.value)
+    return segments.select(
+        *keys,
+        "n_rows",
+        (F.col("n_rows") - F.col("segment_no") * max_steps - n_packed).alias("first_step"),
+        (n_packed - overlap).alias("n_steps"),
+        (F.col("segment_no") == 0).alias("is_last"),
+        F.shiftrightunsigned(random_bits(seed, "episodes", *keys), 1).alias("entropy"),
+        F.reverse(prepared.value).alias("prices"),
+        F.reverse("predicted").alias("forecasts"),
+    )
+
+
+class Stretch:
+    """One row of ``pack_stretches`` inside a task."""
+
+    def __init__(self, entropy: int, first_step: int, n_steps: int, prices: np.ndarray, forecasts: np.ndarray) -> None:
+        window_len = len(prices) - n_steps - 1
+        self._entropy, self._first_step, self._n_steps = entropy, first_step, n_steps
+        self._windows, self._forecasts = sliding_window_view(prices, window_len), forecasts[window_len:]
+        self._traded = prices[window_len:-1]
+
+    @classmethod
+    def unpack(cls, rows: pa.Table | pa.RecordBatch) -> Iterator[Stretch]:
+        """The stretches among a task's rows."""
+        numbers = (rows[name].to_pylist() for name in ("entropy", "first_step", "n_steps"))
+        for *scalars, prices, forecasts in zip(*numbers, rows["prices"], rows["forecasts"]):
+            yield cls(*scalars, np.asarray(prices.values), np.asarray(forecasts.values))
+
+    def actions(self, episode: Episode) -> np.ndarray:
+        """Each step's epsilon-greedy action. A step's draw does not depend on where its series was cut."""
+        source = np.random.PCG64([self._entropy, episode.number]).advance(self._first_step)
+        draws = np.random.Generator(source).random(self._n_steps)
+        explores = draws < episode.rate
+        actions = np.empty(self._n_steps, np.uint8)
+        actions[explores] = draws[explores] / episode.rate * len(ACTIONS)
+        actions[~explores] = episode.policy.evaluate(self._states(np.flatnonzero(~explores))).argmax(axis=1)
+        return actions
+
+    def rewards(self, actions: np.ndarray) -> np.ndarray:
+        """What each action earns from a flat start: the array form of ``ledger.with_rewards``."""
+        orders = np.flatnonzero(actions != HOLD)
+        fills = orders[np.diff(actions[orders] == BUY, prepend=False)]
+        entries, exits = fills[:-1:2], fills[1::2]
+        rewards = np.zeros(self._n_steps)
+        rewards[exits] = self._traded[exits] - self._traded[entries]
+        return rewards
+
+    def memory(self, played: Sequence[Episode], capacity: int) -> tuple[np.ndarray, ...]:
+        """The replay memory: step numbers, actions and rewards of the newest ``capacity`` steps played."""
+        recent = played[-math.ceil(capacity / self._n_steps) :]
+        actions = [self.actions(episode) for episode in recent]
+        steps, rewards = [np.arange(self._n_steps)] * len(recent), [self.rewards(taken) for taken in actions]
+        return tuple(np.concatenate(column)[-capacity:] for column in (steps, actions, rewards))
+
+    def replay(self, played: Sequence[Episode], capacity: int, replays_per_step: float) -> Transitions:
+        """Different steps drawn uniformly from the memory of a series' last stretch."""
+        remembered = self.memory(played, capacity)
+        random = np.random.default_rng([len(played), self._entropy])
+        drawn = random.permutation(len(remembered[0]))[: math.ceil(self._n_steps * replays_per_step)]
+        steps, actions, rewards = (column[drawn] for column in remembered)
+        return Transitions(self._states(steps), actions, rewards, self._states(steps + 1), steps == self._n_steps - 1)
+
+    def _states(self, steps: np.ndarray) -> np.ndarray:
+        return np.column_stack([self._windows[steps], self._forecasts[steps]])

@@ -9,7 +9,7 @@ import pytest
 
 from marketflow.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.helpers import cutting_series
+from tests.helpers import cutting_series, settings
 
 
 @pytest.fixture(scope="session")
@@ -49,5 +49,15 @@ def awkward_data(small_data, tmp_path_factory) -> str:
 @pytest.fixture(params=["whole", "cut"])
 def either_way(request, spark):
     """Run a test once with plain windows, and once with even short series cut into blocks."""
-    with cutting_series(spark, request.param == "cut"):
+    with cutting_series(spark, 3 if request.param == "cut" else None):
         yield request.param
+
+
+@pytest.fixture(params=["ordinary", "awkward"])
+def any_data(request, spark, medium_data, awkward_data):
+    """Run a test on ordinary data, and on awkward data that is cut into blocks in a far-off time zone."""
+    if request.param == "ordinary":
+        yield medium_data
+    else:
+        with cutting_series(spark, 11), settings(spark, {"spark.sql.session.timeZone": "Australia/Adelaide"}):
+            yield awkward_data

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from marketflow.operators.blocks import MIN_BLOCK_ROWS_SETTING
+from marketflow.operators.blocks import BLOCK_ROWS_SETTING
 from marketflow.sources.tables import SCHEMAS
 
 
@@ -29,9 +29,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def cutting_series(spark: SparkSession, enabled: bool = True):
-    """Make series of more than a few rows count as long."""
-    return settings(spark, {MIN_BLOCK_ROWS_SETTING: "3"} if enabled else {})
+def cutting_series(spark: SparkSession, block_rows: int | None):
+    """Cut every series of more than ``block_rows`` rows inside a ``with`` block."""
+    return settings(spark, {BLOCK_ROWS_SETTING: str(block_rows)} if block_rows else {})
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
