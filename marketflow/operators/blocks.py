@@ -86,7 +86,7 @@ class Cuts:
 
         # A binary search for the number of cuts at or before the row, one projection per bit.
         block, place = F.col(BLOCK), F.col("_place")
-        rows = rows.withColumns({BLOCK: F.when(F.isnotnull("_cuts"), 0), "_place": F.struct(*self.order)})
+        rows = rows.withColumns({BLOCK: F.when(F.size("_cuts") > 0, 0), "_place": F.struct(*self.order)})
         for bit in reversed(range(self.most_per_series.bit_length())):
             further = block + 2**bit
             rows = rows.withColumn(BLOCK, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(block))
