@@ -16,6 +16,8 @@ from marketflow.functions.columns import ColumnOrName
 
 Shape = tuple[int, ...]
 
+_SCRATCH_BYTES = 30 * 2**20
+
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of ``width`` doubles as the rows of a matrix."""
@@ -37,6 +39,15 @@ def map_rows(function: Callable[[np.ndarray], np.ndarray], lists: ColumnOrName,
     return F.arrow_udf(apply, ArrayType(DoubleType()))(lists)
 
 
+def keep_scratch_memory() -> None:
+    """Let this process reuse the memory of its temporary arrays.
+
+    The GNU C library hands freed memory back to the system, and faults it in again for the next batch,
+    until it has once freed a larger block. That costs a third of the time of training.
+    """
+    np.empty(_SCRATCH_BYTES, np.uint8)
+
+
 def carve(flat: np.ndarray, shapes: Mapping[str, Shape]) -> dict[str, np.ndarray]:
     """View a flat vector of weights as consecutive row-major tensors."""
     tensors, start = {}, 0

@@ -9,12 +9,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 from pyspark.sql import Column
 
 from marketflow.functions.draws import SEED
-from marketflow.models.arrays import Shape, carve, flatten, map_rows
+from marketflow.models.arrays import Shape, carve, flatten, keep_scratch_memory, map_rows
 
 UNITS = 64
 
@@ -73,6 +74,7 @@ class LstmForecaster:
 
     def forecast(self, windows: np.ndarray) -> np.ndarray:
         """The forecast for each row of a matrix of windows, without dropout."""
+        keep_scratch_memory()
         lower, upper, dense = self._layers()
         forecasts, group = np.empty(len(windows)), max(1, _CACHED_GATES // (4 * self.units))
         for start in range(0, len(windows), group):
@@ -124,20 +126,18 @@ class _Unrolled:
         self.outputs = self._stacked[1:, n_inputs:-1]
 
         # sigmoid(z) = tanh(z / 2) / 2 + 1 / 2, so one tanh serves all four gates.
-        halves = np.repeat(np.array([0.5, 0.5, 1.0, 0.5], weights.dtype), units)
-        forward = np.ascontiguousarray((weights * halves).T)
-        stretch = np.repeat(halves[:, None], n_examples, axis=1)
-        lift = 1 - stretch
-        cell = np.zeros((units, n_examples), weights.dtype)
-        for step in range(n_steps):
-            slot = step % n_kept
-            gates = self._gates[slot]
-            flat = np.matmul(forward, self._stacked[step], out=gates.reshape(-1, n_examples))
-            np.tanh(flat, out=flat)
-            flat *= stretch
-            flat += lift
-            cell = np.multiply(gates[1], cell, out=self._retained[slot]) + gates[0] * gates[2]
-            np.multiply(gates[3], np.tanh(cell, out=self._squashed[slot]), out=self.outputs[step])
+        halves = np.array([0.5, 0.5, 1.0, 0.5], weights.dtype).reshape(4, 1, 1)
+        per_gate = np.ascontiguousarray(weights.T).reshape(4, units, -1) * halves
+        stretch = halves * np.ones_like(self._gates[0])
+        lift, cell = 1 - stretch, np.zeros_like(self._retained[0])
+        slots = cycle(zip(self._gates, *self._gates.swapaxes(0, 1), self._retained, self._squashed))
+        for stacked, output, slot in zip(self._stacked, self.outputs, slots):
+            gates, admit, forget, candidate, expose, retained, squashed = slot
+            np.tanh(np.matmul(per_gate, stacked, out=gates), out=gates)
+            gates *= stretch
+            gates += lift
+            cell = np.multiply(forget, cell, out=retained) + admit * candidate
+            np.multiply(expose, np.tanh(cell, out=squashed), out=output)
 
     def backward(self, by_outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the gradient by this layer's outputs, the gradients by its weights and by its inputs."""

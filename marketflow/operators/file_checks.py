@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.functions.text import parse_date, parse_integer, spells_double
-from marketflow.sources.price_files import headers_of_texts, is_price_file, lines_of_texts, parse_lines
+from marketflow.functions.text import parse_date, parse_integer, spells_double, unquote
+from marketflow.sources.price_files import CLOSE_COLUMNS, headers_of_texts, is_price_file, lines_of_texts, parse_lines
 from marketflow.sources.tables import is_priced_bar
 
 KEPT = "kept"
@@ -15,7 +15,7 @@ KEPT = "kept"
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Parse lines and add a ``verdict``: 'kept', or why the line is not, 'bad_date' before 'bad_close'."""
     verdict = F.when(F.isnull("trade_date"), "bad_date").when(F.isnull("close_price"), "bad_close").otherwise(KEPT)
-    return parse_lines(lines).withColumn("verdict", verdict)
+    return parse_lines(lines, CLOSE_COLUMNS).withColumn("verdict", verdict)
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     valid_date = F.when(is_priced_bar(), F.col("trade_date"))
     has_columns = F.array_contains("header", "Date") & F.array_contains("header", "Close")
     contents = (
-        parse_lines(lines_of_texts(files))
+        parse_lines(lines_of_texts(files), ["trade_date", "close_price"])
         .groupBy("file_name")
         .agg(
             F.count("*").alias("n_lines"),
@@ -61,6 +61,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     values = (
         lines_of_texts(files)
         .select("file_name", F.posexplode("fields").alias("column_no", "text"))
+        .withColumn("text", unquote("text"))
         .where(F.col("text") != "")
     )
     inferred_type = (

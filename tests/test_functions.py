@@ -39,7 +39,8 @@ def test_integers_have_at_most_18_digits(spark):
 
 def test_fields_are_cut_like_the_standard_csv_module_does(spark):
     lines = ["a,,b,", '"a,b","c ""d"" e",""', '"""",x', ' a ,"終値"', ",", '1,"' + 'long, "" ' * 9_000 + '",2']
-    assert evaluate(spark, text.csv_fields, lines) == list(csv.reader(lines))
+    fields = evaluate(spark, lambda line: F.transform(text.split_fields(line), text.unquote), lines)
+    assert fields == list(csv.reader(lines))
 
 
 def test_a_sound_vector_has_the_right_length_and_only_finite_numbers(spark):
