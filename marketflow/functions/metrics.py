@@ -1,4 +1,4 @@
-"""Trend labels, and the aggregates by which forecasts are judged."""
+"""Trend labels, and the aggregates by which forecasts are scored."""
 
 from __future__ import annotations
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.file_checks import KEPT, judge_lines
+from marketflow.operators.file_checks import KEPT, with_verdicts
 from marketflow.operators.revisions import keep_latest
 from marketflow.sources.catalog import save_table
 from marketflow.sources.folders import Folder
@@ -19,8 +19,8 @@ _DAY = ["symbol", "trade_date"]
 def sort_lines(lines: DataFrame, folder: str) -> DataFrame:
     """Write each line under ``folder/lines/verdict=...`` and return them all. Rejected lines keep their raw text."""
     raw_text = F.when(F.col("verdict") != KEPT, F.col("line")).alias("raw_text")
-    judged = judge_lines(lines).select("file_name", "line_no", *_DAY, "close_price", raw_text, "verdict")
-    return save_table(judged, f"{folder}/lines", "verdict")
+    checked = with_verdicts(lines).select("file_name", "line_no", *_DAY, "close_price", raw_text, "verdict")
+    return save_table(checked, f"{folder}/lines", "verdict")
 
 
 class CloseHistory:

@@ -20,6 +20,8 @@ from marketflow.functions.draws import SEED
 from marketflow.session import task_count
 
 BLOCK = "_block"
+# The block number throughout a series that has no cuts.
+UNCUT = -1
 
 # Set this to cut every series of more rows than that, instead of leaving the choice to the library.
 BLOCK_ROWS_SETTING = "spark.marketflow.blockRows"
@@ -78,7 +80,7 @@ class Cuts:
         return cls(table, keys, order, int(n_distinct.max(initial=0)), has_hot_ties)
 
     def number_blocks(self, rows: DataFrame) -> DataFrame:
-        """Add each row's block number, which is null throughout a series that has no cuts."""
+        """Add each row's block number within its series."""
         if self.keys:
             rows = rows.join(F.broadcast(self.table), list(self.keys), "left")
         else:
@@ -86,7 +88,8 @@ class Cuts:
 
         # A binary search for the number of cuts at or before the row, one projection per bit.
         block, place = F.col(BLOCK), F.col("_place")
-        rows = rows.withColumns({BLOCK: F.when(F.size("_cuts") > 0, 0), "_place": F.struct(*self.order)})
+        first_block = F.when(F.size("_cuts") > 0, 0).otherwise(UNCUT)
+        rows = rows.withColumns({BLOCK: first_block, "_place": F.struct(*self.order)})
         for bit in reversed(range(self.most_per_series.bit_length())):
             further = block + 2**bit
             rows = rows.withColumn(BLOCK, F.when(F.get("_cuts", further - 1) <= place, further).otherwise(block))

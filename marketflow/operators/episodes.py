@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketflow.functions.numbers import money
 from marketflow.functions.policy import ACTIONS, BUY, HOLD, SELL, Exploration
 from marketflow.operators.forecasts import NO_FORECAST, is_last_step, is_tradable
+from marketflow.operators.joins import look_up
 from marketflow.operators.ledger import account_totals, with_holding_gain, with_rewards
 from marketflow.operators.scans import Reach, total
 from marketflow.operators.sequences import WINDOW_LEN, pack_segments
@@ -80,26 +81,21 @@ def experience(steps: Series, prices: Series, window_len: int = WINDOW_LEN) -> D
         F.concat(F.slice(prices.value, first, window_len), F.array(F.lit(NO_FORECAST))) for first in (start, start + 1)
     )
     action = F.col("action_code")
-    return (
-        ledger.drop(prices.value)
-        .join(segments, [*prices.keys, "segment_no"])
-        .select(
-            *steps.keys,
-            "idx",
-            state.alias("state_vec"),
-            F.when(action.isin(BUY, SELL), action).otherwise(HOLD).alias("action_code"),
-            money("reward").alias("reward"),
-            next_state.alias("next_state_vec"),
-            is_last_step().alias("is_done"),
-        )
+    return look_up(ledger.drop(prices.value), segments, [*prices.keys, "segment_no"]).select(
+        *steps.keys,
+        "idx",
+        state.alias("state_vec"),
+        F.when(action.isin(BUY, SELL), action).otherwise(HOLD).alias("action_code"),
+        money("reward").alias("reward"),
+        next_state.alias("next_state_vec"),
+        is_last_step().alias("is_done"),
     )
 
 
 def last_episodes(steps: Series) -> Series:
     """Of each price series, only the steps of its highest episode."""
     series_keys = [key for key in steps.keys if key != "episode"]
-    highest = steps.rows.groupBy(*series_keys).agg(F.max("episode").alias("episode"))
-    return steps.with_rows(steps.rows.join(highest, list(steps.keys), "left_semi"))
+    return steps.attach(steps.rows.groupBy(*series_keys).agg(F.max("episode").alias("episode"))).settled()
 
 
 def daily_profits(steps: Series, date: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.text import parse_date, parse_integer, spells_double, unquote
+from marketflow.operators.joins import look_up
 from marketflow.sources.price_files import CLOSE_COLUMNS, headers_of_texts, is_price_file, lines_of_texts, parse_lines
 from marketflow.sources.tables import is_priced_bar
 
 KEPT = "kept"
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def with_verdicts(lines: DataFrame) -> DataFrame:
     """Parse lines and add a ``verdict``: 'kept', or why the line is not, 'bad_date' before 'bad_close'."""
     verdict = F.when(F.isnull("trade_date"), "bad_date").when(F.isnull("close_price"), "bad_close").otherwise(KEPT)
     return parse_lines(lines, CLOSE_COLUMNS).withColumn("verdict", verdict)
@@ -47,7 +48,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .otherwise("missing_column")
     )
     return (
-        digests.join(originals, "digest")
+        look_up(digests, originals, ["digest"])
         .join(contents, "file_name", "left")
         .fillna(0, ["n_lines", "n_valid"])
         .withColumns({"status": status, "copy_of": F.nullif("original", "file_name")})
@@ -80,4 +81,4 @@ def with_drift(types: DataFrame) -> DataFrame:
     """Add ``drifted``: whether a column's type differs from the commonest one under its name."""
     usual = types.groupBy("column_name").agg(F.mode("inferred_type", deterministic=True).alias("usual_type"))
     drifted = F.coalesce(F.col("inferred_type") != F.col("usual_type"), F.lit(False))
-    return types.join(usual, "column_name").select(*types.columns, drifted.alias("drifted"))
+    return look_up(types, usual, ["column_name"]).select(*types.columns, drifted.alias("drifted"))

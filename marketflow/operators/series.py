@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import ColumnOrName
-from marketflow.operators.blocks import BLOCK, Cuts, choose_block_rows
+from marketflow.operators.blocks import BLOCK, UNCUT, Cuts, choose_block_rows
 from marketflow.operators.scans import Reach, Scan, row_count
 from marketflow.session import materialize, task_count
 
@@ -73,7 +73,7 @@ class Series:
         """The same series over rows that have lost their block, but know their ``position`` and ``n_rows``."""
         if self.block_rows:
             is_long = F.col("n_rows") > self.block_rows
-            rows = rows.withColumn(BLOCK, F.when(is_long, F.floor(position / self.block_rows)))
+            rows = rows.withColumn(BLOCK, F.when(is_long, F.floor(position / self.block_rows)).otherwise(UNCUT))
         return replace(self, rows=rows.withColumn("idx", position), order=("idx",))
 
     def with_columns(self, **columns: Column) -> Series:
@@ -100,6 +100,15 @@ class Series:
         """One row per series."""
         return self.rows.groupBy(*self.keys).agg(*aggregates)
 
+    def attach(self, per_series: DataFrame) -> Series:
+        """Add the columns of a table with one row per series, dropping the series that have none.
+
+        Each block gets its own copy of its series' row, so a long series is no hot key of the join.
+        """
+        if self.block_rows:
+            per_series = self.rows.select(*self.block_keys).distinct().join(per_series, list(self.keys))
+        return self.with_rows(self.rows.join(per_series, list(self.block_keys)))
+
     def scan(self, **scans: Scan) -> Series:
         """Add one column per scan. Scans given together share their pass over the rows."""
         within = {name: scan.within_block(self.block_keys, self.order) for name, scan in scans.items()}
@@ -113,7 +122,7 @@ class Series:
 
     def _carries(self, scans: Mapping[str, Scan]) -> DataFrame:
         summaries = (
-            self.rows.where(F.isnotnull(BLOCK))
+            self.rows.where(F.col(BLOCK) != UNCUT)
             .groupBy(*self.block_keys)
             .agg(*(scan.block_summary(self.order).alias(name) for name, scan in scans.items()))
         )

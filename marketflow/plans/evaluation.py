@@ -1,4 +1,4 @@
-"""Queries that judge logged and naive forecasts."""
+"""Queries that score logged and naive forecasts."""
 
 from __future__ import annotations
 

@@ -31,8 +31,8 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse dates and closes, store the sound lines, and set aside the others with their place and reason."""
     lines = lines_of_texts(read_table(spark, data_dir, "market_files"))
-    judged = sort_lines(lines, work_folder(spark, "lines"))
-    return judged.select("file_name", "line_no", "trade_date", "close_price", "verdict")
+    checked = sort_lines(lines, work_folder(spark, "lines"))
+    return checked.select("file_name", "line_no", "trade_date", "close_price", "verdict")
 
 
 def audit_market_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ ON_TIME = "received_at <= ts + INTERVAL 10 MINUTES"
 
 CLOSE_SERIES = series(USABLE_BARS, "symbol", "trade_date, bar_id", "close_price")
 TICK_SERIES = series(USABLE_TICKS, "symbol", "ts, tick_id", "price")
-SCALERS = f"scalers AS (SELECT symbol, min(close_price) AS lo, max(close_price) AS hi FROM ({USABLE_BARS}) GROUP BY ALL)"
+SCALERS = f"""
+    scalers AS (SELECT symbol, min(close_price) AS lo, max(close_price) AS hi FROM ({USABLE_BARS}) GROUP BY ALL)"""
 
 
 def ledger(orders: str, book: str, order: str) -> str:

@@ -27,7 +27,8 @@ def _valued(vector: str, models: str) -> str:
 
 USABLE_STEPS = f"""
     SELECT * FROM replay_memory
-    WHERE {_is_sound("state_vec")} AND {_is_sound("next_state_vec")} AND isfinite(reward) AND action_code IN (0, 1, 2)"""
+    WHERE {_is_sound("state_vec")} AND {_is_sound("next_state_vec")}
+      AND isfinite(reward) AND action_code IN (0, 1, 2)"""
 
 _GOALS = f"""
     goals AS (

@@ -6,7 +6,6 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketflow.session import cached

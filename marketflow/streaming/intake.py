@@ -102,9 +102,11 @@ class DailyBars(LiveJob):
         )
 
     def result(self) -> DataFrame:
-        open_price, close_price = F.col("opening.price").alias("open_price"), F.col("closing.price").alias("close_price")
-        return self._bars.read().select(
-            "symbol", "trade_date", open_price, "high_price", "low_price", close_price, "volume", "n_ticks"
+        bars = self._bars.read().withColumns(
+            {"open_price": F.col("opening.price"), "close_price": F.col("closing.price")}
+        )
+        return bars.select(
+            "symbol", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume", "n_ticks"
         )
 
 

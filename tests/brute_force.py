@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -87,8 +87,8 @@ class History:
         """The positions whose whole window lies in a period."""
         validation_from = int(0.7 * len(self))
         test_from = validation_from + int(0.15 * len(self))
-        bounds = {"train": (0, validation_from), "validation": (validation_from, test_from), "test": (test_from, len(self))}
-        return np.arange(bounds[split][0] + WINDOW, bounds[split][1])
+        bounds, place = [0, validation_from, test_from, len(self)], ["train", "validation", "test"].index(split)
+        return np.arange(bounds[place] + WINDOW, bounds[place + 1])
 
     def windows(self, positions: Sequence[int], length: int = WINDOW) -> np.ndarray:
         """The prices just before each position."""
@@ -96,26 +96,32 @@ class History:
 
     def forecast(self, model: dict, positions: Sequence[int]) -> np.ndarray:
         """A saved forecaster's price for each position."""
-        return lstm_output(model, self.scale(self.windows(positions, model["window_len"]))) * (self.hi - self.lo) + self.lo
+        scaled = lstm_output(model, self.scale(self.windows(positions, model["window_len"])))
+        return scaled * (self.hi - self.lo) + self.lo
 
     def states(self, model: dict, positions: Sequence[int]) -> np.ndarray:
         """What a policy sees at each position."""
         return np.column_stack([self.windows(positions, model["window_len"]), self.forecast(model, positions)])
 
 
+def _histories(data_dir: str, rows: str, row_id: str, time: str, price: str) -> list[History]:
+    in_order = ", ".join(f"list({name} ORDER BY {time}, {row_id})" for name in (row_id, time, price))
+    return [
+        History(symbol, ids, times, np.array(prices), min(prices), max(prices))
+        for symbol, ids, times, prices in sql_rows(data_dir, f"SELECT symbol, {in_order} FROM ({rows}) GROUP BY symbol")
+    ]
+
+
 def close_histories(data_dir: str) -> list[History]:
     """Each symbol's usable daily closes."""
-    in_order = ", ".join(f"list({name} ORDER BY trade_date, bar_id)" for name in ("bar_id", "trade_date", "close_price"))
-    rows = sql_rows(data_dir, f"SELECT symbol, {in_order} FROM ({USABLE_BARS}) GROUP BY symbol")
-    return [History(symbol, ids, dates, np.array(closes), min(closes), max(closes)) for symbol, ids, dates, closes in rows]
+    return _histories(data_dir, USABLE_BARS, "bar_id", "trade_date", "close_price")
 
 
 def live_histories(data_dir: str) -> list[History]:
     """The on-time ticks of each symbol that has daily closes, with the range of those."""
-    ranges = {history.symbol: (history.lo, history.hi) for history in close_histories(data_dir)}
-    in_order = ", ".join(f"list({name} ORDER BY ts, tick_id)" for name in ("tick_id", "ts", "price"))
-    rows = sql_rows(data_dir, f"SELECT symbol, {in_order} FROM ({USABLE_TICKS} AND {ON_TIME}) GROUP BY symbol")
-    return [History(symbol, ids, times, np.array(prices), *ranges[symbol]) for symbol, ids, times, prices in rows if symbol in ranges]
+    ranges = {history.symbol: {"lo": history.lo, "hi": history.hi} for history in close_histories(data_dir)}
+    ticks = _histories(data_dir, f"{USABLE_TICKS} AND {ON_TIME}", "tick_id", "ts", "price")
+    return [replace(history, **ranges[history.symbol]) for history in ticks if history.symbol in ranges]
 
 
 def scaled_examples(histories: list[History], split: str) -> tuple[np.ndarray, np.ndarray]:

@@ -47,7 +47,8 @@ def test_feed_health(spark, any_data):
         SELECT received_at::DATE, count(*), count(DISTINCT tick_id), count(DISTINCT symbol),
                list((epoch_us(received_at) - epoch_us(ts)) / 1e6) FILTER (ts IS NOT NULL)
         FROM ticks GROUP BY ALL ORDER BY 1"""
-    for found, wanted in zip(rows_of(ingestion.approx_feed_health(spark, any_data)), sql_rows(any_data, exact), strict=True):
+    estimates = rows_of(ingestion.approx_feed_health(spark, any_data))
+    for found, wanted in zip(estimates, sql_rows(any_data, exact), strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:4] == pytest.approx(wanted[2:4], rel=0.05, abs=2)
         for delay, share in zip(found[4:], (0.5, 0.99), strict=True):
@@ -75,7 +76,8 @@ def test_epsilon_greedy_actions(spark, medium_data):
         FROM ({learning_sql.GREEDY_ACTION}) JOIN replay_memory USING (transition_id)
         WHERE model_name = 'online' ORDER BY 1"""
     rows = rows_of(learning.epsilon_greedy_action(spark, medium_data))
-    for (transition_id, epsilon, code, explored, chosen), wanted in zip(rows, sql_rows(medium_data, greedy), strict=True):
+    for row, wanted in zip(rows, sql_rows(medium_data, greedy), strict=True):
+        transition_id, epsilon, code, explored, chosen = row
         assert (transition_id, pytest.approx(epsilon), code) == wanted
         assert explored or (chosen == code and epsilon < 1)
 
@@ -103,7 +105,9 @@ def test_minibatches(spark, any_data):
         assert size <= 40 or len({frozenset(batch) for batch in drawn.values()}) == 50
 
 
-@pytest.mark.parametrize("query", [ingestion.uniform_price_table, learning.epsilon_greedy_action, learning.sample_minibatch])
+@pytest.mark.parametrize(
+    "query", [ingestion.uniform_price_table, learning.epsilon_greedy_action, learning.sample_minibatch]
+)
 def test_draws_ignore_how_the_input_is_ordered_and_divided(spark, medium_data, tmp_path, query):
     for name in ("daily_bars", "replay_memory", "policy_models"):
         table, folder = pq.read_table(Path(medium_data) / f"{name}.parquet"), tmp_path / f"{name}.parquet"

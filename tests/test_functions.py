@@ -22,8 +22,8 @@ def evaluate(spark, function, values, kind="STRING"):
 
 
 def test_only_real_dates_in_the_exact_spelling_parse(spark):
-    bad = ["2008-02-30", "2008-1-2", "02/01/2008", "2008-01-02 ", "2008-01-02\n", "2008-01-02 00:00:00", "0000-01-01", ""]
-    assert evaluate(spark, text.parse_date, ["2024-02-29", *bad, None]) == [date(2024, 2, 29), *[None] * 9]
+    bad = ["2008-02-30", "0000-01-01", "2008-1-2", "02/01/2008", "2008-01-02 ", "2008-01-02\n", "2008-01-02 00:00:00"]
+    assert evaluate(spark, text.parse_date, ["2024-02-29", *bad, "", None]) == [date(2024, 2, 29), *[None] * 9]
 
 
 def test_only_finite_decimals_parse(spark):
@@ -74,7 +74,8 @@ def test_exploration_decays_while_it_is_above_the_floor(spark):
 
 
 def test_the_lowest_action_wins_a_tie(spark):
-    assert evaluate(spark, policy.greedy_action, [[1, 3, 3], [2, 2, 2], [0, 1, 5], None], "ARRAY<DOUBLE>") == [1, 0, 2, None]
+    action_values = [[1, 3, 3], [2, 2, 2], [0, 1, 5], None]
+    assert evaluate(spark, policy.greedy_action, action_values, "ARRAY<DOUBLE>") == [1, 0, 2, None]
 
 
 def test_learning_target_and_loss(spark):

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketflow.cli import QUERIES
+from marketflow.operators.scaling import apply_scalers, fit_scalers
 from marketflow.sources.tables import SCHEMAS
-from tests.helpers import cutting_series
+from tests.helpers import cutting_series, settings
 
 JVM_ONLY = [
     "order_by_time",
@@ -24,7 +25,7 @@ JVM_ONLY = [
     "sample_minibatch",
     "audit_market_files",
 ]
-MODEL_PASSES = {"predict_forecast": 1, "market_states": 1, "compare_saved_forecasters": 1, "greedy_action": 1, "td_loss": 1}
+WITH_MODELS = ["predict_forecast", "market_states", "compare_saved_forecasters", "greedy_action", "td_loss"]
 
 
 @pytest.fixture
@@ -46,9 +47,9 @@ def test_cut_series_need_no_python_and_no_cross_join(spark, plan_of, name):
         assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(operators(plan_of(name))))
 
 
-@pytest.mark.parametrize(("name", "n_passes"), MODEL_PASSES.items())
-def test_rows_visit_python_once(plan_of, either_way, name, n_passes):
-    assert operators(plan_of(name)).count("ArrowEvalPython") == n_passes
+@pytest.mark.parametrize("name", WITH_MODELS)
+def test_rows_visit_python_once(plan_of, either_way, name):
+    assert operators(plan_of(name)).count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("name", ["sliding_sequences", "cumulative_profit", "hindsight_best_profit", "split_sizes"])
@@ -62,6 +63,21 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*IsNotNull\(symbol\).*LessThan\(close_price,Infinity\)", plan)
 
 
+def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spark, capsys):
+    rows = spark.range(0, 200_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id) AS key", "CAST(id AS DOUBLE) AS price")
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, small_cluster):
+        scaled = apply_scalers(rows, fit_scalers(rows, ["key"], "price"), ["key"], "price")
+        assert scaled.toArrow().num_rows == 200_000
+        scaled.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 @pytest.fixture(scope="module")
 def empty_data(small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

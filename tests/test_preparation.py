@@ -26,7 +26,8 @@ ALL_TRAIN = Shares(1.0, 0.0)
 
 def test_split_sizes_truncate_products_of_doubles(spark, either_way):
     series = series_of(spark, **{f"s{n}": range(n) for n in (1, 6, 10, 90, 100)})
-    sizes = rows_of(describe_splits(prepare(series), 60), "n_rows", "n_train", "n_validation", "n_test", "train_windows")
+    described = describe_splits(prepare(series), 60)
+    sizes = rows_of(described, "n_rows", "n_train", "n_validation", "n_test", "train_windows")
     assert sizes == [(1, 0, 0, 1, 0), (6, 4, 0, 2, 0), (10, 7, 1, 2, 0), (90, 62, 13, 15, 2), (100, 70, 15, 15, 10)]
 
 
@@ -72,7 +73,6 @@ def test_examples_pair_each_price_with_the_window_before_it(spark, either_way):
 
 def test_saved_sets_hold_vectors_and_replace_earlier_ones(spark, tmp_path):
     sets = PreparedSets(spark, str(tmp_path))
-    assert not sets.is_saved()
     sets.save(prepare(series_of(spark, old=range(100)))).save(prepare(series_of(spark, new=[1, 5, 3])))
 
     assert rows_of(sets.load(), "symbol", "idx", "split", "scaled") == [
@@ -97,7 +97,8 @@ def test_a_refresh_equals_preparing_everything_and_can_be_repeated(spark, tmp_pa
         return prepare(Series.of(rows, keys, ["time", "symbol"]))
 
     rows, is_late = series_of(spark, moved=range(30), still=range(9)).rows, F.expr("symbol = 'moved' AND time % 4 = 1")
-    sets, shown = PreparedSets(spark, str(tmp_path)).save(prepared(rows.where(~is_late))), ["symbol", "idx", "split", "scaled"]
+    sets = PreparedSets(spark, str(tmp_path)).save(prepared(rows.where(~is_late)))
+    shown = ["symbol", "idx", "split", "scaled"]
     for _ in range(2):
         assert rows_of(refresh_sets(sets, rows.where(is_late)).load(), *shown) == rows_of(prepared(rows).rows, *shown)
 

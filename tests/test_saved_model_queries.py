@@ -51,7 +51,8 @@ def test_evaluate_saved_forecaster(spark, any_data):
             if len(at := history.windowed(split)):
                 predicted, actual, last = history.forecast(model, at), history.prices[at], history.prices[at - 1]
                 errors, accuracy = predicted - actual, np.mean((predicted > last) == (actual > last))
-                expected.append((history.symbol, split, len(at), root_mean_square(errors), abs(errors).mean(), accuracy))
+                scores = root_mean_square(errors), abs(errors).mean(), accuracy
+                expected.append((history.symbol, split, len(at), *scores))
     assert_same_rows(forecasting.evaluate_saved_forecaster(spark, any_data), expected)
 
 
@@ -59,19 +60,20 @@ def test_compare_saved_forecasters(spark, any_data):
     expected = []
     for history in close_histories(any_data):
         if len(at := history.windowed("validation")):
-            errors = {name: history.forecast(forecaster(any_data, name), at) - history.prices[at] for name in FORECASTERS}
-            ranking = sorted((root_mean_square(error), name) for name, error in errors.items())
+            forecasts = {name: history.forecast(forecaster(any_data, name), at) for name in FORECASTERS}
+            ranking = sorted((root_mean_square(forecasts[name] - history.prices[at]), name) for name in FORECASTERS)
             expected += [(history.symbol, name, len(at), rmse, place) for place, (rmse, name) in enumerate(ranking, 1)]
     assert_same_rows(forecasting.compare_saved_forecasters(spark, any_data), expected)
 
 
 def test_next_close_forecast(spark, any_data):
     expected = []
-    for model in (forecaster(any_data, name) for name in FORECASTERS):
+    for name in FORECASTERS:
+        model = forecaster(any_data, name)
         for history in close_histories(any_data):
             if len(history) >= model["window_len"]:
                 last, (price,) = history.prices[-1], history.forecast(model, [len(history)])
-                expected.append((model["model_name"], history.symbol, history.times[-1], last, price, label(price, last)))
+                expected.append((name, history.symbol, history.times[-1], last, price, label(price, last)))
     assert_same_rows(forecasting.next_close_forecast(spark, any_data), expected)
     assert_same_rows(spark.table("latest_forecasts"), expected)
 
@@ -86,11 +88,11 @@ def test_market_states(spark, any_data):
 
 
 def test_backtest_saved_policy(spark, any_data):
-    expected = [
-        (*greedy_account(any_data, history, range(WINDOW, len(history) - 1)), history.prices[-2] - history.prices[WINDOW])
-        for history in close_histories(any_data)
-        if len(history) > WINDOW + 1
-    ]
+    expected = []
+    for history in close_histories(any_data):
+        if steps := range(WINDOW, len(history) - 1):
+            baseline = history.prices[steps[-1]] - history.prices[steps[0]]
+            expected.append((*greedy_account(any_data, history, steps), baseline))
     assert_same_rows(backtesting.backtest_saved_policy(spark, any_data), expected)
 
 
@@ -108,7 +110,8 @@ def test_stream_forecasts(spark, any_data):
     model, expected = forecaster(any_data, "compact"), []
     for history in live_histories(any_data):
         for at, price in enumerate(history.forecast(model, range(WINDOW, len(history) + 1)), WINDOW - 1):
-            expected.append((history.ids[at], history.symbol, history.times[at], price, label(price, history.prices[at])))
+            trend = label(price, history.prices[at])
+            expected.append((history.ids[at], history.symbol, history.times[at], price, trend))
     assert_same_rows(live.stream_forecasts(spark, any_data), expected)
 
 

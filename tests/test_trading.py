@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
 from datetime import datetime
 from itertools import accumulate, product
 from math import nan
@@ -67,9 +66,11 @@ def test_orders_match_ticks_of_their_own_time_in_both_directions(spark, either_w
     def at(hour):
         return datetime(2024, 1, 1, hour)
 
-    ticks = [(1, "A", at(2), 1.0), (2, "A", at(2), 2.0), (3, "A", at(4), 3.0), (4, "B", at(0), 9.0), (5, "B", at(9), 9.0)]
+    orders = [(hour, "A", at(hour)) for hour in (1, 2, 2, 3, 5)]
+    ticks = [(1, "A", at(2), 1.0), (2, "A", at(2), 2.0), (3, "A", at(4), 3.0)]
+    ticks += [(4, "B", at(0), 9.0), (5, "B", at(9), 9.0)]
     matched = with_nearest_tick(
-        table_of(spark, [(hour, "A", at(hour)) for hour in (1, 2, 2, 3, 5)], "signal_id BIGINT, symbol STRING, ts TIMESTAMP_NTZ"),
+        table_of(spark, orders, "signal_id BIGINT, symbol STRING, ts TIMESTAMP_NTZ"),
         table_of(spark, ticks, "tick_id BIGINT, symbol STRING, ts TIMESTAMP_NTZ, price DOUBLE"),
         ahead,
     )
