@@ -99,8 +99,10 @@ def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _trade(spark: SparkSession, options: Namespace) -> DataFrame:
     """Learn and store a trading policy on prepared prices, with a stored forecaster."""
-    prices, store = PreparedSets(spark, options.prepared).load_series(), ModelStore(spark, options.models)
-    forecaster, schedule = store.load().forecaster(options.forecaster), Schedule(episodes=options.episodes)
+    prices = PreparedSets(spark, options.prepared).load_series()
+    store = ModelStore(spark, options.models)
+    forecaster = store.load().forecaster(options.forecaster)
+    schedule = Schedule(episodes=options.episodes, replays_per_step=options.replays)
     return train_policy(prices, forecaster, store, options.reports, schedule, name=options.policy)
 
 
@@ -111,7 +113,8 @@ def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _run_all(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run all four jobs from price files to the profit table, going on from the last saved stage."""
-    training, schedule = Training(epochs=options.epochs), Schedule(episodes=options.episodes)
+    training = Training(epochs=options.epochs)
+    schedule = Schedule(episodes=options.episodes)
     sizes = {"window_len": options.window, "units": options.units, "training": training, "schedule": schedule}
     return EndToEnd(spark, options.input, options.folder, options.table, **sizes).run()
 
@@ -170,6 +173,7 @@ _ARGUMENTS: dict[str, dict[str, object]] = {
     "--units": {"type": int, "default": UNITS, "help": "size of each recurrent layer"},
     "--epochs": {"type": int, "default": Training.epochs, "help": "passes over the training windows"},
     "--episodes": {"type": int, "default": Schedule.episodes, "help": "training episodes of the policy"},
+    "--replays": {"type": float, "default": Schedule.replays_per_step, "help": "steps replayed per step taken"},
     "--forecaster": {"default": FORECASTER_NAME, "help": "name in the model table"},
     "--policy": {"default": POLICY_NAME, "help": "name in the model table"},
     "--progress": {"help": "folder from which a stopped training run goes on"},
@@ -192,12 +196,14 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     parser = argparse.ArgumentParser(prog="marketflow", description=__doc__)
-    commands, network = parser.add_subparsers(required=True), ("--window", "--units", "--epochs")
+    commands = parser.add_subparsers(required=True)
+    network = ("--window", "--units", "--epochs")
+    names = ("--forecaster", "--policy")
     add(commands, "prepare", _prepare, "input", "output", "--per-symbol", "--fit-on")
     add(commands, "prepare-bars", _prepare_bars, "input", "output", "--fit-on")
     add(commands, "synthesize", _synthesize, "shape", "output", "--symbols")
     add(commands, "forecast", _forecast, "prepared", "models", "reports", *network, "--forecaster", "--progress")
-    add(commands, "trade", _trade, "prepared", "models", "reports", "--episodes", "--forecaster", "--policy")
+    add(commands, "trade", _trade, "prepared", "models", "reports", "--episodes", "--replays", *names)
     add(commands, "publish", _publish, "entries", "folder", "--table")
     add(commands, "run-all", _run_all, "input", "folder", "--table", *network, "--episodes")
     add(commands, "query", _query, "name", "data", "--output")

@@ -49,7 +49,8 @@ class LstmForecaster:
     @classmethod
     def untrained(cls, window_len: int, units: int = UNITS, seed: int = SEED) -> LstmForecaster:
         """Glorot input weights, orthogonal recurrent weights, and forget gates that start open."""
-        random, shapes = np.random.default_rng(seed), tensor_shapes(units)
+        random = np.random.default_rng(seed)
+        shapes = tensor_shapes(units)
         tensors = {name: np.zeros(shape) for name, shape in shapes.items()}
         for name in ("kernel1", "kernel2", "dense_weights"):
             tensors[name] = random.uniform(-1, 1, shapes[name]) * math.sqrt(6 / sum(shapes[name]))
@@ -76,7 +77,8 @@ class LstmForecaster:
         """The forecast for each row of a matrix of windows, without dropout."""
         keep_scratch_memory()
         lower, upper, dense = self._layers()
-        forecasts, group = np.empty(len(windows)), max(1, _CACHED_GATES // (4 * self.units))
+        forecasts = np.empty(len(windows))
+        group = max(1, _CACHED_GATES // (4 * self.units))
         for start in range(0, len(windows), group):
             inputs = windows[start : start + group].T[:, None, :]
             last = _Unrolled(upper, _Unrolled(lower, inputs).outputs).outputs[-1]
@@ -117,10 +119,14 @@ class _Unrolled:
 
     def __init__(self, weights: np.ndarray, inputs: np.ndarray, keep_gates: bool = False) -> None:
         n_steps, n_inputs, n_examples = inputs.shape
-        units, n_kept = weights.shape[1] // 4, n_steps if keep_gates else 1
-        self._weights, self._n_inputs = weights, n_inputs
+        units = weights.shape[1] // 4
+        n_kept = n_steps if keep_gates else 1
+        self._weights = weights
+        self._n_inputs = n_inputs
         self._stacked = np.empty((n_steps + 1, len(weights), n_examples), weights.dtype)
-        self._stacked[:-1, :n_inputs], self._stacked[0, n_inputs:], self._stacked[:, -1] = inputs, 0, 1
+        self._stacked[:-1, :n_inputs] = inputs
+        self._stacked[0, n_inputs:] = 0
+        self._stacked[:, -1] = 1
         self._gates = np.empty((n_kept, 4, units, n_examples), weights.dtype)
         self._retained, self._squashed = np.empty((2, n_kept, units, n_examples), weights.dtype)
         self.outputs = self._stacked[1:, n_inputs:-1]
@@ -129,7 +135,8 @@ class _Unrolled:
         halves = np.array([0.5, 0.5, 1.0, 0.5], weights.dtype).reshape(4, 1, 1)
         per_gate = np.ascontiguousarray(weights.T).reshape(4, units, -1) * halves
         stretch = halves * np.ones_like(self._gates[0])
-        lift, cell = 1 - stretch, np.zeros_like(self._retained[0])
+        lift = 1 - stretch
+        cell = np.zeros_like(self._retained[0])
         slots = cycle(zip(self._gates, *self._gates.swapaxes(0, 1), self._retained, self._squashed))
         for stacked, output, slot in zip(self._stacked, self.outputs, slots):
             gates, admit, forget, candidate, expose, retained, squashed = slot
@@ -152,8 +159,10 @@ class _Unrolled:
         np.multiply(self.outputs, 1 - expose, out=by_gates[:, 3])
 
         flat = by_gates.reshape(n_steps, -1, n_examples)
-        kernel, recurrent = self._weights[: self._n_inputs], self._weights[self._n_inputs : -1]
-        by_hidden, by_cell = np.zeros_like(by_outputs[0]), np.zeros_like(by_outputs[0])
+        kernel = self._weights[: self._n_inputs]
+        recurrent = self._weights[self._n_inputs : -1]
+        by_hidden = np.zeros_like(by_outputs[0])
+        by_cell = np.zeros_like(by_outputs[0])
         for step in reversed(range(n_steps)):
             by_hidden += by_outputs[step]
             by_cell += by_hidden * through_cell[step]

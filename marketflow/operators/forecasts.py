@@ -76,5 +76,6 @@ def trading_steps(prepared: Series, forecaster: Forecaster | None, window_len: i
     if forecaster is None:
         windows = with_history(prepared, window_len).with_columns(predicted=F.lit(NO_FORECAST))
     else:
-        windows, window_len = with_forecasts(prepared, forecaster), forecaster.window_len
+        windows = with_forecasts(prepared, forecaster)
+        window_len = forecaster.window_len
     return windows.where(is_tradable(window_len)).with_columns(state_vec=state_vector(), is_done=is_last_step())

@@ -45,7 +45,8 @@ def with_splits(indexed: Series, shares: Shares = Shares()) -> Series:
     """Add ``split`` and ``split_idx``, the position within that period, to an indexed series."""
     idx = F.col("idx")
     validation_from, test_from = shares.boundaries("n_rows")
-    is_train, is_validation = idx < validation_from, idx < test_from
+    is_train = idx < validation_from
+    is_validation = idx < test_from
     return indexed.with_columns(
         split=F.when(is_train, TRAIN).when(is_validation, VALIDATION).otherwise(TEST),
         split_idx=idx - F.when(is_train, 0).when(is_validation, validation_from).otherwise(test_from),

@@ -10,7 +10,8 @@ def _layer(inputs: str, number: int) -> str:
 
 
 def _units(number: int) -> str:
-    weights, bias = f"weights{number}", f"bias{number}"
+    weights = f"weights{number}"
+    bias = f"bias{number}"
     return f"[({weights}[j:-1:len({bias})], {bias}[j]) FOR j IN generate_series(1, len({bias}))] AS units{number}"
 
 

@@ -20,7 +20,8 @@ SESSION_DEFAULTS = {
     # Split the hot keys of a join even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression dominates planning in iterative jobs.
+    # Iterative and live jobs plan many small queries. Keep their generated code, and record no call sites.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

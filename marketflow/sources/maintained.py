@@ -39,7 +39,9 @@ class VersionedTable:
     """
 
     def __init__(self, folder: Folder, schema: str, part: Column | None = None) -> None:
-        self._folder, self._schema, self._part = folder, schema, part
+        self._folder = folder
+        self._schema = schema
+        self._part = part
         self._written: dict[str, deque[Folder]] = defaultdict(deque)
 
     def read(self, before: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
@@ -104,7 +106,8 @@ class BatchLog:
     """An append-only table in which a batch that is written again replaces its earlier attempt."""
 
     def __init__(self, folder: Folder, schema: str) -> None:
-        self._folder, self._schema = folder, schema
+        self._folder = folder
+        self._schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of one batch, and return them as stored."""

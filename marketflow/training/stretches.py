@@ -36,7 +36,8 @@ def pack_stretches(prepared: Series, forecaster: Forecaster, max_steps: int, see
     the one that ends the series. ``prices`` and ``forecasts`` also cover the window before the first
     step and the row after the last. ``entropy`` seeds the series' random draws.
     """
-    keys, overlap = prepared.keys, forecaster.window_len + 1
+    keys = prepared.keys
+    overlap = forecaster.window_len + 1
     rows = with_forecasts(prepared, forecaster).rows.withColumn("_to_end", F.col("n_rows") - 1 - F.col("idx"))
     segments = pack_segments(rows, [*keys, "n_rows"], "_to_end", [prepared.value, "predicted"], overlap, max_steps)
     n_packed = F.size(prepared.value)
@@ -57,8 +58,11 @@ class Stretch:
 
     def __init__(self, entropy: int, first_step: int, n_steps: int, prices: np.ndarray, forecasts: np.ndarray) -> None:
         window_len = len(prices) - n_steps - 1
-        self._entropy, self._first_step, self._n_steps = entropy, first_step, n_steps
-        self._windows, self._forecasts = sliding_window_view(prices, window_len), forecasts[window_len:]
+        self._entropy = entropy
+        self._first_step = first_step
+        self._n_steps = n_steps
+        self._windows = sliding_window_view(prices, window_len)
+        self._forecasts = forecasts[window_len:]
         self._traded = prices[window_len:-1]
 
     @classmethod
@@ -91,14 +95,16 @@ class Stretch:
         """The replay memory: step numbers, actions and rewards of the newest ``capacity`` steps played."""
         recent = played[-math.ceil(capacity / self._n_steps) :]
         actions = [self.actions(episode) for episode in recent]
-        steps, rewards = [np.arange(self._n_steps)] * len(recent), [self.rewards(taken) for taken in actions]
+        steps = [np.arange(self._n_steps)] * len(recent)
+        rewards = [self.rewards(taken) for taken in actions]
         return tuple(np.concatenate(column)[-capacity:] for column in (steps, actions, rewards))
 
     def replay(self, played: Sequence[Episode], capacity: int, replays_per_step: float) -> Transitions:
-        """Different steps drawn uniformly from the memory of a series' last stretch."""
+        """Steps drawn uniformly from the memory of a series' last stretch, none again before all have come up."""
         remembered = self.memory(played, capacity)
         random = np.random.default_rng([len(played), self._entropy])
-        drawn = random.permutation(len(remembered[0]))[: math.ceil(self._n_steps * replays_per_step)]
+        n_draws = math.ceil(min(self._n_steps, capacity) * replays_per_step)
+        drawn = np.resize(random.permutation(len(remembered[0])), n_draws)
         steps, actions, rewards = (column[drawn] for column in remembered)
         return Transitions(self._states(steps), actions, rewards, self._states(steps + 1), steps == self._n_steps - 1)
 

@@ -39,7 +39,8 @@ def solve_pattern_values(transitions: DataFrame, window_len: int, discount: floa
 def _iterate_values(outcomes: pd.DataFrame, discount: float) -> pd.DataFrame:
     by_choice = outcomes.groupby(["state_pattern", "action_code"], as_index=False)
     choices = by_choice[["n_rows", "reward"]].sum()
-    n_rows, patterns = choices["n_rows"].to_numpy(), choices["state_pattern"].to_numpy()
+    n_rows = choices["n_rows"].to_numpy()
+    patterns = choices["state_pattern"].to_numpy()
     mean_reward = choices["reward"].to_numpy() / n_rows
     # The extra last pattern stands for the end of an episode. Like any pattern never acted on, it is worth 0.
     chances = np.zeros((len(choices), 2**PATTERN_MOVES + 1))

@@ -10,8 +10,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from marketflow.operators.blocks import BLOCK_ROWS_SETTING
 from marketflow.sources.tables import SCHEMAS
 
+# Tiny blocks, and a time zone that is half an hour off and has daylight saving.
+AWKWARD_SETTINGS = {BLOCK_ROWS_SETTING: "11", "spark.sql.session.timeZone": "Australia/Adelaide"}
+
 _NULLABLE = {
     "daily_bars": ["symbol", "trade_date", "open_price", "close_price", "volume"],
     "ticks": ["symbol", "ts", "price", "quantity"],

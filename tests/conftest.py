@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from marketflow.session import build_session
-from tests.awkward import write_awkward_tables
+from tests.awkward import AWKWARD_SETTINGS, write_awkward_tables
 from tests.helpers import cutting_series, settings
 
 
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -59,5 +60,5 @@ def any_data(request, spark, medium_data, awkward_data):
     if request.param == "ordinary":
         yield medium_data
     else:
-        with cutting_series(spark, 11), settings(spark, {"spark.sql.session.timeZone": "Australia/Adelaide"}):
+        with settings(spark, AWKWARD_SETTINGS):
             yield awkward_data

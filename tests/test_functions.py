@@ -64,7 +64,8 @@ def test_forecast_scores(spark):
 
 
 def test_exploration_decays_while_it_is_above_the_floor(spark):
-    rates, exploration = [1.0], policy.Exploration()
+    rates = [1.0]
+    exploration = policy.Exploration()
     for _ in range(1_000):
         rates.append(rates[-1] * 0.995 if rates[-1] > 0.01 else rates[-1])
     episodes = range(1, 1_001)

@@ -34,18 +34,21 @@ def test_the_standard_networks_have_the_expected_sizes():
 
 
 def test_the_forecaster_follows_the_textbook_equations():
-    model, windows = LstmForecaster.untrained(9, 64), RANDOM.normal(size=(150, 9))
+    model = LstmForecaster.untrained(9, 64)
+    windows = RANDOM.normal(size=(150, 9))
     assert model.forecast(windows) == pytest.approx(lstm_output(model.tensors(), windows), abs=1e-13)
 
 
 def test_the_policy_follows_the_textbook_equations():
-    model, states = QNetwork.untrained(4), RANDOM.normal(size=(20, 5))
+    model = QNetwork.untrained(4)
+    states = RANDOM.normal(size=(20, 5))
     assert model.evaluate(states) == pytest.approx(action_values(model.tensors(), states))
 
 
 @pytest.mark.parametrize("dropout", [0.0, 0.2])
 def test_the_forecaster_gradient(dropout):
-    windows, labels = RANDOM.random((4, 5)), RANDOM.random(4)
+    windows = RANDOM.random((4, 5))
+    labels = RANDOM.random(4)
     assert_gradient_matches_differences(
         LstmForecaster.untrained(5, 3),
         lambda model: model.loss_and_gradient(windows, labels, dropout, np.random.default_rng(1)),
@@ -68,7 +71,8 @@ def test_adam_starts_with_steps_of_the_learning_rate_and_converges():
 
 
 def test_forecasters_give_null_for_windows_that_are_not_full(spark):
-    network, linear = LstmForecaster.untrained(2, 3), LinearForecaster(np.array([0.5, 10.0, 1.0]))
+    network = LstmForecaster.untrained(2, 3)
+    linear = LinearForecaster(np.array([0.5, 10.0, 1.0]))
     windows = table_of(spark, enumerate([None, [1.0], [0.25, 0.75], []]), "place INT, history ARRAY<DOUBLE>")
     scored = windows.coalesce(1).select("place", network.predict(F.col("history")), linear.predict(F.col("history")))
     full = (2, network.forecast(np.array([[0.25, 0.75]]))[0], 8.25)
@@ -77,7 +81,8 @@ def test_forecasters_give_null_for_windows_that_are_not_full(spark):
 
 def test_saving_a_name_again_replaces_only_that_model(spark, tmp_path):
     store = ModelStore(spark, str(tmp_path))
-    network, linear = LstmForecaster.untrained(7, 3), LinearForecaster(RANDOM.random(5))
+    network = LstmForecaster.untrained(7, 3)
+    linear = LinearForecaster(RANDOM.random(5))
     policy = QNetwork.untrained(7, (4,))
     for name, model in [("007", network), ("a/b", network), ("a/b", policy), ("a/b", linear)]:
         store.save(name, model)

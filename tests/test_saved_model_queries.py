@@ -35,7 +35,8 @@ def greedy_account(data, history, steps):
 
 
 def test_predict_forecast(spark, any_data):
-    model, expected = forecaster(any_data, "main"), []
+    model = forecaster(any_data, "main")
+    expected = []
     for history in close_histories(any_data):
         positions = range(WINDOW, len(history))
         for at, scaled in zip(positions, lstm_output(model, history.scale(history.windows(positions)))):
@@ -45,12 +46,16 @@ def test_predict_forecast(spark, any_data):
 
 
 def test_evaluate_saved_forecaster(spark, any_data):
-    model, expected = forecaster(any_data, "main"), []
+    model = forecaster(any_data, "main")
+    expected = []
     for history in close_histories(any_data):
         for split in ("validation", "test"):
             if len(at := history.windowed(split)):
-                predicted, actual, last = history.forecast(model, at), history.prices[at], history.prices[at - 1]
-                errors, accuracy = predicted - actual, np.mean((predicted > last) == (actual > last))
+                predicted = history.forecast(model, at)
+                actual = history.prices[at]
+                last = history.prices[at - 1]
+                errors = predicted - actual
+                accuracy = np.mean((predicted > last) == (actual > last))
                 scores = root_mean_square(errors), abs(errors).mean(), accuracy
                 expected.append((history.symbol, split, len(at), *scores))
     assert_same_rows(forecasting.evaluate_saved_forecaster(spark, any_data), expected)
@@ -72,14 +77,16 @@ def test_next_close_forecast(spark, any_data):
         model = forecaster(any_data, name)
         for history in close_histories(any_data):
             if len(history) >= model["window_len"]:
-                last, (price,) = history.prices[-1], history.forecast(model, [len(history)])
+                last = history.prices[-1]
+                (price,) = history.forecast(model, [len(history)])
                 expected.append((name, history.symbol, history.times[-1], last, price, label(price, last)))
     assert_same_rows(forecasting.next_close_forecast(spark, any_data), expected)
     assert_same_rows(spark.table("latest_forecasts"), expected)
 
 
 def test_market_states(spark, any_data):
-    model, expected = forecaster(any_data, "compact"), []
+    model = forecaster(any_data, "compact")
+    expected = []
     for history in close_histories(any_data):
         steps = range(WINDOW, len(history) - 1)
         for at, state in zip(steps, history.states(model, steps)):
@@ -97,7 +104,9 @@ def test_backtest_saved_policy(spark, any_data):
 
 
 def test_next_trading_action(spark, any_data):
-    model, policy, expected = forecaster(any_data, "main"), saved_model(any_data, "policy_models", "online"), []
+    model = forecaster(any_data, "main")
+    policy = saved_model(any_data, "policy_models", "online")
+    expected = []
     for history in close_histories(any_data):
         if len(history) >= WINDOW:
             (state,) = history.states(model, [len(history)])
@@ -107,7 +116,8 @@ def test_next_trading_action(spark, any_data):
 
 
 def test_stream_forecasts(spark, any_data):
-    model, expected = forecaster(any_data, "compact"), []
+    model = forecaster(any_data, "compact")
+    expected = []
     for history in live_histories(any_data):
         for at, price in enumerate(history.forecast(model, range(WINDOW, len(history) + 1)), WINDOW - 1):
             trend = label(price, history.prices[at])

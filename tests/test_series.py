@@ -33,7 +33,9 @@ def expected_scans(rows, by_key):
     for _, group in groupby(sorted(rows, key=lambda row: (series_of(row), row["time"], row["id"])), series_of):
         ids, values = zip(*((row["id"], row["price"]) for row in group))
         for idx, row_id in enumerate(ids):
-            before, so_far, ahead = known(values[:idx]), known(values[: idx + 1]), known(values[idx:])
+            before = known(values[:idx])
+            so_far = known(values[: idx + 1])
+            ahead = known(values[idx:])
             yield (
                 row_id,
                 idx,
