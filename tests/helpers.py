@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from itertools import groupby
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.operators.blocks import BLOCK_ROWS_SETTING
@@ -16,6 +17,12 @@ from marketflow.session import arrow_schema, local_table
 from marketflow.sources.tables import SCHEMAS
 
 
+def runs(*names: str, on: Iterable[str] = ("medium", "awkward")):
+    """Give a test the ``result`` of each named query on each kind of ``data``. Awkward data is cut into blocks."""
+    cases = [pytest.param(kind, (kind, name), id=f"{kind}-{name}") for kind in on for name in names]
+    return pytest.mark.parametrize(("data", "result"), cases, indirect=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings inside a ``with`` block."""

@@ -10,9 +10,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from marketflow.plans import evaluation, evaluation_sql, ingestion, learning, learning_sql, preparation
+from marketflow.plans import evaluation_sql, ingestion, learning, learning_sql
 from marketflow.plans.inputs_sql import USABLE_TICKS
-from tests.helpers import rows_of, sql_rows
+from tests.helpers import rows_of, runs, sql_rows
 
 
 def assert_is_quantile(estimate, values, share, slack=None):
@@ -22,9 +22,10 @@ def assert_is_quantile(estimate, values, share, slack=None):
     assert bisect_right(values, high) >= (share - 0.001) * len(values) - 1
 
 
-def test_split_boundaries(spark, any_data):
-    times = dict(sql_rows(any_data, f"SELECT symbol, list(ts) FROM ({USABLE_TICKS}) GROUP BY symbol"))
-    estimates = rows_of(preparation.approx_split_boundaries(spark, any_data))
+@runs("approx_split_boundaries")
+def test_split_boundaries(data, result):
+    times = dict(sql_rows(data, f"SELECT symbol, list(ts) FROM ({USABLE_TICKS}) GROUP BY symbol"))
+    estimates = rows_of(result)
     assert [row[:2] for row in estimates] == sorted((symbol, len(values)) for symbol, values in times.items())
     for symbol, _, *starts in estimates:
         for start, share in zip(starts, (0.7, 0.85), strict=True):
@@ -32,32 +33,35 @@ def test_split_boundaries(spark, any_data):
             assert_is_quantile(start, times[symbol], share)
 
 
-def test_error_quantiles(spark, any_data):
+@runs("approx_error_quantiles")
+def test_error_quantiles(data, result):
     listed = "SELECT forecaster, list(abs(scaled_prediction - scaled)) FROM forecasts GROUP BY forecaster"
-    errors = dict(sql_rows(any_data, f"WITH {evaluation_sql.LOGGED_FORECASTS} {listed}"))
-    estimates = rows_of(evaluation.approx_error_quantiles(spark, any_data))
+    errors = dict(sql_rows(data, f"WITH {evaluation_sql.LOGGED_FORECASTS} {listed}"))
+    estimates = rows_of(result)
     assert [row[:2] for row in estimates] == sorted((name, len(values)) for name, values in errors.items())
     for name, _, *quantiles in estimates:
         for quantile, share in zip(quantiles, (0.5, 0.9, 0.99), strict=True):
             assert_is_quantile(quantile, errors[name], share, 1e-12)
 
 
-def test_feed_health(spark, any_data):
+@runs("approx_feed_health")
+def test_feed_health(data, result):
     exact = """
         SELECT received_at::DATE, count(*), count(DISTINCT tick_id), count(DISTINCT symbol),
                list((epoch_us(received_at) - epoch_us(ts)) / 1e6) FILTER (ts IS NOT NULL)
         FROM ticks GROUP BY ALL ORDER BY 1"""
-    estimates = rows_of(ingestion.approx_feed_health(spark, any_data))
-    for found, wanted in zip(estimates, sql_rows(any_data, exact), strict=True):
+    estimates = rows_of(result)
+    for found, wanted in zip(estimates, sql_rows(data, exact), strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:4] == pytest.approx(wanted[2:4], rel=0.05, abs=2)
         for delay, share in zip(found[4:], (0.5, 0.99), strict=True):
             assert_is_quantile(delay, wanted[4], share, 1e-7)
 
 
-def test_uniform_prices(spark, small_data):
-    [(n_symbols,)] = sql_rows(small_data, "SELECT count(DISTINCT symbol) FROM daily_bars")
-    rows = rows_of(ingestion.uniform_price_table(spark, small_data))
+@runs("uniform_price_table", on=["small"])
+def test_uniform_prices(data, result):
+    [(n_symbols,)] = sql_rows(data, "SELECT count(DISTINCT symbol) FROM daily_bars")
+    rows = rows_of(result)
     sequences = defaultdict(list)
     for symbol, split, idx, price in rows:
         assert idx == len(sequences[symbol, split])
@@ -71,13 +75,14 @@ def test_uniform_prices(spark, small_data):
     assert all(abs(count - len(rows) / 10) <= 1.5 * math.sqrt(len(rows)) for count in bands.values())
 
 
-def test_epsilon_greedy_actions(spark, medium_data):
+@runs("epsilon_greedy_action", on=["medium"])
+def test_epsilon_greedy_actions(data, result):
     greedy = f"""
         SELECT transition_id, pow(0.995::DOUBLE, episode - 1), greedy_code
         FROM ({learning_sql.GREEDY_ACTION}) JOIN replay_memory USING (transition_id)
         WHERE model_name = 'online' ORDER BY 1"""
-    rows = rows_of(learning.epsilon_greedy_action(spark, medium_data))
-    for row, wanted in zip(rows, sql_rows(medium_data, greedy), strict=True):
+    rows = rows_of(result)
+    for row, wanted in zip(rows, sql_rows(data, greedy), strict=True):
         transition_id, epsilon, code, explored, chosen = row
         assert (transition_id, pytest.approx(epsilon), code) == wanted
         assert explored or (chosen == code and epsilon < 1)
@@ -88,12 +93,13 @@ def test_epsilon_greedy_actions(spark, medium_data):
     assert all(abs(drawn[code] - drawn.total() / 3) <= 2.5 * math.sqrt(drawn.total()) + 1 for code in range(3))
 
 
-def test_minibatches(spark, any_data):
+@runs("sample_minibatch")
+def test_minibatches(data, result):
     memories = defaultdict(dict)
-    for transition_id, agent, *_, recency in sql_rows(any_data, learning_sql.RECENT_TRANSITIONS):
+    for transition_id, agent, *_, recency in sql_rows(data, learning_sql.RECENT_TRANSITIONS):
         memories[agent][transition_id] = recency
     batches = defaultdict(lambda: defaultdict(list))
-    for agent, batch_no, slot, memory_size, transition_id in rows_of(learning.sample_minibatch(spark, any_data)):
+    for agent, batch_no, slot, memory_size, transition_id in rows_of(result):
         batches[agent][batch_no].append(memories[agent][transition_id])
         assert (slot, memory_size) == (len(batches[agent][batch_no]), len(memories[agent]))
 

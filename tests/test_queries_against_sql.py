@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from marketflow.cli import QUERIES
-from marketflow.sources.tables import SCHEMAS
-from tests.awkward import AWKWARD_SETTINGS
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, run_sql, runs
 
 ROWS_WITHOUT_DATA = {
     "window_mean_forecast_scores": 1,
@@ -28,46 +23,19 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(scope="module")
-def folders(small_data, medium_data, awkward_data, tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        table = pq.read_table(Path(small_data) / f"{name}.parquet")
-        pq.write_table(table if name.endswith("_models") else table.slice(0, 0), empty / f"{name}.parquet")
-    return {"ordinary": medium_data, "awkward": awkward_data, "empty": str(empty)}
+@pytest.fixture
+def name(request) -> str:
+    return request.node.callspec.params["result"][1]
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
-    """The columns and rows of each selected case. Small queries leave most cores idle, so several run at once."""
-
-    def run(data, name):
-        session = spark.newSession()
-        for setting in AWKWARD_SETTINGS.items() if data == "awkward" else ():
-            session.conf.set(*setting)
-        session.sql(f"CREATE DATABASE {data}_{name}")
-        session.catalog.setCurrentDatabase(f"{data}_{name}")
-        result = QUERIES[name](session, folders[data])
-        return result.columns, rows_of(result)
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-@pytest.mark.parametrize("data", ["ordinary", "awkward"])
-def test_query_matches_its_sql(outcomes, folders, data, name):
-    expected_columns, expected = run_sql(folders[data], statement_of(name))
-    columns, rows = outcomes.pop((data, name)).result()
+@runs(*filter(statement_of, QUERIES))
+def test_query_matches_its_sql(data, name, result):
+    columns, expected = run_sql(data, statement_of(name))
     assert expected
-    assert columns == expected_columns
-    assert_same_rows(rows, expected)
+    assert result.columns == columns
+    assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("data", ["empty"])
-def test_query_copes_without_rows(outcomes, data, name):
-    _, rows = outcomes.pop((data, name)).result()
-    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
+@runs(*QUERIES, on=["empty"])
+def test_query_copes_without_rows(data, name, result):
+    assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)

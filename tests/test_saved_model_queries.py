@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 
-from marketflow.plans import backtesting, forecasting, learning, live
 from tests.brute_force import (
     WINDOW,
     action_values,
@@ -18,7 +17,7 @@ from tests.brute_force import (
     saved_model,
     trade,
 )
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, runs
 
 FORECASTERS = ("main", "compact", "brief")
 
@@ -34,21 +33,23 @@ def greedy_account(data, history, steps):
     return history.symbol, len(steps), n_trades, sum(rewards), end_position
 
 
-def test_predict_forecast(spark, any_data):
-    model = forecaster(any_data, "main")
+@runs("predict_forecast")
+def test_predict_forecast(data, result):
+    model = forecaster(data, "main")
     expected = []
-    for history in close_histories(any_data):
+    for history in close_histories(data):
         positions = range(WINDOW, len(history))
         for at, scaled in zip(positions, lstm_output(model, history.scale(history.windows(positions)))):
             price = scaled * (history.hi - history.lo) + history.lo
             expected.append((history.ids[at], history.symbol, history.times[at], scaled, price))
-    assert_same_rows(forecasting.predict_forecast(spark, any_data), expected)
+    assert_same_rows(result, expected)
 
 
-def test_evaluate_saved_forecaster(spark, any_data):
-    model = forecaster(any_data, "main")
+@runs("evaluate_saved_forecaster")
+def test_evaluate_saved_forecaster(data, result):
+    model = forecaster(data, "main")
     expected = []
-    for history in close_histories(any_data):
+    for history in close_histories(data):
         for split in ("validation", "test"):
             if len(at := history.windowed(split)):
                 predicted = history.forecast(model, at)
@@ -58,84 +59,92 @@ def test_evaluate_saved_forecaster(spark, any_data):
                 accuracy = np.mean((predicted > last) == (actual > last))
                 scores = root_mean_square(errors), abs(errors).mean(), accuracy
                 expected.append((history.symbol, split, len(at), *scores))
-    assert_same_rows(forecasting.evaluate_saved_forecaster(spark, any_data), expected)
+    assert_same_rows(result, expected)
 
 
-def test_compare_saved_forecasters(spark, any_data):
+@runs("compare_saved_forecasters")
+def test_compare_saved_forecasters(data, result):
     expected = []
-    for history in close_histories(any_data):
+    for history in close_histories(data):
         if len(at := history.windowed("validation")):
-            forecasts = {name: history.forecast(forecaster(any_data, name), at) for name in FORECASTERS}
+            forecasts = {name: history.forecast(forecaster(data, name), at) for name in FORECASTERS}
             ranking = sorted((root_mean_square(forecasts[name] - history.prices[at]), name) for name in FORECASTERS)
             expected += [(history.symbol, name, len(at), rmse, place) for place, (rmse, name) in enumerate(ranking, 1)]
-    assert_same_rows(forecasting.compare_saved_forecasters(spark, any_data), expected)
+    assert_same_rows(result, expected)
 
 
-def test_next_close_forecast(spark, any_data):
+@runs("next_close_forecast")
+def test_next_close_forecast(data, result):
     expected = []
     for name in FORECASTERS:
-        model = forecaster(any_data, name)
-        for history in close_histories(any_data):
+        model = forecaster(data, name)
+        for history in close_histories(data):
             if len(history) >= model["window_len"]:
                 last = history.prices[-1]
                 (price,) = history.forecast(model, [len(history)])
                 expected.append((name, history.symbol, history.times[-1], last, price, label(price, last)))
-    assert_same_rows(forecasting.next_close_forecast(spark, any_data), expected)
-    assert_same_rows(spark.table("latest_forecasts"), expected)
+    assert_same_rows(result, expected)
+    assert_same_rows(result.sparkSession.table("latest_forecasts"), expected)
 
 
-def test_market_states(spark, any_data):
-    model = forecaster(any_data, "compact")
+@runs("market_states")
+def test_market_states(data, result):
+    model = forecaster(data, "compact")
     expected = []
-    for history in close_histories(any_data):
+    for history in close_histories(data):
         steps = range(WINDOW, len(history) - 1)
         for at, state in zip(steps, history.states(model, steps)):
             expected.append((history.ids[at], history.symbol, at, history.prices[at], list(state), at == steps[-1]))
-    assert_same_rows(backtesting.market_states(spark, any_data), expected)
+    assert_same_rows(result, expected)
 
 
-def test_backtest_saved_policy(spark, any_data):
+@runs("backtest_saved_policy")
+def test_backtest_saved_policy(data, result):
     expected = []
-    for history in close_histories(any_data):
+    for history in close_histories(data):
         if steps := range(WINDOW, len(history) - 1):
             baseline = history.prices[steps[-1]] - history.prices[steps[0]]
-            expected.append((*greedy_account(any_data, history, steps), baseline))
-    assert_same_rows(backtesting.backtest_saved_policy(spark, any_data), expected)
+            expected.append((*greedy_account(data, history, steps), baseline))
+    assert_same_rows(result, expected)
 
 
-def test_next_trading_action(spark, any_data):
-    model = forecaster(any_data, "main")
-    policy = saved_model(any_data, "policy_models", "online")
+@runs("next_trading_action")
+def test_next_trading_action(data, result):
+    model = forecaster(data, "main")
+    policy = saved_model(data, "policy_models", "online")
     expected = []
-    for history in close_histories(any_data):
+    for history in close_histories(data):
         if len(history) >= WINDOW:
             (state,) = history.states(model, [len(history)])
             values = action_values(policy, state)
             expected.append((history.symbol, history.times[-1], state[-1], *values, int(values.argmax())))
-    assert_same_rows(learning.next_trading_action(spark, any_data), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_forecasts(spark, any_data):
-    model = forecaster(any_data, "compact")
+@runs("stream_forecasts")
+def test_stream_forecasts(data, result):
+    model = forecaster(data, "compact")
     expected = []
-    for history in live_histories(any_data):
+    for history in live_histories(data):
         for at, price in enumerate(history.forecast(model, range(WINDOW, len(history) + 1)), WINDOW - 1):
             trend = label(price, history.prices[at])
             expected.append((history.ids[at], history.symbol, history.times[at], price, trend))
-    assert_same_rows(live.stream_forecasts(spark, any_data), expected)
+    assert_same_rows(result, expected)
 
 
-def test_stream_paper_trading(spark, any_data):
-    histories = [history for history in live_histories(any_data) if len(history) > WINDOW]
-    expected = [greedy_account(any_data, history, range(WINDOW, len(history))) for history in histories]
-    assert_same_rows(live.stream_paper_trading(spark, any_data), expected)
+@runs("stream_paper_trading")
+def test_stream_paper_trading(data, result):
+    histories = [history for history in live_histories(data) if len(history) > WINDOW]
+    expected = [greedy_account(data, history, range(WINDOW, len(history))) for history in histories]
+    assert_same_rows(result, expected)
 
 
-def test_models_survive_saving_and_loading(spark, small_data):
-    tensors = forecasting.save_and_load_models(spark, small_data).collect()
+@runs("save_and_load_models", on=["small"])
+def test_models_survive_saving_and_loading(data, result):
+    tensors = result.collect()
     assert len(tensors) == 3 * 8 + 3 * 6
     for row in tensors:
-        source = saved_model(small_data, f"{row.kind}_models", row.model_name)
+        source = saved_model(data, f"{row.kind}_models", row.model_name)
         assert row.weights == np.ravel(source[row.tensor]).tolist()
         assert (math.prod(row.shape), row.window_len) == (len(row.weights), source.get("window_len", WINDOW))
 
