@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from marketflow.sources.folders import Folder
+
 
 def publish_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Replace the catalog table ``name``, rows and schema alike, and return it as read back by name.
@@ -11,7 +13,10 @@ def publish_table(rows: DataFrame, name: str, folder: str | None = None) -> Data
     The files go to ``folder/name``, or to the catalog's warehouse if no folder is given.
     """
     writer = rows.write.format("parquet").mode("overwrite")
-    (writer.option("path", f"{folder}/{name}") if folder else writer).saveAsTable(name)
+    if folder:
+        # The catalog would take a relative path to lie within its warehouse.
+        writer = writer.option("path", (Folder(rows.sparkSession, folder) / name).uri())
+    writer.saveAsTable(name)
     return rows.sparkSession.table(name)
 
 

@@ -37,6 +37,11 @@ class Folder:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The absolute form of the path."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
         system, path = self._locate()
