@@ -129,7 +129,7 @@ def _live(spark: SparkSession, options: Namespace) -> DataFrame:
         "policy": lambda: ModelStore(spark, options.models).load().policy(options.policy),
     }
     job = job_class(spark, options.folder, **{name: loaders[name]() for name in input_names})
-    feeds = [_feed(spark, name, getattr(options, name)) for name in feed_names]
+    feeds = [_feed(spark, name, getattr(options, name), options.max_files) for name in feed_names]
     if options.every:
         job.start(*feeds, processingTime=options.every).awaitTermination()
     else:
@@ -139,8 +139,10 @@ def _live(spark: SparkSession, options: Namespace) -> DataFrame:
     return job.result()
 
 
-def _feed(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    return watch_landing_folder(spark, folder) if name == "market_files" else read_feed(spark, folder, SCHEMAS[name])
+def _feed(spark: SparkSession, name: str, folder: str, max_files: int | None) -> DataFrame:
+    if name == "market_files":
+        return watch_landing_folder(spark, folder, max_files)
+    return read_feed(spark, folder, SCHEMAS[name], max_files)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -179,6 +181,7 @@ _ARGUMENTS: dict[str, dict[str, object]] = {
     "--progress": {"help": "folder from which a stopped training run goes on"},
     "--table": {"default": PROFIT_TABLE, "help": "name of the catalog table"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
+    "--max-files": {"type": int, "help": "files of each feed per micro-batch"},
     "--finish": {"action": "store_true", "help": "the feeds have ended for good: process what is still waiting"},
     "--output": {"help": "new Parquet folder for the whole result"},
 }
@@ -210,7 +213,8 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = add(commands, "live", _live).add_subparsers(dest="job", required=True)
     asked_as = {"forecaster": ["models", "--forecaster"], "policy": ["--policy"]}
+    pacing = ("--every", "--max-files", "--finish")
     for name, (job_class, feeds, inputs) in LIVE_JOBS.items():
         further = [argument for needed in inputs for argument in asked_as.get(needed, [needed])]
-        add(jobs, name, _live, *feeds, "folder", *further, "--every", "--finish", about=job_class.__doc__)
+        add(jobs, name, _live, *feeds, "folder", *further, *pacing, about=job_class.__doc__)
     return parser
