@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketflow.operators.file_checks import KEPT, with_verdicts
+from marketflow.operators.file_audit import KEPT, with_verdicts
 from marketflow.operators.revisions import keep_latest
 from marketflow.sources.catalog import save_table
 from marketflow.sources.folders import Folder

@@ -43,7 +43,7 @@ def keep_scratch_memory() -> None:
     """Let this process reuse the memory of its temporary arrays.
 
     The GNU C library hands freed memory back to the system, and faults it in again for the next batch,
-    until it has once freed a larger block. That costs a third of the time of training.
+    until it has once freed a larger block. That costs about a quarter of the time of training.
     """
     np.empty(_SCRATCH_BYTES, np.uint8)
 

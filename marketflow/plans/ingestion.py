@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.jobs.ingest import CloseHistory, sort_lines
-from marketflow.operators.file_checks import audit_files, infer_column_types, with_drift
+from marketflow.operators.file_audit import audit_files, infer_column_types, with_drift
 from marketflow.operators.profiles import feed_health, profile_histories
 from marketflow.plans.inputs import landing_folder
 from marketflow.session import materialize, work_folder
