@@ -15,7 +15,8 @@ from marketflow.functions.columns import ColumnOrName, column
 from marketflow.functions.metrics import share
 from marketflow.functions.numbers import is_finite, money
 from marketflow.functions.policy import BUY, SELL
-from marketflow.operators.scans import Reach, highest, lowest, nearest, total
+from marketflow.operators.blocks import BLOCK, UNCUT
+from marketflow.operators.scans import Reach, Scan, highest, lowest, nearest, total
 from marketflow.operators.series import Series
 
 
@@ -31,28 +32,86 @@ def closes_position() -> Column:
 
 def with_positions(book: Series, action: ColumnOrName = "action_code") -> Series:
     """Add ``position_after`` (0 flat, 1 long) and ``position_change``. Unknown and null actions hold."""
-    action = column(action)
-    side = F.when(action == BUY, 1).when(action == SELL, 0)
-    before = F.coalesce("_side_before", F.lit(0))
-    after = F.coalesce(side, before)
+    side = _side(column(action))
     scanned = book.scan(_side_before=nearest(side, Reach.BEFORE))
-    return scanned.with_columns(position_after=after, position_change=after - before)
+    return scanned.with_columns(**_positions(side, F.col("_side_before")))
 
 
 def with_rewards(book: Series, action: ColumnOrName = "action_code") -> Series:
-    """Add the positions, the latest ``entry_price``, and ``reward``: exit minus entry on a closing sell.
+    """Add the positions, the latest ``entry_price``, ``reward`` and ``total_profit``.
+
+    Orders fill at the series' value, and a row without a finite one holds. The reward is exit minus entry on a
+    closing sell, and the total adds up the rewards so far. An open position is not valued.
 
-    Orders fill at the series' value. A row without a finite one holds.
+    The blocks of a cut series are first booked as if each began flat. One summary row per block then tells
+    the account with which it really begins, and from which it is booked again.
     """
+    side = _side(F.when(is_finite(book.value), column(action)))
+    from_flat = _booked(book, side, *[F.lit(None)] * 3)
+    if not book.block_rows:
+        return from_flat
+    opened = book.rows.join(_opening_accounts(from_flat, side), list(book.block_keys), "left")
+    booked = _booked(book.with_rows(opened), side, *(F.col("_opening")[name] for name in ("side", "entry", "profit")))
+    return booked.with_rows(booked.rows.drop("_opening"))
+
+
+def _side(action: Column) -> Column:
+    """The position that an order leaves behind. Null for anything that holds."""
+    return F.when(action == BUY, 1).when(action == SELL, 0)
+
+
+def _positions(side: Column, side_before: Column) -> dict[str, Column]:
+    before = F.coalesce(side_before, F.lit(0))
+    after = F.coalesce(side, before)
+    return {"position_after": after, "position_change": after - before}
+
+
+def _booked(book: Series, side: Column, opening_side: Column, opening_entry: Column, opening_profit: Column) -> Series:
+    """Apply the rules within each block, from an opening account whose parts are null if nothing came before."""
+
+    def in_block(scan: Scan, opening: Column) -> Column:
+        return scan.merge(scan.within_block(book.block_keys, book.order), opening)
+
     price = F.col(book.value)
-    positions = with_positions(book, F.when(is_finite(price), column(action)))
-    entries = positions.scan(entry_price=nearest(F.when(opens_position(), price), Reach.UP_TO_HERE))
-    return entries.with_columns(reward=F.when(closes_position(), price - F.col("entry_price")).otherwise(0.0))
+    return (
+        book.with_columns(**_positions(side, in_block(nearest(side, Reach.BEFORE), opening_side)))
+        .with_columns(entry_price=in_block(nearest(F.when(opens_position(), price), Reach.UP_TO_HERE), opening_entry))
+        .with_columns(reward=F.when(closes_position(), price - F.col("entry_price")).otherwise(0.0))
+        .with_columns(total_profit=in_block(total("reward", Reach.UP_TO_HERE), opening_profit))
+    )
+
+
+def _opening_accounts(from_flat: Series, side: Column) -> DataFrame:
+    """Per block, its ``_opening`` account. A block that begins long differs only up to its first sell."""
+    keys, order, price = from_flat.keys, from_flat.order, F.col(from_flat.value)
 
+    def latest(value: Column) -> Column:
+        return nearest(value, Reach.BEFORE).block_summary(order)
 
-def with_running_profit(ledger: Series) -> Series:
-    """Add ``total_profit``, the rewards realised so far. An open position is not valued."""
-    return ledger.scan(total_profit=total("reward", Reach.UP_TO_HERE))
+    def before(scan: Scan) -> Column:
+        return scan.across_blocks(scan.value, keys, BLOCK)
+
+    has_sold = lowest(side, Reach.BEFORE).within_block(from_flat.block_keys, order) == 0
+    blocks = from_flat.rows.where(F.col(BLOCK) != UNCUT).withColumn("_has_sold", has_sold)
+    summaries = blocks.groupBy(*from_flat.block_keys).agg(
+        latest(side).alias("_last_side"),
+        nearest(F.when(side == 0, price), Reach.FROM_HERE).block_summary(order).alias("_first_exit"),
+        latest(F.when(opens_position(), price)).alias("_entry_if_flat"),
+        latest(F.when(opens_position() & F.col("_has_sold"), price)).alias("_entry_if_long"),
+        F.sum("reward").alias("_profit_if_flat"),
+        F.sum(F.when(F.col("_has_sold"), F.col("reward")).otherwise(0.0)).alias("_later_profit"),
+    )
+
+    begins_long = F.col("_side") == 1
+    last_entry = F.when(begins_long, F.col("_entry_if_long")).otherwise(F.col("_entry_if_flat"))
+    profit_if_long = F.col("_first_exit") - F.col("_entry") + F.col("_later_profit")
+    profit = before(total(F.when(begins_long, profit_if_long).otherwise(F.col("_profit_if_flat")), Reach.BEFORE))
+    opening = F.struct(F.col("_side").alias("side"), F.col("_entry").alias("entry"), profit.alias("profit"))
+    return (
+        summaries.withColumn("_side", before(nearest("_last_side", Reach.BEFORE)))
+        .withColumn("_entry", before(nearest(last_entry, Reach.BEFORE)))
+        .select(*from_flat.block_keys, opening.alias("_opening"))
+    )
 
 
 def pair_trades(book: Series, details: Sequence[str], action: ColumnOrName = "action_code") -> DataFrame:
@@ -109,7 +168,8 @@ def hindsight_profits(steps: Series) -> DataFrame:
 
 def score_trades(trades: Series) -> DataFrame:
     """Per series of closed trades: their number, the share of wins, the profit and the worst drawdown."""
-    peaks = with_running_profit(trades).scan(_peak=highest("total_profit", Reach.UP_TO_HERE))
+    running = trades.scan(total_profit=total("reward", Reach.UP_TO_HERE))
+    peaks = running.scan(_peak=highest("total_profit", Reach.UP_TO_HERE))
     drawdown = F.greatest("_peak", F.lit(0.0)) - F.col("total_profit")
     return peaks.aggregate(
         F.count("*").alias("n_trades"),

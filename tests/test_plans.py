@@ -54,6 +54,13 @@ def test_short_series_share_one_shuffle(plan_of, name):
     assert operators(plan_of(name)).count("Exchange") == 1
 
 
+def test_a_cut_ledger_is_stitched_through_one_summary_per_block(spark, plan_of):
+    with cutting_series(spark, 11):
+        found = operators(plan_of("cumulative_profit"))
+    assert found.count("Exchange") <= 4
+    assert sum(name.endswith("Join") for name in found) <= 3
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("split_sizes")
     assert "ReadSchema: struct<bar_id:bigint,symbol:string,trade_date:date,close_price:double>" in plan

@@ -29,7 +29,7 @@ def test_the_ledger_matches_stepping_through_every_sequence_of_seven_actions(spa
         rows += [(book, time, action, PRICES[time]) for time, action in enumerate(actions)]
         expected += [(book, time, *amounts) for time, amounts in enumerate(zip(rewards, accumulate(rewards)))]
     books = Series.of(table_of(spark, rows, "book INT, time INT, action_code INT, price DOUBLE"), ["book"], ["time"])
-    running = ledger.with_running_profit(ledger.with_rewards(books))
+    running = ledger.with_rewards(books)
     assert_same_rows(running.rows.select("book", "time", "reward", "total_profit"), expected)
 
 
