@@ -34,7 +34,7 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def uri(self) -> str:
@@ -50,8 +50,22 @@ class Folder:
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that begin with ``prefix``. A missing folder has none."""
         system, path = self._locate()
-        entries = system.listStatus(path) if system.exists(path) else []
-        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+        entries = self._as_text(system.listStatus(path)) if system.exists(path) else []
+        return sorted(name for entry in entries if (name := entry.rpartition("/")[2]).startswith(prefix))
+
+    def files(self) -> list[str]:
+        """The absolute paths of all entries, hidden ones too. The path may be a pattern for several folders."""
+        system, pattern = self._locate()
+        matches = system.globStatus(pattern)
+        return self._as_text(system.listStatus(self._paths(matches))) if matches else []
+
+    def _paths(self, entries):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+
+    def _as_text(self, entries) -> list[str]:
+        # One call into the JVM for all entries, rather than several for each.
+        joined = getattr(self.spark._jvm, "scala.collection.mutable.ArraySeq").make(self._paths(entries)).mkString("\0")
+        return joined.split("\0") if joined else []
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
@@ -70,13 +84,17 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def mark_complete(self, note: str = "") -> None:
-        """Record that everything in the folder has been written, with a note for its readers."""
-        system, path = (self / _COMPLETE)._locate()
+        """Record that everything in the folder has been written, with a note for its readers. The first stands."""
+        if self.is_complete():
+            return
+        draft = self / f"{_COMPLETE}.draft"
+        system, path = draft._locate()
         stream = system.create(path, True)
         try:
             stream.write(note.encode())
         finally:
             stream.close()
+        draft.move_to(self / _COMPLETE)
 
     def is_complete(self) -> bool:
         """Whether ``mark_complete`` was called since the folder was last overwritten."""

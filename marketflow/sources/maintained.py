@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict, deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketflow.session import cached
+from marketflow.session import cached, task_count
 from marketflow.sources.folders import Folder
 
 # The current copy, the one from which a repeated step starts, and some slack for running readers.
@@ -16,66 +19,76 @@ KEPT_COPIES = 5
 
 _VERSION = "version="
 _PART = "part"
+_WHOLE = ""
 
 
-def _read(folder: Folder, schema: str, paths: list[str]) -> DataFrame:
+def _read(folder: Folder, schema: StructType, paths: Iterable[str]) -> DataFrame:
     return folder.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
 
-def _columns(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).fieldNames()
+def _struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _parts_of(rows: DataFrame, part: Column) -> list[str]:
-    return [f"{_PART}={value}" for (value,) in rows.select(part).distinct().collect()]
+def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
+    """The hash bucket of a row's keys. Without keys there is only one."""
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)) if keys else F.lit(0)
 
 
 class VersionedTable:
     """A table whose every update goes to a new folder, which readers see only once it is complete.
 
-    With ``part``, a coarse non-null expression such as the month, a version holds only the parts
-    that it changed and each part is read from the newest version that has it. Of what it has written
-    itself, the object keeps the last few copies of each part. It leaves those of earlier runs alone.
+    With ``part``, a coarse non-null expression such as the month, a version holds only the parts that it changed,
+    and notes in which version each of the others lies. Of what it has written itself, the object keeps the last few
+    copies of each part. It never removes those of earlier runs, but ``superseded`` names them.
     """
 
-    def __init__(self, folder: Folder, schema: str, part: Column | None = None) -> None:
+    def __init__(self, folder: Folder, schema: str | StructType, part: Column | None = None) -> None:
         self._folder = folder
-        self._schema = schema
+        self._schema = _struct(schema)
         self._part = part
         self._written: dict[str, deque[Folder]] = defaultdict(deque)
 
+    @classmethod
+    def bucketed(cls, folder: Folder, schema: str, keys: Sequence[str]) -> VersionedTable:
+        """A table whose parts are hash buckets of ``keys``, as many as the session that first opens it has tasks."""
+        layout = folder / "_buckets"
+        layout.mark_complete(str(task_count(folder.spark)))
+        return cls(folder, schema, bucket_of(keys, int(layout.completion_note())))
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts that ``rows`` fall into."""
+        return [f"{_PART}={value}" for (value,) in rows.select(self._part).distinct().collect()]
+
+    def parts(self) -> list[str]:
+        """The parts that the table has."""
+        return list(self._contents())
+
     def read(self, before: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        newest: dict[str, str] = {}
-        for number in self._versions(before):
-            version = self._version(number)
-            if not version.is_complete():
-                continue
-            if self._part is None:
-                return _read(self._folder, self._schema, [version.path])
-            for part in version.names(_PART):
-                if parts is None or part in parts:
-                    newest.setdefault(part, (version / part).path)
-            if parts is not None and len(newest) == len(parts):
-                break
-        return _read(self._folder, self._schema, list(newest.values()))
+        """The current rows, or the rows as they were before a version. ``parts`` limits the files that are opened."""
+        contents = self._contents(before)
+        wanted = contents.keys() if parts is None else contents.keys() & parts
+        return _read(self._folder, self._schema, [_copy(self._folder, contents[part], part).path for part in wanted])
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the table, or those parts that ``rows`` touch. A complete version is never written again."""
-        target = self._version(self.next_version() if version is None else version)
+        version = self.next_version() if version is None else version
+        target = _copy(self._folder, version)
         if target.is_complete():
             return
-        rows = rows.select(*_columns(self._schema))
+        rows = rows.select(*self._schema.fieldNames())
         if self._part is None:
             rows.write.mode("overwrite").parquet(target.path)
-            copies = {"": target}
+            parts = [_WHOLE]
         else:
-            rows.withColumn(_PART, self._part).write.mode("overwrite").partitionBy(_PART).parquet(target.path)
-            copies = {part: target / part for part in target.names(_PART)}
-        target.mark_complete()
-
-        for part, copy in copies.items():
-            self._written[part].append(copy)
+            # Rebalancing gives a small part one file, and still shares a large one among many tasks.
+            grouped = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+            grouped.write.mode("overwrite").partitionBy(_PART).parquet(target.path)
+            parts = target.names(_PART)
+        target.mark_complete(json.dumps(self._contents(version) | dict.fromkeys(parts, version)))
+
+        for part in parts:
+            self._written[part].append(_copy(self._folder, version, part))
             if len(self._written[part]) > KEPT_COPIES:
                 self._written[part].popleft().discard()
 
@@ -87,34 +100,62 @@ class VersionedTable:
             self.write(combine(self.read(version).unionByName(changes)), version)
             return
         with cached(changes):
-            stored = self.read(version, _parts_of(changes, self._part))
+            stored = self.read(version, self.parts_of(changes))
             self.write(combine(stored.unionByName(changes)), version)
 
     def next_version(self) -> int:
         """A number above that of every version, complete or not."""
-        return max(self._versions(), default=-1) + 1
+        return max(_versions(self._folder), default=-1) + 1
+
+    def _contents(self, before: int | None = None) -> dict[str, int]:
+        return next(iter(_complete_contents(self._folder, before)), {})
+
 
-    def _versions(self, before: int | None = None) -> list[int]:
-        numbers = (int(name.removeprefix(_VERSION)) for name in self._folder.names(_VERSION))
-        return sorted((number for number in numbers if before is None or number < before), reverse=True)
+def superseded(table: Folder) -> list[str]:
+    """The folders of a versioned table that none of its last versions reads, and that its owner may expire."""
+    recent = list(islice(_complete_contents(table), KEPT_COPIES))
+    in_use = {(number, part) for contents in recent for part, number in contents.items()}
+    ever = {(number, part) for contents in _complete_contents(table) for part, number in contents.items()}
+    return [copy.path for place in sorted(ever - in_use) if (copy := _copy(table, *place)).exists()]
 
-    def _version(self, number: int) -> Folder:
-        return self._folder / f"{_VERSION}{number}"
+
+def _versions(table: Folder) -> list[int]:
+    return sorted((int(name.removeprefix(_VERSION)) for name in table.names(_VERSION)), reverse=True)
+
+
+def _complete_contents(table: Folder, before: int | None = None) -> Iterable[dict[str, int]]:
+    """For each complete version from the newest back, the version in which each of its parts lies."""
+    for number in _versions(table):
+        if (before is None or number < before) and _copy(table, number).is_complete():
+            yield json.loads(_copy(table, number).completion_note())
+
+
+def _copy(table: Folder, version: int, part: str = _WHOLE) -> Folder:
+    return table / f"{_VERSION}{version}/{part}".rstrip("/")
 
 
 class BatchLog:
     """An append-only table in which a batch that is written again replaces its earlier attempt."""
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, schema: str | StructType) -> None:
         self._folder = folder
-        self._schema = schema
+        self._schema = _struct(schema)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the table's columns of one batch, and return them as stored."""
-        path = (self._folder / f"batch={batch_id}").path
-        rows.select(*_columns(self._schema)).write.mode("overwrite").parquet(path)
-        return _read(self._folder, self._schema, [path])
-
-    def read(self) -> DataFrame:
-        """All rows appended so far."""
-        return _read(self._folder, self._schema, [self._folder.path] if self._folder.exists() else [])
+        rows.select(*self._schema.fieldNames()).write.mode("overwrite").parquet(self.batch(batch_id).path)
+        return self.read([batch_id])
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """All rows appended so far, or those of the given batches."""
+        if batch_ids is None:
+            return _read(self._folder, self._schema, [self._folder.path] if self._folder.exists() else [])
+        return _read(self._folder, self._schema, [self.batch(batch_id).path for batch_id in batch_ids])
+
+    def batch(self, batch_id: int) -> Folder:
+        """The folder of one batch."""
+        return self._folder / f"batch={batch_id}"
+
+    def next_batch(self) -> int:
+        """A number above that of every batch."""
+        return max((int(name.removeprefix("batch=")) for name in self._folder.names("batch=")), default=-1) + 1
