@@ -17,6 +17,8 @@ LEARNING_RATE = 0.001
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.999
 _EPSILON = 1e-7
+# Without it the moments of idle weights decay into subnormal numbers, on which processors are many times slower.
+_FAINT_GRADIENT = 1e-100
 
 # Maps the weights and the positions of a batch's examples to the batch's mean loss and its gradient.
 Objective = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
@@ -32,6 +34,36 @@ def weights_of(state: np.ndarray) -> np.ndarray:
     return state[: len(state) // 3]
 
 
+class Adam:
+    """The optimiser at work from a state. ``weights`` changes in place, so a network may keep views of it."""
+
+    def __init__(self, state: np.ndarray, learning_rate: float = LEARNING_RATE) -> None:
+        self.weights, self._mean, self._square = state[:-1].reshape(3, -1).copy()
+        self._n_steps = float(state[-1])
+        self._learning_rate = learning_rate
+
+    def step(self, gradient: np.ndarray) -> None:
+        """Move the weights by one batch's gradient."""
+        self._n_steps += 1
+        work = np.add(gradient, _FAINT_GRADIENT, dtype=float)
+        work *= 1 - _MEAN_DECAY
+        self._mean *= _MEAN_DECAY
+        self._mean += work
+        work *= work
+        work *= (1 - _SQUARE_DECAY) / (1 - _MEAN_DECAY) ** 2
+        self._square *= _SQUARE_DECAY
+        self._square += work
+        np.sqrt(self._square, out=work)
+        work += _EPSILON
+        np.divide(self._mean, work, out=work)
+        work *= self._learning_rate * math.sqrt(1 - _SQUARE_DECAY**self._n_steps) / (1 - _MEAN_DECAY**self._n_steps)
+        self.weights -= work
+
+    def state(self) -> np.ndarray:
+        """The state that has been reached."""
+        return np.concatenate([self.weights, self._mean, self._square, [self._n_steps]])
+
+
 def descend(
     state: np.ndarray,
     objective: Objective,
@@ -40,15 +72,10 @@ def descend(
     learning_rate: float = LEARNING_RATE,
 ) -> tuple[np.ndarray, float]:
     """Take one step per batch of the examples in ``order``. Returns the new state and the mean loss met."""
-    weights, mean, square = state[:-1].reshape(3, -1).copy()
-    n_steps, total_loss = state[-1], 0.0
+    optimizer, total_loss = Adam(state, learning_rate), 0.0
     for start in range(0, len(order), batch_size):
         batch = order[start : start + batch_size]
-        loss, gradient = objective(weights, batch)
-        n_steps += 1
+        loss, gradient = objective(optimizer.weights, batch)
+        optimizer.step(gradient)
         total_loss += loss * len(batch)
-        mean += (1 - _MEAN_DECAY) * (gradient - mean)
-        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-        step_size = learning_rate * math.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
-        weights -= step_size * mean / (np.sqrt(square) + _EPSILON)
-    return np.concatenate([weights, mean, square, [n_steps]]), total_loss / len(order)
+    return optimizer.state(), total_loss / len(order)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -57,6 +58,11 @@ class QNetwork:
         """The weights by name."""
         return carve(self.weights, tensor_shapes(self.window_len, self.hidden_units))
 
+    @cached_property
+    def _layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        tensors = list(self.tensors().values())
+        return list(zip(tensors[::2], tensors[1::2]))
+
     def action_values(self, state: ColumnOrName) -> Column:
         """The array of action values for a column of states, null where a state has the wrong length."""
         return map_rows(self.evaluate, state, self.state_len)
@@ -67,29 +73,40 @@ class QNetwork:
 
     def evaluate(self, states: np.ndarray) -> np.ndarray:
         """The action values for each row of a matrix of states."""
-        return _activations(list(self.tensors().values()), states)[-1]
+        return _activations(self._layers, states)[-1]
 
     def loss_and_gradient(
         self, states: np.ndarray, actions: np.ndarray, targets: np.ndarray
     ) -> tuple[float, np.ndarray]:
         """A batch's mean ``td_loss`` against fixed targets, and its gradient by ``weights``."""
-        tensors = list(self.tensors().values())
-        *inputs, values = _activations(tensors, states)
+        *inputs, values = _activations(self._layers, states)
         chosen = np.arange(len(actions)), actions
         errors = values[chosen] - targets
 
-        flowing_back = np.zeros_like(values)
+        flowing_back, ones = np.zeros(values.shape), np.ones(len(actions))
         flowing_back[chosen] = errors * (2 / values.size)
         gradients: list[np.ndarray] = []
-        for matrix, layer_input in zip(tensors[-2::-2], reversed(inputs)):
-            gradients[:0] = [(layer_input.T @ flowing_back).ravel(), flowing_back.sum(axis=0)]
-            flowing_back = (flowing_back @ matrix.T) * (layer_input > 0)
-        return float(errors @ errors) / values.size, np.concatenate(gradients)
+        for (matrix, _), layer_input in zip(reversed(self._layers), reversed(inputs)):
+            gradients[:0] = [layer_input.T.dot(flowing_back).ravel(), ones.dot(flowing_back)]
+            if layer_input is not states:
+                flowing_back = flowing_back.dot(matrix.T)
+                flowing_back *= layer_input > 0
+        return float(errors.dot(errors)) / values.size, np.concatenate(gradients)
+
+
+def best_actions(policies: Sequence[QNetwork], state: ColumnOrName) -> Column:
+    """The array of the actions that several policies value highest, from one visit of the states to Python."""
+
+    def choose(states: np.ndarray) -> np.ndarray:
+        return np.column_stack([policy.evaluate(states).argmax(axis=1) for policy in policies]).astype(float)
+
+    return map_rows(choose, state, policies[0].state_len).cast("ARRAY<INT>")
 
 
-def _activations(tensors: list[np.ndarray], states: np.ndarray) -> list[np.ndarray]:
-    *hidden, (last_matrix, last_bias) = zip(tensors[::2], tensors[1::2])
+def _activations(layers: list[tuple[np.ndarray, np.ndarray]], states: np.ndarray) -> list[np.ndarray]:
     activations = [states]
-    for matrix, bias in hidden:
-        activations.append(np.maximum(activations[-1] @ matrix + bias, 0.0))
-    return [*activations, activations[-1] @ last_matrix + last_bias]
+    for matrix, bias in layers:
+        sums = activations[-1].dot(matrix)
+        sums += bias
+        activations.append(np.maximum(sums, 0.0, out=sums) if len(activations) < len(layers) else sums)
+    return activations

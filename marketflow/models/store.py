@@ -107,9 +107,10 @@ class ModelStore:
         self.spark = spark
         self.folder = folder
 
-    def save(self, name: str, model: Model) -> None:
-        """Store a model, replacing only an earlier one of the same kind and name."""
-        self.save_tensors(local_table(self.spark, tensor_records(name, model), TENSOR_SCHEMA))
+    def save(self, name: str, model: Model, n_examples: int | None = None) -> None:
+        """Store a model and how many examples it learned from, replacing only one of the same kind and name."""
+        tensors = local_table(self.spark, tensor_records(name, model), TENSOR_SCHEMA)
+        self.save_tensors(tensors.withColumn("n_examples", F.lit(n_examples).cast("bigint")))
 
     def save_tensors(self, tensors: DataFrame) -> None:
         """Store whole models given as rows, replacing only earlier ones of the same kinds and names."""
@@ -120,6 +121,11 @@ class ModelStore:
         """The stored models."""
         return Models(self.spark.read.schema(TENSOR_SCHEMA).parquet(self.folder))
 
+    def contents(self) -> DataFrame:
+        """Each model's ``kind``, ``model_name`` and ``n_examples``: null if unknown, 0 if it has learned nothing."""
+        stored = self.spark.read.schema("kind STRING, model_name STRING, n_examples BIGINT").parquet(self.folder)
+        return stored.select("kind", "model_name", "n_examples").distinct()
+
 
 def _assemble(kind: str, window_len: int, tensors: Mapping[str, np.ndarray]) -> Model:
     if kind == POLICY:
