@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import finite_or_null
 from marketflow.operators.scaling import attach_scalers
 from marketflow.sources.maintained import BatchLog, VersionedTable
-from marketflow.sources.price_files import read_lines, valid_prices
+from marketflow.sources.price_files import read_files, valid_prices
 from marketflow.sources.tables import TICK_ORDER, usable_ticks
 from marketflow.streaming.job import LiveJob, is_on_time
 from marketflow.streaming.memory import TICK_FIELDS, Receipts
 
 ACCEPTED = "accepted"
 
-_WILDCARD = re.compile(r"[*?\[\]{}\\]")
 _PLACED_PRICE = "STRUCT<ts: TIMESTAMP_NTZ, tick_id: BIGINT, price: DOUBLE>"
 
 
@@ -33,9 +30,9 @@ class PriceFileLoader(LiveJob):
         return files
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark lists a batch's files twice if one name holds a wildcard, and would read such a name as a pattern.
-        paths = {_WILDCARD.sub(r"\\\g<0>", path) for (path,) in batch.collect()}
-        self._prices.append(valid_prices(read_lines(self.spark, *paths)), batch_id)
+        # Spark lists a batch's files twice if one name holds a wildcard.
+        paths = {path for (path,) in batch.collect()}
+        self._prices.append(valid_prices(read_files(self.spark, paths)), batch_id)
 
     def result(self) -> DataFrame:
         return self._prices.read()
