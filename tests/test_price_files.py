@@ -10,6 +10,7 @@ from marketflow.jobs.ingest import CloseHistory, sort_lines
 from marketflow.jobs.prepare import prepare_price_files
 from marketflow.sources.price_files import lines_of_texts, parse_lines, read_lines
 from marketflow.sources.tables import SCHEMAS
+from marketflow.sources.typed_csv import read_typed_csv
 from tests.helpers import rows_of, settings, table_of
 
 FILES = {
@@ -45,6 +46,40 @@ def test_each_file_is_read_by_its_own_header(spark, landing, whole_file_bytes):
         ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1_000, 0], ids=["whole", "in pieces"])
+def test_no_file_is_skipped_for_its_name_and_all_readers_agree(spark, tmp_path, whole_file_bytes):
+    names = sorted(["a.csv", "_b.csv", ".c.csv", "a 12:30.csv", "ü %41[x].csv", "_ü %41[x].csv"])
+    folder = tmp_path / "odd folder"
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_bytes(b"Date,Close\r\n2024-01-02,1\n\n2024-01-03,2\r")
+    lines = parse_lines(read_lines(spark, str(folder), whole_file_bytes=whole_file_bytes))
+    expected = [(name, *line) for name in names for line in ((2, 1), (4, 2))]
+    assert rows_of(lines, "file_name", "line_no", "close_price") == expected
+
+
+def test_any_heading_can_be_the_price(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Close,Adj Close\n2024-01-02,10,7\n2024-01-03,20,\n")
+    sets = prepare_price_files(spark, str(tmp_path), f"{tmp_path}/prepared", price_heading="Adj Close")
+    assert rows_of(sets.load(), "close_price") == [(7,)]
+
+
+def test_columns_are_typed_as_declared_or_as_all_files_allow(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('n,x,X,a.b,line_no,n,\n1,2,2024-01-02,"q""",soon,oops,unnamed\n\n 3 ,,\n')
+    (tmp_path / "_b.csv").write_text("x,line_no\n1e3,2024-05-06,surplus\n")
+    (tmp_path / "c.csv").write_text("n,x,X,a.b,line_no,unused\n")
+    (tmp_path / "d.csv").write_text("")
+    table = read_typed_csv(spark, str(tmp_path), {"line_no": "date", "absent": "double"})
+    kinds = ["bigint", "double", "date", "string", "date", "bigint", "double"]
+    assert table.rows.dtypes[3:] == list(zip(["n", "x", "X", "a.b", "line_no", "unused", "absent"], kinds))
+    assert sorted(map(tuple, table.rows.collect())) == [
+        ("_b.csv", 2, [], None, 1000, None, None, date(2024, 5, 6), None, None),
+        ("a.csv", 2, ["line_no"], 1, 2, date(2024, 1, 2), 'q"', None, None, None),
+        ("a.csv", 4, [], 3, None, None, None, None, None, None),
+    ]
+    assert table.fields().count() == 8
+
+
 def test_rejected_lines_keep_their_text_and_reason(spark, landing, tmp_path):
     sort_lines(read_lines(spark, landing), str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/lines").where("file_name = 'plain.csv'")
