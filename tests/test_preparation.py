@@ -18,6 +18,7 @@ from marketflow.operators.sequences import supervised_examples
 from marketflow.operators.series import Series
 from marketflow.operators.smoothing import with_backfill, with_rolling_mean
 from marketflow.operators.splits import SPLITS, Shares, describe_splits
+from marketflow.sources.folders import Folder
 from marketflow.sources.prepared_sets import PreparedSets
 from tests.helpers import along, assert_same_rows, rows_of, series_of, table_of
 
@@ -104,6 +105,27 @@ def test_a_refresh_equals_preparing_everything_and_can_be_repeated(spark, tmp_pa
         assert rows_of(refresh_sets(sets, rows.where(is_late)).load(), *shown) == rows_of(prepared(rows).rows, *shown)
 
 
+def test_a_refresh_writes_only_its_buckets_and_a_failed_one_changes_nothing(spark, tmp_path, monkeypatch):
+    def files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "sets").rglob("*.parquet")}
+
+    def fail(*_):
+        raise OSError("power cut")
+
+    sets = PreparedSets(spark, str(tmp_path)).save(prepare(series_of(spark, **{f"s{n}": range(9) for n in range(30)})))
+    arrival = series_of(spark, s7=[*range(9), 50]).rows.where("time = 9")
+    rows_before, files_before = rows_of(sets.load()), files()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "mark_complete", fail)
+        refresh_sets(sets, arrival)
+    assert rows_of(sets.load()) == rows_before
+
+    assert refresh_sets(sets, arrival).load().count() == len(rows_before) + 1
+    assert files().items() >= files_before.items()
+    assert len({path.parent.name for path in files().keys() - files_before.keys()}) == 1
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scalers").groupBy("hi").count()) == [(50, 1), (8, 29)]
+
+
 def test_random_stand_in_sets_are_smoothed_and_scaled_per_period(spark, tmp_path):
     sets = prepare_random_prices(spark.range(1), str(tmp_path))
     for split, n_rows in zip(SPLITS, (200, 50, 50), strict=True):
