@@ -5,28 +5,38 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.jobs.end_to_end import EndToEnd
 from marketflow.jobs.forecast import FORECASTER_NAME, train_forecaster
+from marketflow.jobs.nightly import NightlyTrading
 from marketflow.jobs.prepare import prepare_price_files, prepare_random_prices, prepare_sine_waves
 from marketflow.jobs.report import PROFIT_TABLE, publish_profits
-from marketflow.jobs.trade import POLICY_NAME, train_policy
+from marketflow.jobs.trade import POLICY_NAME, publish_policy_profits, train_policy
 from marketflow.models.lstm import UNITS
+from marketflow.models.qnetwork import QNetwork
 from marketflow.models.store import ModelStore
+from marketflow.operators.forecasts import Forecaster
 from marketflow.operators.preparation import FitOn, prepare
 from marketflow.operators.sequences import WINDOW_LEN
 from marketflow.plans import backtesting, evaluation, forecasting, ingestion, learning, live, preparation, reporting
-from marketflow.session import build_session
+from marketflow.session import build_session, local_table
+from marketflow.sources.folders import Folder
+from marketflow.sources.maintained import superseded
 from marketflow.sources.prepared_sets import PreparedSets
+from marketflow.sources.price_files import PRICE_HEADING
 from marketflow.sources.tables import SCHEMAS, close_series
+from marketflow.sources.typed_csv import read_typed_csv
 from marketflow.streaming.feeds import read_feed, watch_landing_folder
 from marketflow.streaming.forecasting import HourlyScores, LiveForecasts
 from marketflow.streaming.intake import DailyBars, PriceFileLoader, ScalerDrift, TickCleaner
+from marketflow.streaming.job import OrderedJob
 from marketflow.streaming.learning import PolicyLearning, ReplayBuffer
 from marketflow.streaming.trading import PaperTrading, SignalFills, SignalLedger
 from marketflow.training.episodes import Schedule
@@ -51,7 +61,7 @@ LIVE_JOBS = {
     "signal-fills": (SignalFills, ["trade_signals", "ticks"], []),
     "replay-buffer": (ReplayBuffer, ["agent_actions"], ["bars"]),
     "paper-trading": (PaperTrading, ["ticks"], ["forecaster", "policy", "scalers"]),
-    "policy-learning": (PolicyLearning, ["ticks"], ["forecaster", "policy", "scalers"]),
+    "policy-learning": (PolicyLearning, ["ticks"], ["forecaster", "policy", "scalers", "schedule"]),
 }
 
 _SHOWN_ROWS = 20
@@ -67,7 +77,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean, split and scale a folder of CSV price files."""
-    return prepare_price_files(spark, options.input, options.output, options.per_symbol, options.fit_on).load()
+    return prepare_price_files(
+        spark, options.input, options.output, options.per_symbol, options.fit_on, price_heading=options.price_heading
+    ).load()
+
+
+def _read_csv(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Read a folder of CSV files, whatever their headings, as one typed table."""
+    declared = dict(declaration.rsplit("=", 1) for declaration in options.column)
+    return _kept(read_typed_csv(spark, options.input, declared).rows, options.output)
 
 
 def _prepare_bars(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -111,12 +129,39 @@ def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
     return publish_profits(spark.read.parquet(options.entries), options.table, options.folder)
 
 
+def _publish_profits(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Trade a table of daily bars with stored models, and publish the profit by date against buying and holding."""
+    closes = prepare(close_series(spark.read.parquet(options.bars)))
+    return publish_policy_profits(closes, *_stored_models(spark, options), options.table, options.folder)
+
+
+def _nightly(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Merge a landing folder's new price files into the history, and bring the stored models' ledger up to date."""
+    job = NightlyTrading(spark, options.folder, *_stored_models(spark, options))
+    job.start(spark.read.parquet(options.bars), options.first_day)
+    job.take_folder(options.input)
+    return job.ledger()
+
+
+def _stored_models(spark: SparkSession, options: Namespace) -> tuple[Forecaster, QNetwork]:
+    models = ModelStore(spark, options.models).load()
+    return models.forecaster(options.forecaster), models.policy(options.policy)
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the old copies among a job's tables that nothing reads any more, for a retention rule to expire."""
+    job = Folder(spark, options.folder)
+    paths = [{"path": path} for table in job.names() for path in superseded(job / table)]
+    return _kept(local_table(spark, paths, "path STRING"), options.output)
+
+
 def _run_all(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run all four jobs from price files to the profit table, going on from the last saved stage."""
     training = Training(epochs=options.epochs)
-    schedule = Schedule(episodes=options.episodes)
+    schedule = Schedule(episodes=options.episodes, replays_per_step=options.replays)
     sizes = {"window_len": options.window, "units": options.units, "training": training, "schedule": schedule}
-    return EndToEnd(spark, options.input, options.folder, options.table, **sizes).run()
+    job = EndToEnd(spark, options.input, options.folder, options.table, price_heading=options.price_heading, **sizes)
+    return job.run()
 
 
 def _live(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -127,11 +172,13 @@ def _live(spark: SparkSession, options: Namespace) -> DataFrame:
         "scalers": lambda: spark.read.parquet(options.scalers),
         "forecaster": lambda: ModelStore(spark, options.models).load().forecaster(options.forecaster),
         "policy": lambda: ModelStore(spark, options.models).load().policy(options.policy),
+        "schedule": lambda: Schedule(replays_per_step=options.replays),
     }
-    job = job_class(spark, options.folder, **{name: loaders[name]() for name in input_names})
+    ordering = {"disorder": options.disorder} if issubclass(job_class, OrderedJob) else {}
+    job = job_class(spark, options.folder, **{name: loaders[name]() for name in input_names}, **ordering)
     feeds = [_feed(spark, name, getattr(options, name), options.max_files) for name in feed_names]
     if options.every:
-        job.start(*feeds, processingTime=options.every).awaitTermination()
+        job.keep_up(*feeds, every=options.every)
     else:
         job.catch_up(*feeds)
     if options.finish:
@@ -147,11 +194,23 @@ def _feed(spark: SparkSession, name: str, folder: str, max_files: int | None) ->
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of the standard tables."""
-    result = QUERIES[options.name](spark, options.data)
-    if not options.output:
+    query = QUERIES[options.name]
+    if options.folder and "folder" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} keeps no tables or models of its own; use --output for its result")
+    return _kept(query(spark, options.data, **{"folder": options.folder} if options.folder else {}), options.output)
+
+
+def _kept(result: DataFrame, output: str | None) -> DataFrame:
+    if not output:
         return result
-    result.write.parquet(options.output)
-    return spark.read.parquet(options.output)
+    result.write.parquet(output)
+    return result.sparkSession.read.parquet(output)
+
+
+def _duration(text: str) -> timedelta:
+    if not (match := re.fullmatch(r"(\d+) *(second|minute|hour|day)s?", text)):
+        raise argparse.ArgumentTypeError("give a number of seconds, minutes, hours or days, such as '5 minutes'")
+    return timedelta(**{f"{match[2]}s": int(match[1])})
 
 
 _ARGUMENTS: dict[str, dict[str, object]] = {
@@ -166,6 +225,7 @@ _ARGUMENTS: dict[str, dict[str, object]] = {
     "scalers": {"help": "Parquet table of symbol, lo and hi, such as PREPARED/scalers"},
     "data": {"help": "folder of the standard tables"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "first_day": {"type": date.fromisoformat, "help": "the first day to trade, such as 2024-01-01"},
     "shape": {"choices": ["sine", "random"]},
     **{feed: {"help": "folder in which this feed's files arrive"} for feed in SCHEMAS},
     "--per-symbol": {"action": "store_true", "help": "one series per symbol instead of one in all"},
@@ -180,7 +240,11 @@ _ARGUMENTS: dict[str, dict[str, object]] = {
     "--policy": {"default": POLICY_NAME, "help": "name in the model table"},
     "--progress": {"help": "folder from which a stopped training run goes on"},
     "--table": {"default": PROFIT_TABLE, "help": "name of the catalog table"},
-    "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
+    "--price-heading": {"default": PRICE_HEADING, "help": "the files' column that holds the price"},
+    "--column": {"action": "append", "default": [], "metavar": "HEADING=TYPE", "help": "bigint, double, date, string"},
+    "--folder": {"help": "folder for the tables and models that the query saves or publishes"},
+    "--every": {"type": _duration, "help": "keep running at this interval, such as '1 minute'"},
+    "--disorder": {"type": _duration, "default": "0 seconds", "help": "how far a feed may step back between runs"},
     "--max-files": {"type": int, "help": "files of each feed per micro-batch"},
     "--finish": {"action": "store_true", "help": "the feeds have ended for good: process what is still waiting"},
     "--output": {"help": "new Parquet folder for the whole result"},
@@ -201,20 +265,26 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
     network = ("--window", "--units", "--epochs")
+    practice = ("--episodes", "--replays")
     names = ("--forecaster", "--policy")
-    add(commands, "prepare", _prepare, "input", "output", "--per-symbol", "--fit-on")
+    add(commands, "prepare", _prepare, "input", "output", "--per-symbol", "--fit-on", "--price-heading")
+    add(commands, "read-csv", _read_csv, "input", "--column", "--output")
     add(commands, "prepare-bars", _prepare_bars, "input", "output", "--fit-on")
     add(commands, "synthesize", _synthesize, "shape", "output", "--symbols")
     add(commands, "forecast", _forecast, "prepared", "models", "reports", *network, "--forecaster", "--progress")
-    add(commands, "trade", _trade, "prepared", "models", "reports", "--episodes", "--replays", *names)
+    add(commands, "trade", _trade, "prepared", "models", "reports", *practice, *names)
     add(commands, "publish", _publish, "entries", "folder", "--table")
-    add(commands, "run-all", _run_all, "input", "folder", "--table", *network, "--episodes")
-    add(commands, "query", _query, "name", "data", "--output")
+    add(commands, "publish-profits", _publish_profits, "bars", "models", "folder", "--table", *names)
+    add(commands, "nightly", _nightly, "input", "models", "folder", "bars", "first_day", *names)
+    add(commands, "run-all", _run_all, "input", "folder", "--table", "--price-heading", *network, *practice)
+    add(commands, "query", _query, "name", "data", "--folder", "--output")
+    add(commands, "superseded", _superseded, "folder", "--output")
 
     jobs = add(commands, "live", _live).add_subparsers(dest="job", required=True)
-    asked_as = {"forecaster": ["models", "--forecaster"], "policy": ["--policy"]}
+    asked_as = {"forecaster": ["models", "--forecaster"], "policy": ["--policy"], "schedule": ["--replays"]}
     pacing = ("--every", "--max-files", "--finish")
     for name, (job_class, feeds, inputs) in LIVE_JOBS.items():
         further = [argument for needed in inputs for argument in asked_as.get(needed, [needed])]
+        further += ["--disorder"] if issubclass(job_class, OrderedJob) else []
         add(jobs, name, _live, *feeds, "folder", *further, *pacing, about=job_class.__doc__)
     return parser

@@ -23,6 +23,11 @@ def sort_lines(lines: DataFrame, folder: str) -> DataFrame:
     return save_table(checked, f"{folder}/lines", "verdict")
 
 
+def delivered_closes(lines: DataFrame) -> DataFrame:
+    """The valid lines that name a symbol, as closes with their file's ``arrived_at``."""
+    return valid_prices(lines).where(F.isnotnull("symbol")).select(*_DAY, "close_price", "arrived_at")
+
+
 class CloseHistory:
     """The stored close of each symbol and date. A merge rewrites only the years that it touches."""
 
@@ -35,15 +40,17 @@ class CloseHistory:
         closes = usable_bars(bars).groupBy(*_DAY).agg(F.max_by("close_price", "bar_id").alias("close_price"))
         self._table.write(closes.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz")))
 
-    def merge(self, lines: DataFrame) -> DataFrame:
-        """Merge lines that carry their file's ``arrived_at``, and return every close with its ``outcome``.
+    def merge_closes(self, closes: DataFrame) -> None:
+        """Merge ``delivered_closes``. The latest delivery wins, then the highest close.
 
-        The latest delivery wins, then the highest close. Each close remembers its delivery, so files
-        may be merged in any order and more than once.
+        Each close remembers its delivery, so files may be merged in any order and more than once.
         """
+        self._table.merge(closes, lambda rows: keep_latest(rows, _DAY, ["arrived_at", "close_price"]))
+
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Merge the closes of delivered lines, and return every close with its ``outcome``."""
         before = self.read().withColumnRenamed("close_price", "old_close")
-        delivered = valid_prices(lines).where(F.isnotnull("symbol")).select(*_DAY, "close_price", "arrived_at")
-        self._table.merge(delivered, lambda rows: keep_latest(rows, _DAY, ["arrived_at", "close_price"]))
+        self.merge_closes(delivered_closes(lines))
         outcome = (
             F.when(F.isnull("old_close"), "inserted")
             .when(F.col("old_close") != F.col("close_price"), "updated")

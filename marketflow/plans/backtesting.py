@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.metrics import TIE_MARGIN, is_up
 from marketflow.functions.numbers import is_finite, money
 from marketflow.functions.policy import BUY, SELL
+from marketflow.jobs.nightly import NightlyTrading
 from marketflow.jobs.trade import follow_policy
 from marketflow.operators import episodes, ledger
 from marketflow.operators.asof import with_nearest_tick
 from marketflow.operators.evaluation import match_logged_forecasts
 from marketflow.operators.forecasts import is_tradable, trading_steps
 from marketflow.operators.series import Series
-from marketflow.plans.inputs import prepared_closes, prepared_ticks, saved_forecasters, saved_policies
+from marketflow.plans.inputs import main_models, prepared_closes, prepared_ticks, saved_forecasters, saved_policies
 from marketflow.session import materialize, work_folder
-from marketflow.sources.catalog import publish_table, save_table
+from marketflow.sources.catalog import lasting_folder, publish_table, save_table
 from marketflow.sources.tables import BOOK, SIGNAL_ORDER, read_table, signal_books, usable_ticks
 
 
@@ -37,7 +40,7 @@ def trade_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running realised profit of every strategy and symbol, signal by signal."""
-    running = ledger.with_running_profit(ledger.with_rewards(_books(spark, data_dir)))
+    running = ledger.with_rewards(_books(spark, data_dir))
     amounts = [money(name).alias(name) for name in ("reward", "total_profit")]
     return running.rows.select("signal_id", *BOOK, "ts", *amounts)
 
@@ -84,6 +87,26 @@ def backtest_saved_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.backtest(follow_policy(prepared_closes(spark, data_dir), forecaster, policy))
 
 
+def policy_profit_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the 'online' policy on each period of every history from a flat start, to tell fit from skill."""
+    steps = follow_policy(prepared_closes(spark, data_dir), *main_models(spark, data_dir), "split")
+    return ledger.backtest(steps.subdivided("split"))
+
+
+def nightly_trading_update(
+    spark: SparkSession, data_dir: str, folder: str | None = None, first_day: date = date(2024, 1, 1), n_runs: int = 3
+) -> DataFrame:
+    """Start from the stored closes, take in the price files over several nights, and return the ledger."""
+    job = NightlyTrading(spark, folder or work_folder(spark, "nightly"), *main_models(spark, data_dir))
+    job.start(read_table(spark, data_dir, "daily_bars"), first_day)
+    files = read_table(spark, data_dir, "market_files")
+    (nights,) = files.agg(F.percentile_approx("arrived_at", [run / n_runs for run in range(1, n_runs + 1)])).first()
+    for night in (nights or [])[:-1]:
+        job.take_archive(files.where(F.col("arrived_at") <= F.lit(night.isoformat()).cast("timestamp_ntz")))
+    job.take_archive(files)
+    return job.ledger()
+
+
 def hindsight_best_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most that any policy could have earned on each tick series, as a yardstick for real ones."""
     return ledger.hindsight_profits(prepared_ticks(spark, data_dir).where(is_tradable()))
@@ -113,10 +136,12 @@ def episode_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.score_episodes(_logged_steps(spark, data_dir))
 
 
-def profit_comparison(spark: SparkSession, data_dir: str, table: str = "daily_profits") -> DataFrame:
+def profit_comparison(
+    spark: SparkSession, data_dir: str, folder: str | None = None, table: str = "daily_profits"
+) -> DataFrame:
     """Publish the profit of each symbol's last episode against buying and holding, summed by date."""
     report = episodes.daily_profits(episodes.last_episodes(_logged_steps(spark, data_dir)), "trade_date")
-    return publish_table(report, table, work_folder(spark, "tables"))
+    return publish_table(report, table, folder or lasting_folder(spark, "backtested"))
 
 
 def _books(spark: SparkSession, data_dir: str) -> Series:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marketflow.jobs.ingest import CloseHistory, sort_lines
 from marketflow.operators.file_audit import audit_files, infer_column_types, with_drift
 from marketflow.operators.profiles import feed_health, profile_histories
-from marketflow.plans.inputs import landing_folder
+from marketflow.plans.inputs import known_symbols, landing_folder
 from marketflow.session import materialize, work_folder
 from marketflow.sources.archive import with_archived_names
 from marketflow.sources.price_files import lines_of_texts, parse_lines, read_lines
 from marketflow.sources.synthetic import sine_prices, uniform_prices
 from marketflow.sources.tables import read_table
+from marketflow.sources.typed_csv import read_typed_csv
 
 
 def read_market_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,12 @@ def read_market_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a folder of CSV files whatever their headings, with declared dates and closes, and list every field."""
+    declared = {"Date": "date", "Close": "double", "Adj Close": "double"}
+    return with_archived_names(read_typed_csv(spark, landing_folder(spark, data_dir), declared).fields())
+
+
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each price file's column types, and flag those that differ from the other files'."""
     return with_drift(materialize(infer_column_types(read_table(spark, data_dir, "market_files"))))
@@ -59,13 +66,9 @@ def approx_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uniform_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw random stand-in prices for every known symbol, to try the forecasting job without market data."""
-    return uniform_prices(_symbols(spark, data_dir))
+    return uniform_prices(known_symbols(spark, data_dir))
 
 
 def sine_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every known symbol a sine wave of prices, a learnable market to try the trading job on."""
-    return sine_prices(_symbols(spark, data_dir))
-
-
-def _symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "daily_bars").select("symbol").dropna().distinct()
+    return sine_prices(known_symbols(spark, data_dir))

@@ -6,6 +6,30 @@ READ_MARKET_CSV = f"""
     WITH {FILE_LINES}
     SELECT file_name, symbol, trade_date, open_price, high_price, low_price, close_price, volume FROM lines"""
 
+READ_CSV_COLUMNS = f"""
+    WITH {FILE_LINES},
+    named AS (SELECT file_name, unnest(list_distinct(header)) AS column_name FROM headers),
+    cells AS (
+        SELECT file_name, line_no, column_name, fields[list_position(header, column_name)] AS cell,
+               trim(cell, ' ') AS bare,
+               CASE WHEN regexp_full_match(bare, '{INTEGER}') THEN bare::BIGINT END AS as_bigint,
+               CASE WHEN regexp_full_match(bare, '{NUMBER}') AND isfinite(try_cast(bare AS DOUBLE))
+                    THEN bare::DOUBLE END AS as_double,
+               {date("cell")} AS as_date
+        FROM named JOIN lines USING (file_name) WHERE column_name <> '' AND cell <> ''),
+    types AS (
+        SELECT column_name,
+               CASE WHEN column_name = 'Date' THEN 'date' WHEN column_name IN ('Close', 'Adj Close') THEN 'double'
+                    WHEN count(as_bigint) = count(*) THEN 'bigint' WHEN count(as_double) = count(*) THEN 'double'
+                    WHEN count(as_date) = count(*) THEN 'date' ELSE 'string' END AS column_type
+        FROM cells GROUP BY column_name)
+    SELECT file_name, line_no, column_name, column_type,
+           CASE column_type WHEN 'bigint' THEN as_bigint END AS bigint_value,
+           CASE column_type WHEN 'double' THEN as_double END AS double_value,
+           CASE column_type WHEN 'date' THEN as_date END AS date_value,
+           CASE column_type WHEN 'string' THEN cell END AS string_value
+    FROM cells JOIN types USING (column_name)"""
+
 INFER_CSV_SCHEMAS = f"""
     WITH {FILE_LINES},
     named AS (SELECT file_name, unnest(header) AS column_name, generate_subscripts(header, 1) AS place FROM headers),

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketflow.models.qnetwork import QNetwork
 from marketflow.models.store import Models
+from marketflow.operators.forecasts import Forecaster
 from marketflow.operators.preparation import prepare
 from marketflow.operators.sequences import WINDOW_LEN, latest_windows
 from marketflow.operators.series import Series
@@ -31,6 +33,11 @@ def prepared_ticks(spark: SparkSession, data_dir: str) -> Series:
     return prepare(tick_series(usable_ticks(read_table(spark, data_dir, "ticks"))))
 
 
+def known_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``symbol`` of the daily bars once."""
+    return read_table(spark, data_dir, "daily_bars").select("symbol").dropna().distinct()
+
+
 def latest_closes(spark: SparkSession, data_dir: str, window_len: int) -> DataFrame:
     """Per symbol: the ``history`` of its last closes, its ``last_date``, and its range ``lo`` and ``hi``."""
     bars = read_table(spark, data_dir, "daily_bars")
@@ -53,3 +60,8 @@ def saved_forecasters(spark: SparkSession, data_dir: str) -> Models:
 def saved_policies(spark: SparkSession, data_dir: str) -> Models:
     """The policies that come with the data."""
     return Models.from_policy_columns(read_table(spark, data_dir, "policy_models"), WINDOW_LEN)
+
+
+def main_models(spark: SparkSession, data_dir: str) -> tuple[Forecaster, QNetwork]:
+    """The 'main' forecaster and the 'online' policy."""
+    return saved_forecasters(spark, data_dir).forecaster("main"), saved_policies(spark, data_dir).policy("online")

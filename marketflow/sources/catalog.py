@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketflow.sources.folders import Folder
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A place in the session's warehouse that is the same in every run, for tables that were given no folder."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/published/{spark.catalog.currentDatabase()}/{purpose}"
+
+
 def publish_table(rows: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Replace the catalog table ``name``, rows and schema alike, and return it as read back by name.
 

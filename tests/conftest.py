@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -43,13 +44,20 @@ def either_way(request, spark):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_data(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -81,7 +89,18 @@ def result(request, running_queries):
 
 
 @pytest.fixture(scope="module")
-def running_queries(request, spark):
+def outputs(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture
+def output(request, outputs, result) -> str:
+    """The folder in which a ``runs`` test's query kept its tables and models."""
+    return str(outputs / "-".join(request.node.callspec.params["result"]))
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, outputs):
     """The queries of a module's selected tests. Small ones leave most cores idle, so several run at once."""
 
     def run(kind, name, folder):
@@ -90,7 +109,9 @@ def running_queries(request, spark):
             session.conf.set(*setting)
         session.sql(f"CREATE DATABASE {kind}_{name}")
         session.catalog.setCurrentDatabase(f"{kind}_{name}")
-        return materialize(QUERIES[name](session, folder))
+        query = QUERIES[name]
+        kept_in = {"folder": f"{outputs}/{kind}-{name}"} if "folder" in inspect.signature(query).parameters else {}
+        return materialize(query(session, folder, **kept_in))
 
     tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)

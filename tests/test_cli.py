@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, timedelta
 
 import pytest
 
 from marketflow.cli import LIVE_JOBS, main
 from marketflow.jobs import end_to_end
+from marketflow.jobs.nightly import NightlyTrading
+from marketflow.models.lstm import LstmForecaster
+from marketflow.models.qnetwork import QNetwork
 from marketflow.models.store import ModelStore
 from marketflow.plans import live_sql
-from tests.helpers import assert_same_rows, rows_of, sql_rows
+from tests.helpers import assert_same_rows, rows_of, sql_rows, table_of
 
 SMALL = ["--window", "5", "--units", "4", "--epochs", "2"]
 
@@ -57,6 +61,51 @@ def test_a_restarted_run_goes_on_from_the_last_saved_stage(spark, landing, tmp_p
     assert spark.table("restarted").count() == 120 - 6
 
 
+def test_nights_with_a_correction_and_a_crash_end_like_a_single_night(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("power cut")
+
+    def deliver(name, arrived, days, level):
+        lines = [f"ABC,{date(2024, 1, day)},{level + 9 * math.sin(day):.2f}" for day in days]
+        (tmp_path / "landing" / name).write_text("\n".join(["Symbol,Date,Close", *lines, "NEW,2024-01-02,5"]))
+        os.utime(tmp_path / "landing" / name, (arrived, arrived))
+
+    def night(folder):
+        paths = [str(tmp_path / name) for name in ("landing", "models", folder, "bars")]
+        main(["nightly", *paths, "2024-01-01"])
+        return rows_of(NightlyTrading(spark, paths[2], forecaster, policy).ledger())
+
+    forecaster, policy = LstmForecaster.untrained(3, 2), QNetwork.untrained(3, seed=3)
+    for name, model in (("main", forecaster), ("online", policy)):
+        ModelStore(spark, f"{tmp_path}/models").save(name, model)
+    bars = [(day, "ABC", date(2023, 12, day), 9 * math.sin(day)) for day in range(1, 20)]
+    schema = "bar_id BIGINT, symbol STRING, trade_date DATE, close_price DOUBLE"
+    table_of(spark, bars, schema).write.parquet(f"{tmp_path}/bars")
+    (tmp_path / "landing").mkdir()
+
+    deliver("first.csv", 1e9, range(1, 21), 0)
+    before = night("nights")
+    deliver("_correction.csv", 2e9, [10, 21], -4)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(NightlyTrading, "_restate", fail)
+        night("nights")
+    after = night("nights")
+    assert after == night("nights") == night("at-once")
+    assert len(after) == 21 and after[:9] == before[:9] and after[9][2] == pytest.approx(before[9][2] - 4)
+
+    main(["publish-profits", f"{tmp_path}/bars", f"{tmp_path}/models", f"{tmp_path}/tables", "--table", "by_date"])
+    assert spark.read.parquet(f"{tmp_path}/tables/by_date").count() == 19 - 4
+    main(["read-csv", f"{tmp_path}/landing", "--column", "Close=string", "--output", f"{tmp_path}/typed"])
+    assert spark.read.parquet(f"{tmp_path}/typed").dtypes[-2:] == [("Date", "date"), ("Close", "string")]
+    main(["superseded", f"{tmp_path}/nights"])
+
+
+def test_a_forecaster_without_training_windows_is_marked_as_such(spark, landing, tmp_path):
+    main(["prepare", landing, f"{tmp_path}/prepared"])
+    main(["forecast", *(f"{tmp_path}/{name}" for name in ("prepared", "models", "reports")), *SMALL, "--window", "90"])
+    assert rows_of(ModelStore(spark, f"{tmp_path}/models").contents()) == [("forecaster", "main", 0)]
+
+
 def test_publishing_and_querying(spark, small_data, tmp_path):
     main(["publish", f"{small_data}/profit_entries.parquet", str(tmp_path), "--table", "handed_in"])
     assert spark.table("handed_in").columns == ["symbol", "report_date", "profit_dqn", "profit_baseline"]

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import numpy as np
 
+from marketflow.plans.ingestion_sql import UPSERT_DAILY_CLOSES
+from marketflow.plans.inputs_sql import USABLE_BARS
 from tests.brute_force import (
     WINDOW,
+    History,
     action_values,
     close_histories,
     label,
@@ -17,7 +21,7 @@ from tests.brute_force import (
     saved_model,
     trade,
 )
-from tests.helpers import assert_same_rows, runs
+from tests.helpers import assert_same_rows, runs, sql_rows
 
 FORECASTERS = ("main", "compact", "brief")
 
@@ -108,6 +112,59 @@ def test_backtest_saved_policy(data, result):
     assert_same_rows(result, expected)
 
 
+def main_actions(data, history, steps):
+    states = history.states(forecaster(data, "main"), steps)
+    return action_values(saved_model(data, "policy_models", "online"), states).argmax(axis=1).tolist()
+
+
+@runs("policy_profit_by_period")
+def test_policy_profit_by_period(data, result):
+    expected = []
+    for history in close_histories(data):
+        bounds = [0, int(0.7 * len(history)), int(0.7 * len(history)) + int(0.15 * len(history)), len(history)]
+        for split, start, end in zip(("train", "validation", "test"), bounds, bounds[1:]):
+            if steps := range(max(start, WINDOW), min(end, len(history) - 1)):
+                prices = history.prices[steps]
+                rewards, n_trades, position = trade(main_actions(data, history, steps), prices)
+                account = n_trades, sum(rewards), position, prices[-1] - prices[0]
+                expected.append((history.symbol, split, len(steps), *account))
+    assert_same_rows(result, expected, 1e-6)
+
+
+@runs("publish_daily_profits")
+def test_publish_daily_profits(spark, data, result, output):
+    changes = defaultdict(lambda: np.zeros(2))
+    for history in close_histories(data):
+        if steps := range(WINDOW, len(history) - 1):
+            prices = history.prices[steps]
+            rewards = trade(main_actions(data, history, steps), prices)[0]
+            for step, *change in zip(steps, rewards, np.diff(prices, prepend=prices[0])):
+                changes[history.times[step]] += change
+    days = sorted(changes)
+    expected = [(day, *totals) for day, totals in zip(days, np.cumsum([changes[day] for day in days], axis=0))]
+    assert result.columns == ["date", "profit_dqn", "profit_baseline"]
+    assert_same_rows(result, expected, 1e-6)
+    assert_same_rows(spark.newSession().read.parquet(f"{output}/profits"), expected, 1e-6)
+
+
+@runs("nightly_trading_update")
+def test_nightly_trading_update(data, result):
+    in_order = ", ".join(f"list({name} ORDER BY trade_date)" for name in ("trade_date", "close_price"))
+    merged = f"""
+        WITH first AS (SELECT symbol, arg_max(close_price, bar_id) AS close FROM ({USABLE_BARS}) GROUP BY 1, trade_date)
+        SELECT symbol, {in_order}, lo, hi FROM ({UPSERT_DAILY_CLOSES})
+        JOIN (SELECT symbol, min(close) AS lo, max(close) AS hi FROM first GROUP BY 1) USING (symbol) GROUP BY ALL"""
+    expected = []
+    for symbol, days, closes, lo, hi in sql_rows(data, merged):
+        history = History(symbol, [], days, np.array(closes), lo, hi)
+        if steps := [step for step in range(WINDOW, len(days)) if days[step].year >= 2024]:
+            actions = main_actions(data, history, steps)
+            totals = np.cumsum(trade(actions, history.prices[steps])[0])
+            expected += [(symbol, days[step], closes[step], *rest) for step, *rest in zip(steps, actions, totals)]
+    assert expected
+    assert_same_rows(result, expected, 1e-6)
+
+
 @runs("next_trading_action")
 def test_next_trading_action(data, result):
     model = forecaster(data, "main")
