@@ -67,7 +67,8 @@ def fit_boosted(examples: DataFrame, features: Sequence[str], max_per_label: int
 def _sample(examples: DataFrame, features: Sequence[str], max_per_label: int) -> tuple[DataFrame, Mapping[int, int]]:
     """At most ``max_per_label`` rows of each label, chosen by hash and weighted so that both labels count alike."""
     values = [F.col(name).cast("double") for name in features]
-    rows = staged(examples.select(F.xxhash64("*").alias("draw"), F.col("label").cast("int"), *values).dropna())
+    labelled = examples.where(F.isnotnull("label"))
+    rows = staged(labelled.select(F.xxhash64("*").alias("draw"), F.col("label").cast("int"), *values))
     negative, positive = (rows.where(F.col("label") == label).orderBy("draw").limit(max_per_label) for label in (0, 1))
     chosen = staged(negative.union(positive).repartition(_FITTING_TASKS, "draw").sortWithinPartitions("draw"))
     counts = dict(chosen.coalesce(1).groupBy("label").count().collect())
