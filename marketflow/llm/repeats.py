@@ -1,7 +1,7 @@
 """What the exact deduplicators share: sharded passes over small records, and ranges of documents.
 
 A corpus yields a record for every few bytes, far too many to shuffle as rows. Tasks therefore pack the records
-bound for one shard into a single binary value. Each shard is one Spark partition, and their number follows the
+bound for one shard into a single compressed value. Each shard is one Spark partition, and their number follows the
 size of the corpus, so that a shard's share of the work stays the same at any scale.
 """
 
@@ -14,10 +14,11 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketflow.llm.texts import Texts, group_bounds, id_and_text, mix, owners, record_batch, small_batches
+from marketflow.llm.texts import Texts, group_bounds, id_and_text, mix, owners, record_batch, slices, small_batches
 from marketflow.session import task_count
 
 # What a packed value holds: records for a reducer, finished ranges, or a reducer's note to the job.
@@ -78,7 +79,8 @@ class Shards:
         shard = ((hashes >> np.uint64(32)) * np.uint64(self.count)) >> np.uint64(32)
         order = np.argsort(shard.astype(np.min_scalar_type(self.count)), kind="stable")
         bounds = group_bounds(shard[order])
-        payloads = Texts(records.take(order).view(np.uint8), bounds * records.itemsize).to_arrow()
+        edges, compress = bounds * records.itemsize, zstandard.ZstdCompressor(level=1).compress
+        payloads = list(map(compress, slices(records.take(order).tobytes(), edges[:-1], edges[1:])))
         return record_batch([shard[order[bounds[:-1]]], np.full(len(payloads), kind), payloads], _PACKED_ARROW)
 
     def pack_ranges(self, documents: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> pa.RecordBatch:
@@ -145,6 +147,11 @@ class FirstOwners:
         yield from ()
 
 
+def pack_notes(notes: np.ndarray) -> pa.RecordBatch:
+    """One row per record, left uncompressed so that the job can sort by it."""
+    return record_batch([[0] * len(notes), [NOTES] * len(notes), [note.tobytes() for note in notes]], _PACKED_ARROW)
+
+
 def corpus_of(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``variant`` and ``text``."""
     return id_and_text(documents).select("doc_id", F.hash("text").alias("variant"), "text")
@@ -207,4 +214,4 @@ def merge_ranges(ranges: np.ndarray) -> np.ndarray:
 
 
 def _unpack(rows: pa.RecordBatch, layout: np.dtype) -> np.ndarray:
-    return Texts.of(rows["payload"]).data.view(layout)
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, rows["payload"].to_pylist())), layout)

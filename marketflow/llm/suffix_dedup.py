@@ -28,6 +28,7 @@ from marketflow.llm.repeats import (
     documents_of,
     is_outside,
     occurrence_type,
+    pack_notes,
     ranges_of,
     records_of,
     scatter,
@@ -42,8 +43,8 @@ MAX_CROWDED = 1_000_000
 
 # The count comes first and high byte first, so that notes sort by it.
 _CROWD_NOTE = np.dtype([("seen", ">u8"), ("hash", "<u8")])
-_CONTEXTS_AT_ONCE = 1 << 17
-_WINDOWS_AT_ONCE = 1 << 18
+_CONTEXTS_AT_ONCE = 1 << 16
+_WINDOWS_AT_ONCE = 1 << 17
 
 _RESULT = """
     doc_id BIGINT, kept BINARY, n_bytes BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>"""
@@ -74,7 +75,7 @@ class _Plan:
 
 
 def remove_repeated_bytes(
-    documents: DataFrame, min_length: int = 50, batch_suffixes: int = 1 << 16, shard_bytes: int = 8 << 20
+    documents: DataFrame, min_length: int = 50, batch_suffixes: int = 1 << 15, shard_bytes: int = 4 << 20
 ) -> DataFrame:
     """Remove each byte of a string of ``min_length`` bytes that also occurs in a document with a smaller id.
 
@@ -126,8 +127,7 @@ class _IndexShard:
     def finish(self) -> Packed:
         for level in self._index.levels.values():
             crowded = level.compress(level["seen"] >= self._plan.crowd)
-            for note in records_of(_CROWD_NOTE, crowded["seen"], _key_hashes(crowded["key"])).reshape(-1, 1):
-                yield self._plan.shards.pack(note, note["hash"], NOTES)
+            yield pack_notes(records_of(_CROWD_NOTE, crowded["seen"], _key_hashes(crowded["key"])))
 
 
 def _crowded_hashes(matches: DataFrame) -> np.ndarray:
