@@ -60,7 +60,7 @@ class Codec:
     def _spellings(self) -> Texts:
         """The bytes of every id. Gaps, and one more entry for all ids beyond, hold U+FFFD."""
         spelling = {rank: token for token, rank in self._ranks.items()}
-        return Texts.of(pa.array([spelling.get(rank, "�".encode()) for rank in range(max(spelling) + 2)]))
+        return Texts.of(pa.array([spelling.get(rank, "\ufffd".encode()) for rank in range(max(spelling) + 2)]))
 
     def encode(self, texts: Iterable[str | None]) -> pa.Array:
         """The ids of each text. A piece goes through the transducer once, however often these texts have it."""
@@ -69,10 +69,10 @@ class Codec:
             pieces += self._pieces_of(text or "", concurrent=False)
             piece_bounds.append(len(pieces))
         numbered = pa.array(pieces, pa.large_binary()).dictionary_encode()
-        encodings = pa.array(list(map(self._transducer.encode, numbered.dictionary.to_pylist())), pa.list_(pa.int32()))
-        bounds, number = encodings.offsets.to_numpy(), numbered.indices.to_numpy()
-        n_tokens = np.diff(bounds)[number]
-        return lists(bounds_of(n_tokens)[piece_bounds], encodings.values.to_numpy()[ranges(bounds[number], n_tokens)])
+        tokens, starts, ends = self._transducer.encode_all(numbered.dictionary)
+        number = numbered.indices.to_numpy()
+        n_tokens = (ends - starts)[number]
+        return lists(bounds_of(n_tokens)[piece_bounds], tokens[ranges(starts[number], n_tokens)])
 
     def decode_stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """For each chunk of ids the text that it completes, and then what remains. Tokens may end in mid-character."""

@@ -8,10 +8,22 @@ Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from marketflow.llm.texts import Texts, ranges
 
 Tokens = tuple[int, ...]
 
+# Besides the 256 bytes there is a symbol for the end of a piece, on which a state emits all that it holds.
+_END, _SYMBOLS = 256, 257
+_LONG_PIECE = 48
+
 # Per range of lead bytes, the ranges that the following bytes of a UTF-8 character must lie in (RFC 3629).
 _TAIL = range(0x80, 0xC0)
 _UTF8_SEQUENCES = (
@@ -34,16 +46,16 @@ class Transducer:
     Beyond ``max_transitions`` they are forgotten and made again, which bounds the memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 600_000) -> None:
         self._ranks, self._max_transitions = ranks, max_transitions
         self._spelling = {rank: token for token, rank in ranks.items()}
         self._token_starts = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
-        self._transitions: dict[int, tuple[int, Tokens]] = {}
+        self._tokens, self._token_ranks = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()))
         self._forget()
 
     def __len__(self) -> int:
         """The number of transitions made so far."""
-        return len(self._transitions)
+        return len(self._targets)
 
     @property
     def lookahead(self) -> int:
@@ -54,40 +66,94 @@ class Transducer:
         """The tokens of one piece. A piece that is itself a token is that token."""
         if piece in self._ranks:
             return [self._ranks[piece]]
-        tokens: list[int] = []
-        state, known = 0, self._transitions.get
-        for byte in piece:
-            state, emitted = known(state + byte) or self._determinise(state, byte)
-            tokens += emitted
-        tokens += self._encoding(self._pending[state >> 8])
+        tokens, state = [], 0
+        for symbol in chain(piece, [_END]):
+            if len(self._targets) >= self._max_transitions:
+                [state] = self._forget([state])
+            number = self._transition(state * _SYMBOLS + symbol)
+            tokens += self._emitted[self._emitted_bounds[number] : self._emitted_bounds[number + 1]]
+            state = self._targets[number]
         return tokens
 
-    def _forget(self) -> None:
-        # States are numbered in steps of 256, so that a state plus a byte names a transition.
+    def encode_all(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``encode`` for many pieces: an array of tokens, and where in it each piece's begin and end.
+
+        Pieces of ordinary length run side by side, one byte of each at a time.
+        """
+        texts, whole = Texts.of(pieces), pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        starts, lengths = texts.bounds[:-1], np.diff(texts.bounds)
+        tokens, ends = np.empty(len(texts.data), np.int32), starts + (whole >= 0)
+        tokens[starts[whole >= 0]] = self._token_ranks[whole[whole >= 0]]
+        for piece in np.flatnonzero((whole < 0) & (lengths > _LONG_PIECE)):
+            encoded = self.encode(pieces[piece].as_py())
+            ends[piece] += len(encoded)
+            tokens[starts[piece] : ends[piece]] = encoded
+
+        running = np.flatnonzero((whole < 0) & (lengths <= _LONG_PIECE) & (lengths > 0))
+        states, place = np.zeros(len(running), np.int64), 0
+        while len(running):
+            goes_on = place < lengths[running]
+            symbols = np.where(goes_on, texts.data.take(starts[running] + place, mode="clip"), np.int64(_END))
+            states, n_emitted, emitted = self._step(states, symbols)
+            tokens[ranges(ends[running], n_emitted)] = emitted
+            ends[running] += n_emitted
+            running, states, place = running[goes_on], states[goes_on], place + 1
+        return tokens, starts, ends
+
+    def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Many transitions at once, through a table of recent ones: their targets, and how many and which tokens."""
+        if len(self._targets) >= self._max_transitions:
+            states = np.array(self._forget(states.tolist()))
+        keys = states * _SYMBOLS + symbols
+        slots = keys % len(self._recent)
+        found, numbers = self._recent.take(slots, axis=0).T
+        missed = np.flatnonzero(found != keys)
+        numbers[missed] = list(map(self._transition, keys[missed].tolist()))
+        self._recent[slots[missed]] = np.column_stack([keys[missed], numbers[missed]])
+
+        bounds = np.frombuffer(self._emitted_bounds, np.int64)
+        first, n_emitted = bounds[numbers], bounds[numbers + 1] - bounds[numbers]
+        emitted = np.frombuffer(self._emitted, np.int64)[ranges(first, n_emitted)]
+        return np.frombuffer(self._targets, np.int64)[numbers], n_emitted, emitted
+
+    def _forget(self, states: Sequence[int] = ()) -> list[int]:
+        """Drop all that has been made, and return the new numbers of the states that are still in use."""
+        in_use = [self._pending[state] for state in states]
         self._pending, self._states = [b""], {b"": 0}
+        self._transitions: dict[int, int] = {}
+        self._targets, self._emitted, self._emitted_bounds = array("q"), array("q"), array("q", [0])
+        self._recent = np.full((4 * self._max_transitions + 1, 2), -1, np.int64)
         self._encodings: dict[bytes, Tokens] = {b"": ()}
         self._neighbours: dict[Tokens, bool] = {}
-        self._transitions.clear()
-
-    def _determinise(self, state: int, byte: int) -> tuple[int, Tokens]:
-        """Follow every guess at where the token that holds ``byte`` began, and emit what all of them have before it."""
-        read = self._pending[state >> 8] + bytes([byte])
+        return list(map(self._state, in_use))
+
+    def _state(self, pending: bytes) -> int:
+        if pending not in self._states:
+            self._states[pending] = len(self._pending)
+            self._pending.append(pending)
+        return self._states[pending]
+
+    def _transition(self, key: int) -> int:
+        """The number of the transition for a state and a symbol, which is made if it is new."""
+        number = self._transitions.get(key)
+        if number is None:
+            state, symbol = divmod(key, _SYMBOLS)
+            held = self._pending[state]
+            emitted, rest = (self._encoding(held), b"") if symbol == _END else self._agreed(held + bytes([symbol]))
+            number = self._transitions[key] = len(self._targets)
+            self._targets.append(self._state(rest))
+            self._emitted.extend(emitted)
+            self._emitted_bounds.append(len(self._emitted))
+        return number
+
+    def _agreed(self, read: bytes) -> tuple[Tokens, bytes]:
+        """Follow every guess at where the last byte's token began: the tokens that all have before it, and the rest."""
         guesses = [self._encoding(read[:begin]) for begin in range(len(read)) if read[begin:] in self._token_starts]
         first, last, n_agreed = min(guesses), max(guesses), 0
         while n_agreed < len(first) and first[n_agreed] == last[n_agreed]:
             read = read[len(self._spelling[first[n_agreed]]) :]
             n_agreed += 1
-
-        is_full = len(self._transitions) >= self._max_transitions
-        if is_full:
-            self._forget()
-        if read not in self._states:
-            self._states[read] = len(self._pending) << 8
-            self._pending.append(read)
-        transition = self._states[read], first[:n_agreed]
-        if not is_full:
-            self._transitions[state + byte] = transition
-        return transition
+        return first[:n_agreed], read
 
     def _encoding(self, data: bytes) -> Tokens:
         """The one run of guesses that ends a token at the end of ``data``."""
@@ -143,4 +209,4 @@ class Utf8Stream:
     def close(self) -> str:
         """What remains at the end of the stream: U+FFFD for an unfinished character."""
         held, self._held = self._held, b""
-        return "�" if held else ""
+        return "\ufffd" if held else ""

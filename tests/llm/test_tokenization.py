@@ -6,6 +6,7 @@ import random
 import unicodedata
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -58,9 +59,11 @@ def test_vocabularies_with_unreachable_and_disordered_merges_work_in_a_tiny_cach
     tokens = dict.fromkeys(bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(60))
     vocabulary = Vocabulary(SINGLE_BYTES | {token: 256 + rank for rank, token in enumerate(tokens)})
     transducer, encode = Transducer(vocabulary.ranks, max_transitions=50), library_encoder(vocabulary)
-    for _ in range(100):
-        text = "".join(draw.choices("abc", k=draw.randint(1, 40)))
+    texts = ["".join(draw.choices("abc", k=draw.randint(0, 60))) for _ in range(100)]
+    for text in texts:
         assert transducer.encode(text.encode()) == encode(text) and len(transducer) <= 50
+    ids, starts, ends = transducer.encode_all(pa.array(texts, pa.large_binary()))
+    assert [ids[start:end].tolist() for start, end in zip(starts, ends)] == list(map(encode, texts))
 
 
 def test_states_are_made_on_demand_and_hold_back_few_bytes(vocabulary):
