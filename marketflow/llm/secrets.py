@@ -18,8 +18,9 @@ from marketflow.llm.characters import share_of
 from marketflow.llm.trees import Ensemble, fit_forest
 
 # A private key block, a long run of the characters that tokens are made of, or any assigned value.
+# The first line only lets most positions fail early.
 CANDIDATE = (
-    r"(?<![A-Za-z0-9_+-])(?:"
+    r"(?<!\w)(?=\S{7})(?<![+-])(?:"
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
     r"|(?=[^\s\"'/=][^\s\"']{7})(?<=[=:] ?[\"']|[=:] |=)[^\s\"']++"
     r"|(?<=:)[^\s\"'/:@]{6,}+(?=@)"
