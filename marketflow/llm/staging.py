@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from marketflow.session import materialize
 
+# A DataFrame takes over this setting when it is made, and acts on it after each of its actions.
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTING = Lock()
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -16,9 +20,11 @@ def staged(rows: DataFrame) -> DataFrame:
     would need disk for all its phases together rather than for the largest.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    with _CHANGING_SETTING:
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+    return materialize(releasing)
