@@ -18,7 +18,7 @@ _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.999
 _EPSILON = 1e-7
 # Without it the moments of idle weights decay into subnormal numbers, on which processors are many times slower.
-_FAINT_GRADIENT = 1e-100
+_FAINT_GRADIENT = 1e-15
 
 # Maps the weights and the positions of a batch's examples to the batch's mean loss and its gradient.
 Objective = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
@@ -37,15 +37,15 @@ def weights_of(state: np.ndarray) -> np.ndarray:
 class Adam:
     """The optimiser at work from a state. ``weights`` changes in place, so a network may keep views of it."""
 
-    def __init__(self, state: np.ndarray, learning_rate: float = LEARNING_RATE) -> None:
-        self.weights, self._mean, self._square = state[:-1].reshape(3, -1).copy()
+    def __init__(self, state: np.ndarray, learning_rate: float = LEARNING_RATE, precision: type = float) -> None:
+        self.weights, self._mean, self._square = state[:-1].reshape(3, -1).astype(precision)
         self._n_steps = float(state[-1])
         self._learning_rate = learning_rate
 
     def step(self, gradient: np.ndarray) -> None:
         """Move the weights by one batch's gradient."""
         self._n_steps += 1
-        work = np.add(gradient, _FAINT_GRADIENT, dtype=float)
+        work = np.add(gradient, _FAINT_GRADIENT, dtype=self.weights.dtype)
         work *= 1 - _MEAN_DECAY
         self._mean *= _MEAN_DECAY
         self._mean += work

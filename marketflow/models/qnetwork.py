@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.sql import Column
@@ -58,11 +57,6 @@ class QNetwork:
         """The weights by name."""
         return carve(self.weights, tensor_shapes(self.window_len, self.hidden_units))
 
-    @cached_property
-    def _layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        tensors = list(self.tensors().values())
-        return list(zip(tensors[::2], tensors[1::2]))
-
     def action_values(self, state: ColumnOrName) -> Column:
         """The array of action values for a column of states, null where a state has the wrong length."""
         return map_rows(self.evaluate, state, self.state_len)
@@ -73,25 +67,53 @@ class QNetwork:
 
     def evaluate(self, states: np.ndarray) -> np.ndarray:
         """The action values for each row of a matrix of states."""
-        return _activations(self._layers, states)[-1]
+        *hidden, (last_matrix, last_bias) = batched(self.tensors().values(), 2)
+        for matrix, bias in hidden:
+            states = np.maximum(states @ matrix + bias, 0.0)
+        return states @ last_matrix + last_bias
 
     def loss_and_gradient(
         self, states: np.ndarray, actions: np.ndarray, targets: np.ndarray
     ) -> tuple[float, np.ndarray]:
         """A batch's mean ``td_loss`` against fixed targets, and its gradient by ``weights``."""
-        *inputs, values = _activations(self._layers, states)
-        chosen = np.arange(len(actions)), actions
-        errors = values[chosen] - targets
-
-        flowing_back, ones = np.zeros(values.shape), np.ones(len(actions))
-        flowing_back[chosen] = errors * (2 / values.size)
-        gradients: list[np.ndarray] = []
-        for (matrix, _), layer_input in zip(reversed(self._layers), reversed(inputs)):
-            gradients[:0] = [layer_input.T.dot(flowing_back).ravel(), ones.dot(flowing_back)]
-            if layer_input is not states:
-                flowing_back = flowing_back.dot(matrix.T)
-                flowing_back *= layer_input > 0
-        return float(errors.dot(errors)) / values.size, np.concatenate(gradients)
+        return Backpropagation(self, len(actions))(states, actions, targets)
+
+
+class Backpropagation:
+    """``loss_and_gradient`` for many batches of one size, while the network's weights change in place.
+
+    A batch is so small that the number of NumPy calls sets the speed. So all arrays are made once, and each bias,
+    which is stored right after its matrix, is treated as one more row of it that meets a constant input of 1.
+    """
+
+    def __init__(self, network: QNetwork, batch_size: int) -> None:
+        sizes, precision = [network.state_len, *network.hidden_units, len(ACTIONS)], network.weights.dtype
+        shapes = {str(layer): (n_inputs + 1, n_outputs) for layer, (n_inputs, n_outputs) in enumerate(pairwise(sizes))}
+        self._gradient = np.empty_like(network.weights)
+        matrices, gradients = (carve(flat, shapes).values() for flat in (network.weights, self._gradient))
+        inputs = [np.ones((size + 1, batch_size), precision) for size in sizes]
+        self._states, *outputs = (values[:-1] for values in inputs)
+        self._forward = list(zip((matrix.T for matrix in matrices), inputs, outputs))
+        self._backward = list(zip(inputs, gradients, (matrix[:-1] for matrix in matrices), [None, *outputs]))[::-1]
+        self._one_hot = np.eye(len(ACTIONS), dtype=precision)
+
+    def __call__(self, states: np.ndarray, actions: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+        self._states[:] = states.T
+        for matrix, layer_input, output in self._forward[:-1]:
+            np.maximum(matrix.dot(layer_input), 0, out=output)
+        matrix, layer_input, _ = self._forward[-1]
+        flowing_back = matrix.dot(layer_input)
+        flowing_back -= targets
+        flowing_back *= self._one_hot.take(actions, axis=1)
+        loss = float(np.vdot(flowing_back, flowing_back)) / flowing_back.size
+
+        flowing_back *= 2 / flowing_back.size
+        for layer_input, gradient, matrix, hidden in self._backward:
+            layer_input.dot(flowing_back.T, out=gradient)
+            if hidden is not None:
+                flowing_back = matrix.dot(flowing_back)
+                flowing_back *= hidden > 0
+        return loss, self._gradient
 
 
 def best_actions(policies: Sequence[QNetwork], state: ColumnOrName) -> Column:
@@ -101,12 +123,3 @@ def best_actions(policies: Sequence[QNetwork], state: ColumnOrName) -> Column:
         return np.column_stack([policy.evaluate(states).argmax(axis=1) for policy in policies]).astype(float)
 
     return map_rows(choose, state, policies[0].state_len).cast("ARRAY<INT>")
-
-
-def _activations(layers: list[tuple[np.ndarray, np.ndarray]], states: np.ndarray) -> list[np.ndarray]:
-    activations = [states]
-    for matrix, bias in layers:
-        sums = activations[-1].dot(matrix)
-        sums += bias
-        activations.append(np.maximum(sums, 0.0, out=sums) if len(activations) < len(layers) else sums)
-    return activations

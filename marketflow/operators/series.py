@@ -69,13 +69,6 @@ class Series:
         """The same series over derived rows, which must keep ``block_keys`` and ``order``."""
         return replace(self, rows=rows)
 
-    def with_positioned_rows(self, rows: DataFrame, position: Column) -> Series:
-        """The same series over rows that have lost their block, but know their ``position`` and ``n_rows``."""
-        if self.block_rows:
-            is_long = F.col("n_rows") > self.block_rows
-            rows = rows.withColumn(BLOCK, F.when(is_long, F.floor(position / self.block_rows)).otherwise(UNCUT))
-        return replace(self, rows=rows.withColumn("idx", position), order=("idx",))
-
     def with_columns(self, **columns: Column) -> Series:
         """Add or replace columns."""
         return self.with_rows(self.rows.withColumns(columns))
