@@ -88,6 +88,11 @@ class Shards:
         ranges = merge_ranges(records_of(RANGE, documents, starts, starts + lengths))
         return self.pack(ranges, mix(ranges["document"]["id"].astype(np.uint64)), RANGES)
 
+    def pack_notes(self, notes: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """One row per note, left uncompressed so that the job can sort them."""
+        columns = [hashes % np.uint64(self.count), [NOTES] * len(notes), [note.tobytes() for note in notes]]
+        return record_batch(columns, _PACKED_ARROW)
+
     def reduce(self, packed: DataFrame, layout: np.dtype, batch: int, start: Callable[[], Reducer]) -> DataFrame:
         """Shuffle, and feed each shard's records to a reducer of its own, ``batch`` at a time. Ranges pass through."""
 
@@ -95,7 +100,7 @@ class Shards:
             reducer, waiting = start(), np.empty(0, layout)
             for rows in small_batches(arrivals, "payload"):
                 yield rows.filter(pc.not_equal(rows["kind"], RECORDS))
-                waiting = joined([waiting, _unpack(rows.filter(pc.equal(rows["kind"], RECORDS)), layout)], layout)
+                waiting = joined([waiting, _unpack(_of_kind(rows, RECORDS), layout)], layout)
                 while len(waiting) >= batch:
                     yield from reducer.add(waiting[:batch])
                     waiting = waiting[batch:]
@@ -106,13 +111,18 @@ class Shards:
         return packed.repartitionById(self.count, "shard").mapInArrow(run, _PACKED)
 
     def gather_ranges(self, packed: DataFrame) -> DataFrame:
-        """One row per text with ranges: ``doc_id``, ``variant`` and its merged ``ranges``, still packed."""
+        """One row per text with ranges: ``doc_id``, ``variant`` and its merged ``ranges``, still packed.
+
+        Notes are passed on as rows without a ``doc_id``.
+        """
         output = pa.schema([("doc_id", pa.int64()), ("variant", pa.int32()), ("ranges", pa.binary())])
 
         def gather(arrivals: Packed) -> Iterator[pa.RecordBatch]:
             merged, fresh = np.empty(0, RANGE), []
             for rows in small_batches(arrivals, "payload"):
-                fresh.append(_unpack(rows, RANGE))
+                notes = _of_kind(rows, NOTES)["payload"]
+                yield record_batch([pa.nulls(len(notes)), pa.nulls(len(notes)), notes], output)
+                fresh.append(_unpack(_of_kind(rows, RANGES), RANGE))
                 if sum(map(len, fresh)) > len(merged):
                     merged, fresh = merge_ranges(joined([merged, *fresh], RANGE)), []
             merged = merge_ranges(joined([merged, *fresh], RANGE))
@@ -121,8 +131,8 @@ class Shards:
             edges = np.column_stack([merged["start"], merged["end"]]).ravel().view(np.uint8)
             yield record_batch([ids[bounds[:-1]], variants[bounds[:-1]], Texts(edges, 8 * bounds).to_arrow()], output)
 
-        ranges = packed.where(F.col("kind") == RANGES).repartitionById(self.count, "shard")
-        return ranges.mapInArrow(gather, "doc_id BIGINT, variant INT, ranges BINARY")
+        by_document = packed.repartitionById(self.count, "shard")
+        return by_document.mapInArrow(gather, "doc_id BIGINT, variant INT, ranges BINARY")
 
 
 class FirstOwners:
@@ -147,11 +157,6 @@ class FirstOwners:
         yield from ()
 
 
-def pack_notes(notes: np.ndarray) -> pa.RecordBatch:
-    """One row per record, left uncompressed so that the job can sort by it."""
-    return record_batch([[0] * len(notes), [NOTES] * len(notes), [note.tobytes() for note in notes]], _PACKED_ARROW)
-
-
 def corpus_of(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``variant`` and ``text``."""
     return id_and_text(documents).select("doc_id", F.hash("text").alias("variant"), "text")
@@ -213,5 +218,9 @@ def merge_ranges(ranges: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _of_kind(rows: pa.RecordBatch, kind: int) -> pa.RecordBatch:
+    return rows.filter(pc.equal(rows["kind"], kind))
+
+
 def _unpack(rows: pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, rows["payload"].to_pylist())), layout)

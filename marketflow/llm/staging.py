@@ -28,3 +28,8 @@ def staged(rows: DataFrame) -> DataFrame:
         finally:
             settings.set(_RELEASE_SHUFFLES, before)
     return materialize(releasing)
+
+
+def staged_compactly(rows: DataFrame) -> DataFrame:
+    """``staged`` for rows that are far smaller than their source, and would otherwise leave a tiny file per task."""
+    return staged(rows.hint("rebalance"))

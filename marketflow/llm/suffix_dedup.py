@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.repeats import (
-    NOTES,
     FirstOwners,
     Packed,
     Shards,
@@ -28,13 +27,12 @@ from marketflow.llm.repeats import (
     documents_of,
     is_outside,
     occurrence_type,
-    pack_notes,
     ranges_of,
     records_of,
     scatter,
     with_ranges,
 )
-from marketflow.llm.staging import staged
+from marketflow.llm.staging import staged_compactly
 from marketflow.llm.suffix_index import SuffixLevels, elect_suffixes, suffix_array
 from marketflow.llm.texts import Spans, Texts, bounds_of, group_bounds, lists, map_texts, ranges
 
@@ -89,10 +87,11 @@ def remove_repeated_bytes(
     plan = _Plan(min_length, depth, shards := Shards.for_corpus(corpus, shard_bytes))
 
     arrays = scatter(corpus, partial(_index_batch, plan=plan))
-    matches = staged(shards.reduce(arrays, plan.suffix, batch_suffixes, partial(_IndexShard, plan)))
-    matched = with_ranges(corpus, shards.gather_ranges(matches))
+    scanned = shards.reduce(arrays, plan.suffix, batch_suffixes, partial(_IndexShard, plan))
+    matches = staged_compactly(shards.gather_ranges(scanned))
 
-    contexts = scatter(matched, partial(_cut_out_contexts, plan=plan, crowded=_crowded_hashes(matches)))
+    cut_out = partial(_cut_out_contexts, plan=plan, crowded=_crowded_hashes(matches))
+    contexts = scatter(with_ranges(corpus, matches), cut_out)
     later = shards.reduce(contexts, plan.context, _CONTEXTS_AT_ONCE, partial(_ComparisonShard, plan))
     return map_texts(with_ranges(corpus, shards.gather_ranges(later)), _cut_bytes, _RESULT)
 
@@ -127,12 +126,13 @@ class _IndexShard:
     def finish(self) -> Packed:
         for level in self._index.levels.values():
             crowded = level.compress(level["seen"] >= self._plan.crowd)
-            yield pack_notes(records_of(_CROWD_NOTE, crowded["seen"], _key_hashes(crowded["key"])))
+            notes = records_of(_CROWD_NOTE, crowded["seen"], _key_hashes(crowded["key"]))
+            yield self._plan.shards.pack_notes(notes, notes["hash"])
 
 
 def _crowded_hashes(matches: DataFrame) -> np.ndarray:
-    notes = matches.where(F.col("kind") == NOTES).select("payload").orderBy(F.desc("payload")).limit(MAX_CROWDED)
-    return np.sort(Texts.of(notes.toArrow()["payload"].combine_chunks()).data.view(_CROWD_NOTE)["hash"])
+    notes = matches.where(F.isnull("doc_id")).select("ranges").orderBy(F.desc("ranges")).limit(MAX_CROWDED)
+    return np.sort(Texts.of(notes.toArrow()["ranges"].combine_chunks()).data.view(_CROWD_NOTE)["hash"])
 
 
 def _n_windows(contexts: np.ndarray) -> np.ndarray:
