@@ -121,7 +121,9 @@ def _trade(spark: SparkSession, options: Namespace) -> DataFrame:
     store = ModelStore(spark, options.models)
     forecaster = store.load().forecaster(options.forecaster)
     schedule = Schedule(episodes=options.episodes, replays_per_step=options.replays)
-    return train_policy(prices, forecaster, store, options.reports, schedule, name=options.policy)
+    return train_policy(
+        prices, forecaster, store, options.reports, schedule, name=options.policy, progress_folder=options.progress
+    )
 
 
 def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
