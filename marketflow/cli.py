@@ -274,7 +274,7 @@ def _parser() -> argparse.ArgumentParser:
     add(commands, "prepare-bars", _prepare_bars, "input", "output", "--fit-on")
     add(commands, "synthesize", _synthesize, "shape", "output", "--symbols")
     add(commands, "forecast", _forecast, "prepared", "models", "reports", *network, "--forecaster", "--progress")
-    add(commands, "trade", _trade, "prepared", "models", "reports", *practice, *names)
+    add(commands, "trade", _trade, "prepared", "models", "reports", *practice, *names, "--progress")
     add(commands, "publish", _publish, "entries", "folder", "--table")
     add(commands, "publish-profits", _publish_profits, "bars", "models", "folder", "--table", *names)
     add(commands, "nightly", _nightly, "input", "models", "folder", "bars", "first_day", *names)
