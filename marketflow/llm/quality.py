@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.crf import ChainModel, fit_chain
+from marketflow.llm.sampling import lowest_draws
 from marketflow.llm.texts import (
     Spans,
     Texts,
@@ -62,7 +63,7 @@ def fit_quality(
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = id_and_text(documents).join(F.broadcast(known.orderBy(*draw).limit(max_documents)), "doc_id")
+    chosen = id_and_text(documents).join(F.broadcast(lowest_draws(known, draw[0], max_documents)), "doc_id")
 
     def measure(batch: pa.RecordBatch) -> list[object]:
         lines, measures = measure_lines(Texts.of(batch["text"]))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.columns import computed_here
 from marketflow.llm.characters import share_of
+from marketflow.llm.sampling import per_label
 from marketflow.llm.trees import Ensemble, fit_forest
 
 # A private key block, a long run of the characters that tokens are made of, or any assigned value.
@@ -103,17 +104,18 @@ def fit_secret_model(
 ) -> SecretModel:
     """Fit the forest to ``findings``: candidates with a boolean ``is_secret``. Those where it is null are ignored.
 
-    The fit uses at most ``max_per_label`` true and as many false findings. Without a true one the model
+    The fit uses at most ``max_per_label`` different true findings and as many false. Without a true one the model
     finds nothing, and without a false one it accepts every candidate.
     """
     parts = [F.coalesce(name, F.lit("")) for name in ("before", "value", "after", "path")]
     features = candidate_features(*parts, dictionary)
     examples = findings.select(
         F.xxhash64(*parts).alias("finding"),
-        F.col("is_secret").alias("label"),
+        F.col("is_secret").cast("int").alias("label"),
         *(value.alias(name) for name, value in features.items()),
     )
-    return SecretModel(fit_forest(examples, list(features), max_per_label, n_trees, depth), tuple(dictionary))
+    forest = fit_forest(per_label(examples, max_per_label), list(features), n_trees, depth)
+    return SecretModel(forest, tuple(dictionary))
 
 
 def scan_secrets(

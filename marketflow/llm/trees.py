@@ -45,32 +45,29 @@ class Ensemble:
         return f"1 / (1 + exp(-({total})))" if self.in_log_odds else f"least({total}, 1D)"
 
 
-def fit_forest(examples: DataFrame, features: Sequence[str], max_per_label: int, n_trees: int, depth: int) -> Ensemble:
-    """A random forest on a sample of the rows, which have a ``label`` of 0 or 1. It gives the share of trees for 1."""
-    sample, counts = _sample(examples, features, max_per_label)
+def fit_forest(sample: DataFrame, features: Sequence[str], n_trees: int, depth: int) -> Ensemble:
+    """A random forest on a bounded sample with a ``label`` of 0 or 1. It gives the share of trees that vote for 1."""
+    vectors, counts = _weighted_vectors(sample, features)
     if len(counts) < 2:
         return Ensemble((float(1 in counts),))
-    model = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, weightCol="weight", seed=1).fit(sample)
+    model = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, weightCol="weight", seed=1).fit(vectors)
     return Ensemble(_read_trees(model.toDebugString, features, [1 / n_trees] * n_trees))
 
 
-def fit_boosted(examples: DataFrame, features: Sequence[str], max_per_label: int, n_trees: int, depth: int) -> Ensemble:
-    """Gradient-boosted trees with logistic loss on a sample of the rows, which have a ``label`` of 0 or 1."""
-    sample, counts = _sample(examples, features, max_per_label)
+def fit_boosted(sample: DataFrame, features: Sequence[str], n_trees: int, depth: int) -> Ensemble:
+    """Gradient-boosted trees with logistic loss on a bounded sample with a ``label`` of 0 or 1."""
+    vectors, counts = _weighted_vectors(sample, features)
     if len(counts) < 2:
         return Ensemble((float(1 in counts),))
-    model = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=1).fit(sample)
+    model = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, weightCol="weight", seed=1).fit(vectors)
     # MLlib's margin is half the log-odds.
     return Ensemble(_read_trees(model.toDebugString, features, [2 * weight for weight in model.treeWeights]), True)
 
 
-def _sample(examples: DataFrame, features: Sequence[str], max_per_label: int) -> tuple[DataFrame, Mapping[int, int]]:
-    """At most ``max_per_label`` rows of each label, chosen by hash and weighted so that both labels count alike."""
-    values = [F.col(name).cast("double") for name in features]
-    labelled = examples.where(F.isnotnull("label"))
-    rows = staged(labelled.select(F.xxhash64("*").alias("draw"), F.col("label").cast("int"), *values))
-    negative, positive = (rows.where(F.col("label") == label).orderBy("draw").limit(max_per_label) for label in (0, 1))
-    chosen = staged(negative.union(positive).repartition(_FITTING_TASKS, "draw").sortWithinPartitions("draw"))
+def _weighted_vectors(sample: DataFrame, features: Sequence[str]) -> tuple[DataFrame, Mapping[int, int]]:
+    """The sample in a repeatable order, weighted so that both labels count alike, and the rows of each label."""
+    rows = sample.select(F.xxhash64("*").alias("draw"), "label", *(F.col(name).cast("double") for name in features))
+    chosen = staged(rows.repartition(_FITTING_TASKS, "draw").sortWithinPartitions("draw"))
     counts = dict(chosen.coalesce(1).groupBy("label").count().collect())
 
     size = F.when(F.col("label") == 1, counts.get(1, 1)).otherwise(counts.get(0, 1))

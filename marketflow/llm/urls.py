@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.characters import count_of, entropy, share_of
+from marketflow.llm.sampling import per_label
 from marketflow.llm.staging import staged
 from marketflow.llm.trees import Ensemble, fit_boosted
 from marketflow.operators.joins import look_up
@@ -64,15 +65,17 @@ def fit_url_model(labelled: DataFrame, max_per_label: int = 20_000, n_trees: int
     The suffix statistics cover all rows. The trees use at most ``max_per_label`` blocked and as many allowed
     ones. Without a blocked URL the model allows everything, and without an allowed one it blocks everything.
     """
-    urls = _parsed(labelled.select("url", F.col("is_blocked").cast("int").alias("label")).dropna(subset="label"))
+    examples = labelled.select("url", F.col("is_blocked").cast("int").alias("label")).dropna(subset="label")
+    urls = _parsed(examples)
     n_urls, block_rate = urls.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     by_suffix = urls.unpivot("label", list(_SUFFIXES), "kind", "suffix").groupBy("kind", "suffix")
     smoothed = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
     suffixes = staged(by_suffix.agg((F.count("*") / max(n_urls, 1)).alias("frequency"), smoothed.alias("block_rate")))
 
     features = url_features(block_rate)
-    examples = _with_statistics(urls, suffixes).select("url", "label", *_named(features))
-    return UrlModel(fit_boosted(examples, list(features), max_per_label, n_trees, depth), suffixes, block_rate)
+    chosen = per_label(examples, max_per_label)
+    sample = _with_statistics(_parsed(chosen), suffixes).select("url", "label", *_named(features))
+    return UrlModel(fit_boosted(sample, list(features), n_trees, depth), suffixes, block_rate)
 
 
 def filter_urls(
