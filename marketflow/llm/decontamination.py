@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import computed_here
-from marketflow.llm.staging import staged
+from marketflow.llm.staging import staged, staged_compactly
 from marketflow.llm.texts import Texts, all_characters, bounds_of, id_and_text, lists, map_texts, mix, ranges
 from marketflow.operators.joins import look_up
 
@@ -74,7 +74,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     items = staged(_keyed(items.toDF("words", "id", "seeds")))
     item_seeds = items.select(F.col("key").alias("item"), F.inline("seeds")).withColumnRenamed("place", "item_place")
 
-    suspects = staged(_keyed(_seeded(documents, rule, _seed_filter(item_seeds))))
+    suspects = staged_compactly(_keyed(_seeded(documents, rule, _seed_filter(item_seeds))))
     hits = suspects.select("key", F.inline("seeds")).join(item_seeds, "seed")
     alignments = hits.select("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
     aligned = alignments.join(items.select("key", "id", "words").toDF("item", "item_id", "item_words"), "item")
@@ -170,24 +170,29 @@ def _may_hold(cells: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _verified(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     """Keep the alignments with a window that the rule accepts, and measure from the first such window to the last."""
-    item_start = F.greatest(-F.col("shift"), F.lit(0))
-    start = item_start + F.col("shift")
+    item_start, start, window = F.col("item_start"), F.col("start"), F.col("window")
     length = F.least(F.size("item_words") - item_start, F.size("words") - start)
-    is_short = F.size("item_words") < rule.window
-    window = F.least(F.size("item_words"), F.lit(rule.window))
+    # Only the words that face each other go on, however long the document is.
+    facing = (
+        aligned.withColumn("item_start", F.greatest(-F.col("shift"), F.lit(0)))
+        .withColumn("start", item_start + F.col("shift"))
+        .withColumn("window", F.least(F.size("item_words"), F.lit(rule.window)))
+        .where(length >= window)
+        .withColumns(
+            {"words": F.slice("words", start + 1, length), "item_words": F.slice("item_words", item_start + 1, length)}
+        )
+    )
 
     def matched(first: Column, count: Column) -> Column:
         return F.size(F.array_remove(F.slice("equal", first + 1, count), False))
 
     def is_accepted(first: Column) -> Column:
-        return matched(first, window) >= window - F.when(is_short, 0).otherwise(rule.substitutions)
+        return matched(first, window) >= window - F.when(window < rule.window, 0).otherwise(rule.substitutions)
 
-    facing = F.slice("words", start + 1, length), F.slice("item_words", item_start + 1, length)
     first, end = F.array_min("windows"), F.array_max("windows") + window
     return (
-        aligned.where(length >= window)
-        .withColumn("equal", computed_here(F.zip_with(*facing, lambda word, other: word == other)))
-        .withColumn("windows", computed_here(F.filter(F.sequence(F.lit(0), length - window), is_accepted)))
+        facing.withColumn("equal", computed_here(F.zip_with("words", "item_words", lambda word, other: word == other)))
+        .withColumn("windows", computed_here(F.filter(F.sequence(F.lit(0), F.size("equal") - window), is_accepted)))
         .where(F.size("windows") > 0)
         .select(
             "doc_id",
