@@ -97,8 +97,8 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     Each task adds up its own counts, so what is shuffled depends on the model's size and not on the corpus.
     """
-    rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text")).dropna()
-    names = sorted(row.lang for row in labelled.select("lang").dropna().distinct().head(MAX_LANGUAGES + 1))
+    rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
+    names = sorted(row.lang for row in rows.select("lang").dropna().distinct().head(MAX_LANGUAGES + 1))
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     shape = (len(names), _GRAM_BUCKETS + _SCRIPT_SLOTS)
@@ -113,7 +113,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         cells = np.flatnonzero(counts)
         yield record_batch([cells, counts[cells]], output)
 
-    totals = rows.mapInArrow(count, schema).groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
+    totals = rows.dropna().mapInArrow(count, schema).groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
     counts = np.zeros(shape)
     counts.flat[totals["cell"].to_numpy()] = totals["seen"].to_numpy()
 

@@ -1,21 +1,17 @@
-"""The tables of a corpus."""
+"""The tables of a corpus.
+
+These are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality), ``benchmark``
+(item_id, text), ``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
-    "pages": "page_id BIGINT, url STRING",
-    "benchmark": "item_id BIGINT, text STRING",
-    "labels": "doc_id BIGINT, quality INT",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

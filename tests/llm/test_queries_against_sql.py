@@ -6,8 +6,7 @@ import duckdb
 import pytest
 
 from marketflow.llm import queries, queries_sql
-from marketflow.llm.tables import SCHEMAS
-from tests.llm.corpora import unordered
+from tests.llm.corpora import SCHEMAS, unordered
 
 STATEMENTS = {
     queries.repeated_bytes: queries_sql.REPEATED_BYTES,
