@@ -82,11 +82,11 @@ def label_clear_cases(candidates: DataFrame) -> DataFrame:
     """Add ``is_secret`` where strict rules leave no doubt, and null elsewhere, for lack of reviewed findings.
 
     True are providers' formats, and mixes of letters and digits assigned to a credential's name. False are
-    placeholders, values called a digest, and bare words and numbers that no credential's name precedes.
+    placeholders, values called a digest, and bare words, paths and numbers that no credential's name precedes.
     """
     value, before = F.col("value"), F.lower("before")
     is_named = before.rlike(rf"(?:{_CREDENTIAL_WORDS})\w*[\"']?\s*[=:]\s*[\"']?$|bearer $")
-    is_bare = value.rlike(r"^(?:[\p{L}_/.-]++|[0-9-]++)$")
+    is_bare = value.rlike(r"^[\p{L}0-9_/.-]++$") & ~value.rlike("[0-9][A-Za-z]")
     verdict = (
         F.when(value.rlike(_PLACEHOLDER) & ~value.startswith("-----BEGIN "), False)
         .when(value.rlike(_KNOWN_FORMATS) | (is_named & value.rlike("[0-9]") & value.rlike("[A-Za-z]")), True)
