@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketflow.llm.components import connected_components
 from marketflow.llm.gray_index import near_links
-from marketflow.llm.staging import staged
+from marketflow.llm.staging import staged, staged_compactly
 from marketflow.llm.texts import Texts, bounds_of, id_and_text, map_texts, ranges, slices
 from marketflow.operators.joins import look_up
 
@@ -52,7 +52,7 @@ def near_duplicates(
     A null id takes no part and has a null component. Rows that share an id are one document, which links
     through each of its texts.
     """
-    fingerprints = staged(fingerprint_documents(documents, shingle_words))
+    fingerprints = staged_compactly(fingerprint_documents(documents, shingle_words))
     distinct = staged(fingerprints.dropna().groupBy("bits").agg(F.min("doc_id").alias("id")))
     classes = staged(look_up(fingerprints, distinct, ["bits"], "left"))
     links = near_links(distinct, max_distance, page_size).union(_links_within_ids(classes))
