@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.texts import bounds_of, group_bounds, owners
-from marketflow.session import arrow_schema
+from marketflow.session import arrow_schema, task_count
 
 _HITS = "query_id BIGINT, id BIGINT, score BIGINT"
 _LONG = np.iinfo(np.int64)
@@ -126,7 +126,7 @@ def top_k(
         terms = F.col("terms").cast("MAP<BIGINT, BIGINT>")
         columns = [F.col("id").cast("long"), F.map_keys(terms).alias("terms"), F.map_values(terms).alias("weights")]
         spread = vectors.select(*columns).dropna().withColumn("cell", F.explode(cells))
-        return spread.repartitionById(n_shards * n_blocks, "cell").groupBy("cell")
+        return spread.repartitionById(min(n_shards * n_blocks, task_count(rows.sparkSession)), "cell").groupBy("cell")
 
     def search(shard_table: pa.Table, block_table: pa.Table) -> pa.Table:
         index = InvertedIndex(*_unpacked(shard_table))
