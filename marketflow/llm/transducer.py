@@ -101,15 +101,14 @@ class Transducer:
         return tokens, starts, ends
 
     def _step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Many transitions at once, through a table of recent ones: their targets, and how many and which tokens."""
-        if len(self._targets) >= self._max_transitions:
+        """Many transitions at once: their targets, and how many and which tokens they emit."""
+        if len(self._targets) + len(states) > self._max_transitions:
             states = np.array(self._forget(states.tolist()))
         keys = states * _SYMBOLS + symbols
-        slots = keys % len(self._recent)
-        found, numbers = self._recent.take(slots, axis=0).T
-        missed = np.flatnonzero(found != keys)
+        slots = keys % len(self._keys)
+        numbers = np.frombuffer(self._numbers, np.int32)[slots]
+        missed = np.flatnonzero(np.frombuffer(self._keys, np.int64)[slots] != keys)
         numbers[missed] = list(map(self._transition, keys[missed].tolist()))
-        self._recent[slots[missed]] = np.column_stack([keys[missed], numbers[missed]])
 
         bounds = np.frombuffer(self._emitted_bounds, np.int64)
         first, n_emitted = bounds[numbers], bounds[numbers + 1] - bounds[numbers]
@@ -120,9 +119,10 @@ class Transducer:
         """Drop all that has been made, and return the new numbers of the states that are still in use."""
         in_use = [self._pending[state] for state in states]
         self._pending, self._states = [b""], {b"": 0}
-        self._transitions: dict[int, int] = {}
         self._targets, self._emitted, self._emitted_bounds = array("q"), array("q"), array("q", [0])
-        self._recent = np.full((4 * self._max_transitions + 1, 2), -1, np.int64)
+        # A hash table from a state and a symbol to a transition's number, in arrays that NumPy can read too.
+        n_slots = 3 * (self._max_transitions + len(in_use)) + 1
+        self._keys, self._numbers = array("q", [-1]) * n_slots, array("i", [0]) * n_slots
         self._encodings: dict[bytes, Tokens] = {b"": ()}
         self._neighbours: dict[Tokens, bool] = {}
         return list(map(self._state, in_use))
@@ -135,16 +135,18 @@ class Transducer:
 
     def _transition(self, key: int) -> int:
         """The number of the transition for a state and a symbol, which is made if it is new."""
-        number = self._transitions.get(key)
-        if number is None:
+        slot = key % len(self._keys)
+        while self._keys[slot] not in (key, -1):
+            slot = (slot + 1) % len(self._keys)
+        if self._keys[slot] != key:
             state, symbol = divmod(key, _SYMBOLS)
             held = self._pending[state]
             emitted, rest = (self._encoding(held), b"") if symbol == _END else self._agreed(held + bytes([symbol]))
-            number = self._transitions[key] = len(self._targets)
+            self._keys[slot], self._numbers[slot] = key, len(self._targets)
             self._targets.append(self._state(rest))
             self._emitted.extend(emitted)
             self._emitted_bounds.append(len(self._emitted))
-        return number
+        return self._numbers[slot]
 
     def _agreed(self, read: bytes) -> tuple[Tokens, bytes]:
         """Follow every guess at where the last byte's token began: the tokens that all have before it, and the rest."""
