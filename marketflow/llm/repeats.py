@@ -1,14 +1,16 @@
 """What the exact deduplicators share: sharded passes over small records, and ranges of documents.
 
 A corpus yields a record for every few bytes, far too many to shuffle as rows. Tasks therefore pack the records
-bound for one shard into a single compressed value. Each shard is one Spark partition, and their number follows the
-size of the corpus, so that a shard's share of the work stays the same at any scale.
+bound for one shard into a single compressed value. The number of shards follows the size of the corpus, so the
+memory that one needs stays the same at any scale. The number of tasks that share them follows the session.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 from typing import Protocol
 
 import numpy as np
@@ -30,16 +32,33 @@ RANGE = np.dtype([("document", DOCUMENT), ("start", "<i4"), ("end", "<i4")])
 
 _PACKED = "shard INT, kind INT, payload BINARY"
 _PACKED_ARROW = pa.schema([("shard", pa.int32()), ("kind", pa.int32()), ("payload", pa.binary())])
+_HELD_BYTES = 12 << 20
 
+
+@dataclass(frozen=True)
+class Parcel:
+    """Records on their way, each to the shard that the high half of its hash points to."""
+
+    records: np.ndarray
+    hashes: np.ndarray
+    kind: int = RECORDS
+
+    @staticmethod
+    def of_ranges(documents: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> Parcel:
+        """Finished ranges, merged where they touch and addressed to the shard of their document."""
+        return _addressed(merge_ranges(records_of(RANGE, documents, starts, starts + lengths)))
+
+
+Parcels = Iterator[Parcel]
 Packed = Iterator[pa.RecordBatch]
 
 
 class Reducer(Protocol):
-    """The work of one shard. Both methods yield what ``Shards.pack`` makes."""
+    """The work of one shard."""
 
-    def add(self, records: np.ndarray) -> Packed: ...
+    def add(self, records: np.ndarray) -> Parcels: ...
 
-    def finish(self) -> Packed: ...
+    def finish(self) -> Parcels: ...
 
 
 def occurrence_type(key: object, *more: tuple[str, str]) -> np.dtype:
@@ -74,32 +93,24 @@ class Shards:
         count = max(-(-total // shard_bytes), task_count(corpus.sparkSession))
         return cls(count, -(-total // count))
 
-    def pack(self, records: np.ndarray, hashes: np.ndarray, kind: int = RECORDS) -> pa.RecordBatch:
-        """One row for each shard that the high half of a hash points to, holding its records in their order."""
-        shard = ((hashes >> np.uint64(32)) * np.uint64(self.count)) >> np.uint64(32)
-        order = np.argsort(shard.astype(np.min_scalar_type(self.count)), kind="stable")
-        bounds = group_bounds(shard[order])
-        edges, compress = bounds * records.itemsize, zstandard.ZstdCompressor(level=1).compress
-        payloads = list(map(compress, slices(records.take(order).tobytes(), edges[:-1], edges[1:])))
-        return record_batch([shard[order[bounds[:-1]]], np.full(len(payloads), kind), payloads], _PACKED_ARROW)
+    def scatter(self, rows: DataFrame, emit: Callable[[pa.RecordBatch], Parcels]) -> DataFrame:
+        """What ``emit`` makes of small batches of texts, packed. Null ids and repeats of a row are left out.
 
-    def pack_ranges(self, documents: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> pa.RecordBatch:
-        """Finished ranges, merged where they touch and addressed to the shard of their document."""
-        ranges = merge_ranges(records_of(RANGE, documents, starts, starts + lengths))
-        return self.pack(ranges, mix(ranges["document"]["id"].astype(np.uint64)), RANGES)
+        Sorting gives a task that is run again the same batches, and so the same output for every shard.
+        """
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Packed:
+            return self._pack(parcel for batch in _each_document_once(batches) for parcel in emit(batch))
 
-    def pack_notes(self, notes: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        """One row per note, left uncompressed so that the job can sort them."""
-        columns = [hashes % np.uint64(self.count), [NOTES] * len(notes), [note.tobytes() for note in notes]]
-        return record_batch(columns, _PACKED_ARROW)
+        return rows.sortWithinPartitions("doc_id", "variant").mapInArrow(run, _PACKED)
 
     def reduce(self, packed: DataFrame, layout: np.dtype, batch: int, start: Callable[[], Reducer]) -> DataFrame:
         """Shuffle, and feed each shard's records to a reducer of its own, ``batch`` at a time. Ranges pass through."""
 
-        def run(arrivals: Packed) -> Packed:
+        def reduce_shard(arrivals: Packed) -> Parcels:
             reducer, waiting = start(), np.empty(0, layout)
-            for rows in small_batches(arrivals, "payload"):
-                yield rows.filter(pc.not_equal(rows["kind"], RECORDS))
+            for rows in arrivals:
+                yield _addressed(_unpack(_of_kind(rows, RANGES), RANGE))
                 waiting = joined([waiting, _unpack(_of_kind(rows, RECORDS), layout)], layout)
                 while len(waiting) >= batch:
                     yield from reducer.add(waiting[:batch])
@@ -108,7 +119,10 @@ class Shards:
                 yield from reducer.add(waiting)
             yield from reducer.finish()
 
-        return packed.repartitionById(self.count, "shard").mapInArrow(run, _PACKED)
+        def run(arrivals: Packed) -> Packed:
+            return self._pack(parcel for shard in _shard_by_shard(arrivals) for parcel in reduce_shard(shard))
+
+        return _dealt(packed).mapInArrow(run, _PACKED)
 
     def gather_ranges(self, packed: DataFrame) -> DataFrame:
         """One row per text with ranges: ``doc_id``, ``variant`` and its merged ``ranges``, still packed.
@@ -119,7 +133,7 @@ class Shards:
 
         def gather(arrivals: Packed) -> Iterator[pa.RecordBatch]:
             merged, fresh = np.empty(0, RANGE), []
-            for rows in small_batches(arrivals, "payload"):
+            for rows in arrivals:
                 notes = _of_kind(rows, NOTES)["payload"]
                 yield record_batch([pa.nulls(len(notes)), pa.nulls(len(notes)), notes], output)
                 fresh.append(_unpack(_of_kind(rows, RANGES), RANGE))
@@ -131,8 +145,34 @@ class Shards:
             edges = np.column_stack([merged["start"], merged["end"]]).ravel().view(np.uint8)
             yield record_batch([ids[bounds[:-1]], variants[bounds[:-1]], Texts(edges, 8 * bounds).to_arrow()], output)
 
-        by_document = packed.repartitionById(self.count, "shard")
-        return by_document.mapInArrow(gather, "doc_id BIGINT, variant INT, ranges BINARY")
+        def run(arrivals: Packed) -> Iterator[pa.RecordBatch]:
+            return (rows for shard in _shard_by_shard(arrivals) for rows in gather(shard))
+
+        return _dealt(packed).mapInArrow(run, "doc_id BIGINT, variant INT, ranges BINARY")
+
+    def _pack(self, parcels: Parcels) -> Packed:
+        """Collect parcels of a kind until they are worth sending, which makes fewer and fuller rows."""
+        held: dict[int, list[Parcel]] = defaultdict(list)
+        n_bytes: Counter[int] = Counter()
+        for parcel in parcels:
+            held[parcel.kind].append(parcel)
+            n_bytes[parcel.kind] += parcel.records.nbytes
+            if n_bytes[parcel.kind] >= _HELD_BYTES:
+                n_bytes[parcel.kind] = 0
+                yield self._rows(held.pop(parcel.kind))
+        yield from map(self._rows, held.values())
+
+    def _rows(self, parcels: list[Parcel]) -> pa.RecordBatch:
+        """One row per shard, with its records in their order. Notes stay single and plain, for the job to query."""
+        kind, layout = parcels[0].kind, parcels[0].records.dtype
+        hashes = np.concatenate([parcel.hashes for parcel in parcels])
+        shard = ((hashes >> np.uint64(32)) * np.uint64(self.count)) >> np.uint64(32)
+        order = np.argsort(shard.astype(np.min_scalar_type(self.count)), kind="stable")
+        content = joined((parcel.records for parcel in parcels), layout).take(order).view(np.uint8).data
+        bounds = np.arange(len(order) + 1) if kind == NOTES else group_bounds(shard[order])
+        encode = bytes if kind == NOTES else zstandard.ZstdCompressor(level=1).compress
+        payloads = list(map(encode, slices(content, bounds[:-1] * layout.itemsize, bounds[1:] * layout.itemsize)))
+        return record_batch([shard[order[bounds[:-1]]], [kind] * len(payloads), payloads], _PACKED_ARROW)
 
 
 class FirstOwners:
@@ -141,19 +181,19 @@ class FirstOwners:
     It holds only the occurrences in the least document seen so far, so a key may occur any number of times.
     """
 
-    def __init__(self, shards: Shards, layout: np.dtype, lengths: Callable[[np.ndarray], np.ndarray | int]) -> None:
-        self._shards, self._lengths = shards, lengths
+    def __init__(self, layout: np.dtype, lengths: Callable[[np.ndarray], np.ndarray | int]) -> None:
+        self._lengths = lengths
         self.owned = np.empty(0, layout)
 
-    def add(self, records: np.ndarray) -> Packed:
+    def add(self, records: np.ndarray) -> Parcels:
         records = joined([self.owned, records], records.dtype)
         records = records.take(np.argsort(records["key"], kind="stable"))
         bounds, ids = group_bounds(records["key"]), records["document"]["id"]
         is_later = ids > np.repeat(np.minimum.reduceat(ids, bounds[:-1]), np.diff(bounds))
         self.owned, later = records.compress(~is_later), records.compress(is_later)
-        yield self._shards.pack_ranges(later["document"], later["start"], self._lengths(later))
+        yield Parcel.of_ranges(later["document"], later["start"], self._lengths(later))
 
-    def finish(self) -> Packed:
+    def finish(self) -> Parcels:
         yield from ()
 
 
@@ -162,25 +202,6 @@ def corpus_of(documents: DataFrame) -> DataFrame:
     return id_and_text(documents).select("doc_id", F.hash("text").alias("variant"), "text")
 
 
-def scatter(rows: DataFrame, emit: Callable[[pa.RecordBatch], Packed]) -> DataFrame:
-    """The packed rows that ``emit`` makes of small batches of texts. Null ids and repeats of a row are left out.
-
-    Sorting gives a task that is run again the same batches, and so the same output for every shard.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Packed:
-        previous = np.empty(0, DOCUMENT)
-        for batch in small_batches(batches):
-            batch = batch.filter(batch["doc_id"].is_valid()) if batch["doc_id"].null_count else batch
-            documents = joined([previous, documents_of(batch)], DOCUMENT)
-            fresh = group_bounds(documents)[len(previous) : -1] - len(previous)
-            previous = documents[-1:]
-            if len(fresh):
-                yield from emit(batch if len(fresh) == len(batch) else batch.take(fresh))
-
-    return rows.sortWithinPartitions("doc_id", "variant").mapInArrow(run, _PACKED)
-
-
 def with_ranges(corpus: DataFrame, gathered: DataFrame) -> DataFrame:
     """Every text with its ``ranges``, or null. Joins of this form share one shuffle of the corpus."""
     return corpus.join(gathered.hint("merge"), ["doc_id", "variant"], "left")
@@ -218,6 +239,35 @@ def merge_ranges(ranges: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _addressed(ranges: np.ndarray) -> Parcel:
+    return Parcel(ranges, mix(ranges["document"]["id"].astype(np.uint64)), RANGES)
+
+
+def _each_document_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    previous = np.empty(0, DOCUMENT)
+    for batch in small_batches(batches):
+        batch = batch.filter(batch["doc_id"].is_valid()) if batch["doc_id"].null_count else batch
+        documents = joined([previous, documents_of(batch)], DOCUMENT)
+        fresh = group_bounds(documents)[len(previous) : -1] - len(previous)
+        previous = documents[-1:]
+        if len(fresh):
+            yield batch if len(fresh) == len(batch) else batch.take(fresh)
+
+
+def _dealt(packed: DataFrame) -> DataFrame:
+    """The shards dealt evenly to the session's tasks, each of which gets one after the other."""
+    return packed.repartitionById(task_count(packed.sparkSession), "shard").sortWithinPartitions("shard")
+
+
+def _shard_by_shard(arrivals: Packed) -> Iterator[Packed]:
+    pieces = (
+        rows.slice(start, end - start)
+        for rows in small_batches(arrivals, "payload")
+        for start, end in pairwise(group_bounds(rows["shard"].to_numpy()))
+    )
+    return (own for _, own in groupby(pieces, lambda rows: rows["shard"][0].as_py()))
+
+
 def _of_kind(rows: pa.RecordBatch, kind: int) -> pa.RecordBatch:
     return rows.filter(pc.equal(rows["kind"], kind))
 

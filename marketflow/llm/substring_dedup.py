@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 
 from marketflow.llm.repeats import (
     FirstOwners,
-    Packed,
+    Parcel,
+    Parcels,
     Shards,
     corpus_of,
     documents_of,
@@ -26,10 +27,9 @@ from marketflow.llm.repeats import (
     occurrence_type,
     ranges_of,
     records_of,
-    scatter,
     with_ranges,
 )
-from marketflow.llm.staging import staged
+from marketflow.llm.staging import staged_compactly
 from marketflow.llm.texts import (
     Spans,
     Texts,
@@ -94,16 +94,16 @@ def remove_repeated_windows(
     shards = Shards.for_corpus(corpus, shard_bytes)
     width = max(int(shards.text_bytes * counters_per_byte), 1)
 
-    sketches = scatter(corpus, partial(_sketch_windows, window=window_words, shards=shards))
-    estimated = shards.reduce(sketches, _SKETCHED, _BATCH_RECORDS, lambda: _SketchShard(shards, width, depth))
-    suspects = staged(shards.gather_ranges(estimated))
+    sketches = shards.scatter(corpus, partial(_sketch_windows, window=window_words))
+    estimated = shards.reduce(sketches, _SKETCHED, _BATCH_RECORDS, lambda: _SketchShard(width, depth))
+    suspects = staged_compactly(shards.gather_ranges(estimated))
 
-    digests = scatter(with_ranges(corpus, suspects), partial(_digest_windows, window=window_words, shards=shards))
-    later = shards.reduce(digests, _DIGESTED, _BATCH_RECORDS, partial(_window_owners, shards, window_words))
+    digests = shards.scatter(with_ranges(corpus, suspects), partial(_digest_windows, window=window_words))
+    later = shards.reduce(digests, _DIGESTED, _BATCH_RECORDS, partial(_window_owners, window_words))
     return map_texts(with_ranges(corpus, shards.gather_ranges(later)), _cut_words, _RESULT)
 
 
-def _sketch_windows(batch: pa.RecordBatch, window: int, shards: Shards) -> Packed:
+def _sketch_windows(batch: pa.RecordBatch, window: int) -> Parcels:
     """A batch's sketch. A window counted twice in it is suspect at once, and its further occurrences stay here."""
     texts = Texts.of(batch["text"])
     words = texts.words()
@@ -117,8 +117,8 @@ def _sketch_windows(batch: pa.RecordBatch, window: int, shards: Shards) -> Packe
     is_counted = np.ones(len(windows), bool)
     is_counted[order[ranges(bounds[:-1] + 2, np.maximum(np.diff(bounds) - 2, 0))]] = False
     surplus = windows.compress(~is_counted)
-    yield shards.pack_ranges(surplus["document"], surplus["start"], 1)
-    yield shards.pack(windows.compress(is_counted), hashes[is_counted])
+    yield Parcel.of_ranges(surplus["document"], surplus["start"], 1)
+    yield Parcel(windows.compress(is_counted), hashes[is_counted])
 
 
 class _SketchShard:
@@ -127,19 +127,19 @@ class _SketchShard:
     Counters only rise, so a window is let go as soon as it is suspect, and those held are all different.
     """
 
-    def __init__(self, shards: Shards, width: int, depth: int) -> None:
-        self._shards, self._sketch = shards, CountMinSketch(width, depth)
+    def __init__(self, width: int, depth: int) -> None:
+        self._sketch = CountMinSketch(width, depth)
         self._held: list[np.ndarray] = []
 
-    def add(self, records: np.ndarray) -> Packed:
+    def add(self, records: np.ndarray) -> Parcels:
         self._sketch.merge(records["key"])
         yield from self._release([records])
 
-    def finish(self) -> Packed:
+    def finish(self) -> Parcels:
         held, self._held = self._held, []
         yield from self._release(held)
 
-    def _release(self, parts: list[np.ndarray]) -> Packed:
+    def _release(self, parts: list[np.ndarray]) -> Parcels:
         found = []
         while parts:
             windows = parts.pop()
@@ -147,14 +147,14 @@ class _SketchShard:
             self._held.append(windows.compress(~is_suspect))
             found.append(windows.compress(is_suspect))
         suspects = joined(found, _SKETCHED)
-        yield self._shards.pack_ranges(suspects["document"], suspects["start"], 1)
+        yield Parcel.of_ranges(suspects["document"], suspects["start"], 1)
 
 
-def _window_owners(shards: Shards, window: int) -> FirstOwners:
-    return FirstOwners(shards, _DIGESTED, lambda _: window)
+def _window_owners(window: int) -> FirstOwners:
+    return FirstOwners(_DIGESTED, lambda _: window)
 
 
-def _digest_windows(batch: pa.RecordBatch, window: int, shards: Shards) -> Packed:
+def _digest_windows(batch: pa.RecordBatch, window: int) -> Parcels:
     """The digests of a batch's suspect windows. Those that repeat a document of the same batch are settled here."""
     batch = batch.filter(batch["ranges"].is_valid())
     texts = Texts.of(batch["text"])
@@ -165,9 +165,9 @@ def _digest_windows(batch: pa.RecordBatch, window: int, shards: Shards) -> Packe
     passages = slices(spaced, words.starts[first], words.ends[first + window - 1])
     digests = np.frombuffer(b"".join([sha256(passage).digest() for passage in passages]), "S16")[::2]
 
-    local = _window_owners(shards, window)
+    local = _window_owners(window)
     yield from local.add(records_of(_DIGESTED, digests, documents_of(batch).take(text), place))
-    yield shards.pack(local.owned, local.owned["key"].copy().view(np.uint64)[1::2])
+    yield Parcel(local.owned, local.owned["key"].copy().view(np.uint64)[1::2])
 
 
 def _cut_words(batch: pa.RecordBatch) -> list[object]:

@@ -11,8 +11,10 @@ may stand in any number of documents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.llm.repeats import (
+    NOTES,
     FirstOwners,
-    Packed,
+    Parcel,
+    Parcels,
     Shards,
     corpus_of,
     documents_of,
@@ -29,18 +33,16 @@ from marketflow.llm.repeats import (
     occurrence_type,
     ranges_of,
     records_of,
-    scatter,
     with_ranges,
 )
 from marketflow.llm.staging import staged_compactly
 from marketflow.llm.suffix_index import SuffixLevels, elect_suffixes, suffix_array
-from marketflow.llm.texts import Spans, Texts, bounds_of, group_bounds, lists, map_texts, ranges
+from marketflow.llm.texts import BATCH_BYTES, Spans, Texts, bounds_of, group_bounds, lists, map_texts, ranges, slices
 
 # The commonest beginnings of suffixes are named to all tasks, at eight bytes each. Others only weigh on their shard.
 MAX_CROWDED = 1_000_000
 
-# The count comes first and high byte first, so that notes sort by it.
-_CROWD_NOTE = np.dtype([("seen", ">u8"), ("hash", "<u8")])
+_CROWD_NOTE = np.dtype([("magnitude", "u1"), ("hash", "<u8")])
 _CONTEXTS_AT_ONCE = 1 << 16
 _WINDOWS_AT_ONCE = 1 << 17
 
@@ -54,10 +56,11 @@ class _Plan:
 
     window: int
     depth: int
-    shards: Shards
+    shard_bytes: int
 
     @property
     def suffix(self) -> np.dtype:
+        """A sampled suffix and the windows that elected it. The count is a float so that it cannot overflow."""
         return occurrence_type(f"S{self.depth}", ("n_windows", "u1"), ("seen", "<f4"))
 
     @property
@@ -68,10 +71,23 @@ class _Plan:
     @property
     def crowd(self) -> float:
         """From this many suffixes on, one beginning is a noticeable part of a shard."""
-        per_shard = 2 * self.shards.text_bytes / (self.window - self.depth + 2)
+        per_shard = 2 * self.shard_bytes / (self.window - self.depth + 2)
         return max(per_shard / 32, 8)
 
 
+@dataclass(frozen=True)
+class _Stretches:
+    """Parts of documents, each with its document and its offset in it."""
+
+    texts: Texts
+    documents: np.ndarray
+    offsets: np.ndarray
+
+    def locate(self, stretch: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and offsets of positions in ``texts``."""
+        return self.documents.take(stretch), self.offsets[stretch] + position - self.texts.bounds[stretch]
+
+
 def remove_repeated_bytes(
     documents: DataFrame, min_length: int = 50, batch_suffixes: int = 1 << 15, shard_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -83,15 +99,16 @@ def remove_repeated_bytes(
     remove nothing from each other, and a row with a null id takes no part and keeps all its bytes.
     """
     corpus = corpus_of(documents)
-    depth = max((min_length - 1) // 2, min_length - 254, 1)
-    plan = _Plan(min_length, depth, shards := Shards.for_corpus(corpus, shard_bytes))
+    shards = Shards.for_corpus(corpus, shard_bytes)
+    # Sorting on half a window balances suffixes sampled against false matches. A byte must count a suffix's windows.
+    plan = _Plan(min_length, max((min_length - 1) // 2, min_length - 254, 1), shards.text_bytes)
 
-    arrays = scatter(corpus, partial(_index_batch, plan=plan))
+    arrays = shards.scatter(corpus, partial(_index_batch, plan=plan))
     scanned = shards.reduce(arrays, plan.suffix, batch_suffixes, partial(_IndexShard, plan))
     matches = staged_compactly(shards.gather_ranges(scanned))
 
     cut_out = partial(_cut_out_contexts, plan=plan, crowded=_crowded_hashes(matches))
-    contexts = scatter(with_ranges(corpus, matches), cut_out)
+    contexts = shards.scatter(with_ranges(corpus, matches), cut_out)
     later = shards.reduce(contexts, plan.context, _CONTEXTS_AT_ONCE, partial(_ComparisonShard, plan))
     return map_texts(with_ranges(corpus, shards.gather_ranges(later)), _cut_bytes, _RESULT)
 
@@ -101,16 +118,32 @@ def _key_hashes(keys: np.ndarray) -> np.ndarray:
     return Texts(keys.copy().view(np.uint8), bounds).fingerprints(Spans(bounds[:-1], bounds[1:], bounds))
 
 
-def _index_batch(batch: pa.RecordBatch, plan: _Plan) -> Packed:
+def _stretches(
+    batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, window: int
+) -> Iterator[_Stretches]:
+    """The text of the windows that begin in the given ranges, a bounded amount at a time however long a range is."""
+    n_pieces = -(-(ends - starts) // BATCH_BYTES)
+    rows, starts, ends = (np.repeat(values, n_pieces) for values in (rows, starts, ends))
+    starts = starts + BATCH_BYTES * ranges(np.zeros_like(n_pieces), n_pieces)
+    lengths = np.minimum(ends - starts, BATCH_BYTES) + window - 1
+
+    texts, documents = Texts.of(batch["text"]), documents_of(batch)
+    data, first = texts.data.tobytes(), texts.bounds[rows] + starts
+    for part in starmap(slice, pairwise(group_bounds(bounds_of(lengths)[:-1] // BATCH_BYTES))):
+        content = np.frombuffer(b"".join(slices(data, first[part], first[part] + lengths[part])), np.uint8)
+        yield _Stretches(Texts(content, bounds_of(lengths[part])), documents.take(rows[part]), starts[part])
+
+
+def _index_batch(batch: pa.RecordBatch, plan: _Plan) -> Parcels:
     """A batch's suffix array, dealt to the shards, and the windows that match within the batch."""
-    texts = Texts.of(batch["text"])
-    elected = elect_suffixes(texts, plan.window, plan.depth)
-    keys = texts.strings(plan.depth)[elected.begins].view(f"S{plan.depth}")
-    documents, starts = documents_of(batch).take(elected.text), elected.first_window - texts.bounds[elected.text]
-    suffixes = records_of(plan.suffix, keys, documents, starts, elected.n_windows, np.ones(len(keys)))
-    entries, matched = suffix_array(suffixes)
-    yield plan.shards.pack_ranges(matched["document"], matched["start"], matched["n_windows"])
-    yield plan.shards.pack(entries, _key_hashes(entries["key"]))
+    n_windows = np.maximum(np.diff(Texts.of(batch["text"]).bounds) - plan.window + 1, 0)
+    for stretches in _stretches(batch, np.arange(len(batch)), np.zeros_like(n_windows), n_windows, plan.window):
+        elected = elect_suffixes(stretches.texts, plan.window, plan.depth)
+        keys = stretches.texts.strings(plan.depth)[elected.begins].view(f"S{plan.depth}")
+        places = stretches.locate(elected.text, elected.first_window)
+        entries, matched = suffix_array(records_of(plan.suffix, keys, *places, elected.n_windows, np.ones(len(keys))))
+        yield Parcel.of_ranges(matched["document"], matched["start"], matched["n_windows"])
+        yield Parcel(entries, _key_hashes(entries["key"]))
 
 
 class _IndexShard:
@@ -119,20 +152,24 @@ class _IndexShard:
     def __init__(self, plan: _Plan) -> None:
         self._plan, self._index = plan, SuffixLevels()
 
-    def add(self, records: np.ndarray) -> Packed:
+    def add(self, records: np.ndarray) -> Parcels:
         matched = self._index.add(records)
-        yield self._plan.shards.pack_ranges(matched["document"], matched["start"], matched["n_windows"])
+        yield Parcel.of_ranges(matched["document"], matched["start"], matched["n_windows"])
 
-    def finish(self) -> Packed:
+    def finish(self) -> Parcels:
         for level in self._index.levels.values():
             crowded = level.compress(level["seen"] >= self._plan.crowd)
-            notes = records_of(_CROWD_NOTE, crowded["seen"], _key_hashes(crowded["key"]))
-            yield self._plan.shards.pack_notes(notes, notes["hash"])
+            notes = records_of(_CROWD_NOTE, np.log2(crowded["seen"]), _key_hashes(crowded["key"]))
+            yield Parcel(notes, notes["hash"], NOTES)
 
 
 def _crowded_hashes(matches: DataFrame) -> np.ndarray:
-    notes = matches.where(F.isnull("doc_id")).select("ranges").orderBy(F.desc("ranges")).limit(MAX_CROWDED)
-    return np.sort(Texts.of(notes.toArrow()["ranges"].combine_chunks()).data.view(_CROWD_NOTE)["hash"])
+    """The sorted hashes of the crowded beginnings, from the commonest down as far as ``MAX_CROWDED`` allows."""
+    notes, magnitude = matches.where(F.isnull("doc_id")).select("ranges"), F.substring("ranges", 1, 1)
+    sizes = sorted(notes.groupBy(magnitude).count().collect(), reverse=True)
+    taken = [row[0] for row, total in zip(sizes, accumulate(row[1] for row in sizes)) if total <= MAX_CROWDED]
+    chosen = notes.where(magnitude.isin(taken)).toArrow()["ranges"].combine_chunks()
+    return np.sort(Texts.of(chosen).data.view(_CROWD_NOTE)["hash"])
 
 
 def _n_windows(contexts: np.ndarray) -> np.ndarray:
@@ -140,38 +177,40 @@ def _n_windows(contexts: np.ndarray) -> np.ndarray:
 
 
 def _context_owners(plan: _Plan) -> FirstOwners:
-    return FirstOwners(plan.shards, plan.context, lambda contexts: _n_windows(contexts) + plan.window - 1)
+    return FirstOwners(plan.context, lambda contexts: _n_windows(contexts) + plan.window - 1)
+
+
+def _cut_out_contexts(batch: pa.RecordBatch, plan: _Plan, crowded: np.ndarray) -> Parcels:
+    for stretches in _stretches(batch, *ranges_of(batch), plan.window):
+        yield from _deal_contexts(stretches, plan, crowded)
 
 
-def _cut_out_contexts(batch: pa.RecordBatch, plan: _Plan, crowded: np.ndarray) -> Packed:
+def _deal_contexts(stretches: _Stretches, plan: _Plan, crowded: np.ndarray) -> Parcels:
     """The text of each matched suffix's windows, dealt to shards so that equal windows meet.
 
     The windows of a crowded beginning travel one by one, to the shard of their whole text.
     Contexts that repeat a document of the same batch are settled here.
     """
-    texts = Texts.of(batch["text"])
-    row, starts, ends = ranges_of(batch)
-    stretches = texts.excerpts(texts.bounds[row] + starts, texts.bounds[row] + ends + plan.window - 1)
-    elected = elect_suffixes(stretches, plan.window, plan.depth)
-    groups = _key_hashes(stretches.strings(plan.depth)[elected.begins])
+    texts = stretches.texts
+    elected = elect_suffixes(texts, plan.window, plan.depth)
+    groups = _key_hashes(texts.strings(plan.depth)[elected.begins])
 
     is_crowded = np.searchsorted(crowded, groups, "right") > np.searchsorted(crowded, groups)
     n_parts = np.where(is_crowded, elected.n_windows, 1)
     first, suffix = ranges(elected.first_window, n_parts), np.repeat(np.arange(len(groups)), n_parts)
-    is_single, groups, stretch = is_crowded[suffix], groups[suffix], elected.text[suffix]
-    groups[is_single] = _key_hashes(stretches.strings(plan.window)[first[is_single]])
+    is_single, groups = is_crowded[suffix], groups[suffix]
+    groups[is_single] = _key_hashes(texts.strings(plan.window)[first[is_single]])
     n_windows = np.where(is_single, 1, elected.n_windows[suffix])
 
     width = plan.context["key"].itemsize - 1
-    content = stretches.strings(width)[first].view(np.uint8).reshape(-1, width)
+    content = texts.strings(width)[first].view(np.uint8).reshape(-1, width)
     content *= np.tri(width, dtype=np.uint8)[n_windows + plan.window - 2]
     keys = np.column_stack([n_windows.astype(np.uint8), content]).ravel().view(plan.context["key"])
-    places = starts[stretch] + first - stretches.bounds[stretch]
+    places = stretches.locate(elected.text[suffix], first)
 
     local = _context_owners(plan)
-    documents = documents_of(batch).take(row[stretch])
-    yield from local.add(records_of(plan.context, keys, documents, places, groups >> np.uint64(32)))
-    yield plan.shards.pack(local.owned, local.owned["group"].astype(np.uint64) << np.uint64(32))
+    yield from local.add(records_of(plan.context, keys, *places, groups >> np.uint64(32)))
+    yield Parcel(local.owned, local.owned["group"].astype(np.uint64) << np.uint64(32))
 
 
 class _ComparisonShard:
@@ -180,10 +219,10 @@ class _ComparisonShard:
     def __init__(self, plan: _Plan) -> None:
         self._plan, self._contexts = plan, _context_owners(plan)
 
-    def add(self, records: np.ndarray) -> Packed:
+    def add(self, records: np.ndarray) -> Parcels:
         return self._contexts.add(records)
 
-    def finish(self) -> Packed:
+    def finish(self) -> Parcels:
         contexts = self._contexts.owned
         contexts = contexts.take(np.argsort(contexts["group"], kind="stable"))
         bounds, ids = group_bounds(contexts["group"]), contexts["document"]["id"]
@@ -192,10 +231,10 @@ class _ComparisonShard:
 
         bounds = group_bounds(contexts["group"])
         cuts = bounds[group_bounds(bounds_of(_n_windows(contexts))[bounds[:-1]] // _WINDOWS_AT_ONCE)]
-        for start, end in zip(cuts, cuts[1:]):
+        for start, end in pairwise(cuts):
             yield from self._compare_windows(contexts[start:end])
 
-    def _compare_windows(self, contexts: np.ndarray) -> Packed:
+    def _compare_windows(self, contexts: np.ndarray) -> Parcels:
         window, n_windows = self._plan.window, _n_windows(contexts)
         context, shift = np.repeat(np.arange(len(contexts)), n_windows), ranges(np.zeros_like(n_windows), n_windows)
         laid_out = np.arange(len(contexts) + 1) * contexts.dtype["key"].itemsize
@@ -203,7 +242,7 @@ class _ComparisonShard:
         keys = content.strings(window)[laid_out[context] + 1 + shift].view(f"S{window}")
         layout = occurrence_type(keys.dtype)
         windows = records_of(layout, keys, contexts["document"].take(context), contexts["start"][context] + shift)
-        return FirstOwners(self._plan.shards, layout, lambda _: window).add(windows)
+        return FirstOwners(layout, lambda _: window).add(windows)
 
 
 def _cut_bytes(batch: pa.RecordBatch) -> list[object]:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marketflow.llm import queries
+from marketflow.llm import queries, suffix_dedup
 from marketflow.llm.repeats import DOCUMENT, occurrence_type, records_of
 from marketflow.llm.substring_dedup import CountMinSketch, remove_repeated_windows
 from marketflow.llm.suffix_dedup import remove_repeated_bytes
@@ -70,6 +70,12 @@ def test_repeated_bytes_are_those_of_the_dictionary(spark, length, settings):
     assert collected(remove_repeated_bytes(table(spark, rows), length, **settings)) == unordered(by_bytes(rows, length))
 
 
+def test_naming_no_crowded_suffix_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "MAX_CROWDED", 0)
+    rows = tangled_rows()
+    assert collected(remove_repeated_bytes(table(spark, rows))) == unordered(by_bytes(rows, 50))
+
+
 @pytest.mark.parametrize("length, settings", [(50, {}), (50, {"counters_per_byte": 0, "shard_bytes": 9000}), (3, {})])
 def test_repeated_windows_are_those_of_the_dictionary_even_with_a_full_sketch(spark, length, settings):
     rows = tangled_rows()
@@ -78,8 +84,8 @@ def test_repeated_windows_are_those_of_the_dictionary_even_with_a_full_sketch(sp
 
 
 @pytest.mark.parametrize("operator, expected", [(remove_repeated_bytes, by_bytes), (remove_repeated_windows, by_words)])
-def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark, operator, expected):
-    rows = [(1, prose(1, 70)), (2, f"{prose(2, 180_000)} {prose(1, 70)}"), (3, prose(2, 180_000)[-600:])]
+def test_very_long_texts_and_repeats_are_followed_to_their_end(spark, operator, expected):
+    rows = [(1, prose(1, 70)), (2, f"{prose(2, 180_000)} {prose(1, 70)}"), (3, prose(2, 180_000)[600:])]
     assert collected(operator(table(spark, rows))) == unordered(expected(rows, 50))
 
 
