@@ -88,9 +88,10 @@ class Shards:
 
     @classmethod
     def for_corpus(cls, corpus: DataFrame, shard_bytes: int) -> Shards:
-        """Enough shards for each to stand for at most ``shard_bytes`` of text, and for all tasks to have work."""
+        """Enough shards for each to stand for at most ``shard_bytes`` of text, and equally many for every task."""
         total = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        count = max(-(-total // shard_bytes), task_count(corpus.sparkSession))
+        n_tasks = task_count(corpus.sparkSession)
+        count = n_tasks * max(-(-total // (shard_bytes * n_tasks)), 1)
         return cls(count, -(-total // count))
 
     def scatter(self, rows: DataFrame, emit: Callable[[pa.RecordBatch], Parcels]) -> DataFrame:
