@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import computed_here
 from marketflow.functions.draws import SEED
-from marketflow.session import task_count
+from marketflow.session import materialize, task_count
 
 BLOCK = "_block"
 # The block number throughout a series that has no cuts.
@@ -30,14 +30,17 @@ _MIN_BLOCK_ROWS = 5_000
 _MAX_BLOCKS = 200_000
 _BLOCKS_PER_TASK = 6
 _SAMPLES_PER_BLOCK = 32
+_SAMPLES_PER_SORT = 50_000
 
 
-def choose_block_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """Measure the series and return the rows per block, or None if none exceeds a task's fair share."""
-    spark = rows.sparkSession
+def measure_series(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The rows of all series together, and those of the longest."""
     total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return None
+    return total or 0, longest or 0
+
+
+def choose_block_rows(spark: SparkSession, total: int, longest: int) -> int | None:
+    """The rows per block, or None if no series exceeds a task's fair share."""
     if requested := spark.conf.get(BLOCK_ROWS_SETTING, None):
         tolerated = block_rows = int(requested)
     else:
@@ -62,16 +65,23 @@ class Cuts:
     has_hot_ties: bool
 
     @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> Cuts:
-        """Choose a cut about every ``block_rows`` rows of each series."""
+    def sample(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int, longest: int = 0
+    ) -> Cuts:
+        """Choose a cut about every ``block_rows`` rows of each series.
+
+        Where the ``longest`` series leaves a large sample, that is cut in turn, so that many tasks sort it.
+        """
         stride = min(_SAMPLES_PER_BLOCK, block_rows)
+        drawn, runs = rows.select(*keys, F.struct(*order).alias("_point")).sample(stride / block_rows, SEED), keys
+        if longest * stride / block_rows > _SAMPLES_PER_SORT:
+            drawn, runs = materialize(drawn), [*keys, BLOCK]
+            drawn = cls.sample(drawn, keys, ["_point"], _SAMPLES_PER_SORT).number_blocks(drawn)
         chosen = (
-            rows.select(*keys, F.struct(*order).alias("_place"))
-            .sample(stride / block_rows, SEED)
-            .withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
+            drawn.withColumn("_number", F.row_number().over(Window.partitionBy(*runs).orderBy("_point")))
             .where(F.col("_number") % stride == 0)
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("_place")).alias("_cuts"), F.count("*").alias("_n_chosen"))
+            .agg(F.sort_array(F.collect_set("_point")).alias("_cuts"), F.count("*").alias("_n_chosen"))
         )
         frozen = chosen.toArrow()
         n_distinct = pc.list_value_length(frozen["_cuts"]).to_numpy()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketflow.functions.columns import ColumnOrName
-from marketflow.operators.blocks import BLOCK, UNCUT, Cuts, choose_block_rows
+from marketflow.operators.blocks import BLOCK, UNCUT, Cuts, choose_block_rows, measure_series
 from marketflow.operators.scans import Reach, Scan, row_count
 from marketflow.session import materialize, task_count
 
@@ -48,9 +48,10 @@ class Series:
         the sort anyway and are dropped there. Only a group of copies too large for one block is
         aggregated beforehand, at the price of a shuffle of its own.
         """
-        block_rows = choose_block_rows(rows, keys)
+        total, longest = measure_series(rows, keys)
+        block_rows = choose_block_rows(rows.sparkSession, total, longest)
         if block_rows:
-            cuts = Cuts.sample(rows, keys, order, block_rows)
+            cuts = Cuts.sample(rows, keys, order, block_rows, longest)
             rows = cuts.number_blocks(rows.distinct() if distinct and cuts.has_hot_ties else rows)
         series = cls(rows, tuple(keys), tuple(order), value, block_rows)
         return series._without_copies() if distinct else series
