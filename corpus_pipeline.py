@@ -6,8 +6,15 @@ last return the columns of ``documents``. Any other column is dropped, and an em
 
 from __future__ import annotations
 
+import argparse
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketflow.llm.decontamination import drop_contaminated
 from marketflow.llm.quality import drop_poor_documents
@@ -15,7 +22,8 @@ from marketflow.llm.queries import MIN_QUALITY, fit_to_training_labels, read_voc
 from marketflow.llm.simhash import drop_near_duplicates
 from marketflow.llm.tables import read_documents, read_table
 from marketflow.llm.tokenization import encode_texts
-from marketflow.session import work_folder
+from marketflow.session import build_session, work_folder
+from marketflow.sources.folders import Folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -57,11 +65,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table through all stages. Each result is written to the shared folder and read again."""
-    docs, folder = read_documents(spark, sf_dir), work_folder(spark, "corpus")
+class Saved(NamedTuple):
+    """The result of a ``stage``: the ``path`` of its Parquet files, and the ``rows`` read from there."""
+
+    stage: str
+    path: str
+    rows: DataFrame
+
+
+def run_stages(spark: SparkSession, sf_dir: str, folder: str) -> Iterator[Saved]:
+    """Take the ``documents`` table through all stages, writing each result under ``folder`` and reading it again.
+
+    Stages that the folder already holds are not run again, so a stopped run goes on where it was. Each attempt
+    writes to a place of its own and counts only once it is whole. A folder begun on other tables is refused.
+    """
+    docs, source = read_documents(spark, sf_dir), Folder(spark, sf_dir).uri()
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+        attempts = Folder(spark, folder) / name
+        if not attempts.is_complete():
+            result, attempt = stage(spark, docs, sf_dir), uuid.uuid4().hex
+            result.write.parquet((attempts / attempt).path)
+            attempts.mark_complete(json.dumps({"source": source, "attempt": attempt, "schema": result.schema.json()}))
+        note = json.loads(attempts.completion_note())
+        if note["source"] != source:
+            raise ValueError(f"{folder} holds the results of {note['source']}; take another folder for {source}")
+        path = (attempts / note["attempt"]).path
+        docs = spark.read.schema(StructType.fromJson(json.loads(note["schema"]))).parquet(path)
+        yield Saved(name, path, docs)
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """The tokens of the documents that pass all stages. Without a lasting ``folder``, they go to the shared one."""
+    *_, last = run_stages(spark, sf_dir, folder or work_folder(spark, "corpus"))
+    return last.rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, redact and encode a corpus.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where every stage keeps its result; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    for saved in run_stages(build_session(), options.data, options.folder):
+        print(saved.stage, saved.rows.count(), saved.path, sep="\t", flush=True)
+
+
+if __name__ == "__main__":
+    main()
