@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ import corpus_pipeline
 from marketflow.llm.queries import read_vocabulary
 from marketflow.llm.tokenization import decode_ids
 from marketflow.session import arrow_schema
+from marketflow.sources.folders import Folder
 from tests.llm.corpora import ODD_ROWS, SCHEMAS, prose, table, unordered
 
 # The credential and the corrupted texts are made up for the test.
@@ -43,6 +46,28 @@ def test_clean_documents_reach_the_tokens_and_nothing_else_does(spark, corpus):
     assert texts == CLEAN | {63: WITH_SECRET[63].replace(SECRET, "[REDACTED]")}
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, corpus, tmp_path, monkeypatch, capsys):
+    def stop_before_third_is_whole(folder, note):
+        if folder.path.endswith("benchmark_decontamination"):
+            raise InterruptedError
+        mark_complete(folder, note)
+
+    mark_complete = Folder.mark_complete
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Folder, "mark_complete", stop_before_third_is_whole)
+        corpus_pipeline.run(spark, corpus, str(tmp_path))
+
+    corpus_pipeline.main([corpus, str(tmp_path)])
+    names, counts, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert counts == ("44", "42", "41", "41", "41")
+    assert [len(list((tmp_path / name).glob("*/_SUCCESS"))) for name in names] == [1, 1, 2, 1, 1]
+    assert sorted(pq.read_table(paths[-1])["doc_id"].to_pylist()) == [*CLEAN, *WITH_SECRET]
+
+    other_tables = shutil.copytree(corpus, tmp_path / "other_tables")
+    with pytest.raises(ValueError, match="another folder"):
+        corpus_pipeline.run(spark, str(other_tables), str(tmp_path))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, corpus, name, stage):
     result = stage(spark, table(spark, [], SCHEMAS["documents"]), corpus)
