@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import finite_or_null
 from marketflow.operators.scaling import attach_scalers
+from marketflow.session import local_table
 from marketflow.sources.maintained import BatchLog, VersionedTable
 from marketflow.sources.price_files import read_files, valid_prices
 from marketflow.sources.tables import TICK_ORDER, usable_ticks
+from marketflow.streaming.feeds import read_feed, unwatched_files
 from marketflow.streaming.job import LiveJob, is_on_time
 from marketflow.streaming.memory import TICK_FIELDS, Receipts
 
 ACCEPTED = "accepted"
 
+_PATHS = "path STRING"
 _PLACED_PRICE = "STRUCT<ts: TIMESTAMP_NTZ, tick_id: BIGINT, price: DOUBLE>"
 
 
 class PriceFileLoader(LiveJob):
-    """Appends the valid lines of each price file of ``watch_landing_folder`` to the table ``prices``."""
+    """Appends the valid lines of each price file of ``watch_landing_folder`` to the table ``prices``.
+
+    Files that the stream cannot see are entered once in the table ``announced``, which is read as a second stream.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "file_name STRING, symbol STRING, trade_date DATE, close_price DOUBLE"
         self._prices = BatchLog(self.folder / "prices", schema)
+        self._announced = self.folder / "announced"
 
     def stream(self, files: DataFrame) -> DataFrame:
-        return files
+        self._announced.create()
+        if paths := unwatched_files(files):
+            present = local_table(self.spark, [{"path": path} for path in paths], _PATHS)
+            if not (new := present.subtract(self.spark.read.schema(_PATHS).parquet(self._announced.path))).isEmpty():
+                new.write.parquet(self._announced.path, mode="append")
+        return files.union(read_feed(self.spark, self._announced.path, _PATHS))
+
+    def keep_up(self, *feeds: DataFrame, every: timedelta) -> None:
+        self._catch_up_repeatedly(feeds, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Spark lists a batch's files twice if one name holds a wildcard.
