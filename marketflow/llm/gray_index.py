@@ -6,13 +6,17 @@ common ``zeros``. Bits on which two nodes contradict each other separate every p
 on the way down, so a pair of nodes is dropped as soon as they pass the limit. The idea is the HA-index of
 Tang et al., "Efficient Processing of Hamming-Distance-Based Similarity-Search Queries Over MapReduce" (2015).
 
+The nodes near the root know only high bits. If the whole limit could be spent there, a page of a large corpus would
+meet hundreds of others. So a second tree holds the fingerprints with their halves exchanged, and each tree allows
+only its share of the limit in its high half. A near pair cannot exceed both shares, so one of the trees finds it.
+
 Spark sorts the fingerprints into pages of bounded size and walks the tree above the pages with joins.
 Tasks walk the trees inside the pairs of pages that remain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,9 @@ from marketflow.llm.staging import staged
 from marketflow.llm.texts import record_batch
 from marketflow.session import arrow_schema, task_count
 
-_PAGES = "part INT, place INT, ones BIGINT, zeros BIGINT, entries BINARY"
+_PAGES = "tree INT, part INT, place INT, ones BIGINT, zeros BIGINT, entries BINARY"
 _ENTRY = np.dtype([("bits", "<u8"), ("id", "<i8")])
+_HALF_BITS = 32
 _FAN_OUT_BITS = 5
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -47,28 +52,38 @@ def near_links(fingerprints: DataFrame, max_distance: int, page_size: int = 16_3
     pages = staged(_pages(fingerprints, page_size))
     extent = pages.agg(F.max("part").alias("part"), F.max("place").alias("place")).first()
     n_parts, n_places = (extent.part or 0) + 1, (extent.place or 0) + 1
-    pages = pages.withColumn("node", F.col("part").cast("long") * n_places + F.col("place"))
-
-    pairs = _near_pages(pages.select("node", "ones", "zeros"), n_parts * n_places, max_distance)
+    n_levels = max(-(-(n_parts * n_places - 1).bit_length() // _FAN_OUT_BITS), 1)
+    root = F.shiftleft(F.col("tree").cast("long"), n_levels * _FAN_OUT_BITS)
+    pages = pages.withColumn("node", root + F.col("part").cast("long") * n_places + F.col("place"))
+
+    high_limits = [max_distance // 2, (max_distance - 1) // 2]
+    pairs = _near_pages(pages.select("node", "ones", "zeros"), n_levels, max_distance, high_limits)
+    # A pair of numbers is tiny beside the work that it stands for, so its size must not decide the number of tasks.
+    pairs = pairs.repartition(task_count(pages.sparkSession), "left", "right")
     for side in ("left", "right"):
         pairs = pairs.join(pages.select(F.col("node").alias(side), F.col("entries").alias(f"{side}_entries")), side)
     output = arrow_schema(LINKS)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for pair in zip(*batch.columns):
+            for high_limit, *pair in zip(*batch.columns):
                 left, right = (np.frombuffer(page.as_buffer(), _ENTRY) for page in pair)
                 nodes = parents = np.empty(0, np.int64)
-                for i, j in near_pairs(left["bits"], right["bits"], max_distance):
+                for i, j in near_pairs(left["bits"], right["bits"], max_distance, high_limit.as_py()):
                     nodes, parents = local_stars(np.append(nodes, left["id"][i]), np.append(parents, right["id"][j]))
                 if len(nodes):
                     yield record_batch([nodes, parents], output)
 
-    return pairs.select("left_entries", "right_entries").mapInArrow(link, LINKS)
+    return pairs.select("high_limit", "left_entries", "right_entries").mapInArrow(link, LINKS)
+
 
+def near_pairs(
+    left: np.ndarray, right: np.ndarray, max_distance: int, high_limit: int = _HALF_BITS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all pairs within ``max_distance`` from two pages in Gray order, a bounded number at a time.
 
-def near_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of all pairs within ``max_distance`` from two pages in Gray order, a bounded number at a time."""
+    At most ``high_limit`` of a pair's differences may lie in the high half.
+    """
     height = (max(len(left), len(right)) - 1).bit_length()
     left_tree, right_tree = _tree(left, height), _tree(right, height)
     waiting = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
@@ -77,6 +92,7 @@ def near_pairs(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterat
         (left_ones, left_zeros), (right_ones, right_zeros) = left_tree[level], right_tree[level]
         conflicts = (left_ones[i] & right_zeros[j]) | (left_zeros[i] & right_ones[j])
         is_near = (np.bitwise_count(conflicts) <= max_distance) & (i << level < len(left)) & (j << level < len(right))
+        is_near &= np.bitwise_count(conflicts >> np.uint64(_HALF_BITS)) <= high_limit
         i, j = i[is_near], j[is_near]
         if level == 0:
             yield i, j
@@ -97,19 +113,23 @@ def _tree(bits: np.ndarray, height: int) -> list[Level]:
 
 
 def _pages(fingerprints: DataFrame, page_size: int) -> DataFrame:
-    """The fingerprints in Gray order, cut into pages that are numbered by partition and place in it."""
-    ranked = fingerprints.select("bits", "id", gray_rank(F.col("bits")).alias("rank"))
-    ordered = ranked.repartitionByRange("rank").sortWithinPartitions("rank")
+    """Each tree's fingerprints in Gray order, cut into pages that are numbered by partition and place in it."""
+    exchanged = F.shiftleft("bits", _HALF_BITS).bitwiseOR(F.shiftrightunsigned("bits", _HALF_BITS))
+    in_both = fingerprints.select("id", F.posexplode(F.array("bits", exchanged)).alias("tree", "bits"))
+    ranked = in_both.withColumn("rank", gray_rank(F.col("bits")))
+    ordered = ranked.repartitionByRange("tree", "rank").sortWithinPartitions("tree", "rank")
     output = arrow_schema(_PAGES)
 
     def paginate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place, rows in enumerate(_regrouped(batches, page_size)):
-            bits, part = rows["bits"].to_numpy(), rows["part"][0].as_py()
-            entries = np.rec.fromarrays([bits.view(np.uint64), rows["id"].to_numpy()], _ENTRY)
-            page = [part, place, np.bitwise_and.reduce(bits), np.bitwise_and.reduce(~bits), entries.tobytes()]
-            yield record_batch([[value] for value in page], output)
+            trees, part = rows["tree"].to_numpy(), rows["part"][0].as_py()
+            for tree in np.unique(trees):
+                bits, ids = (rows[name].to_numpy()[trees == tree] for name in ("bits", "id"))
+                entries = np.rec.fromarrays([bits.view(np.uint64), ids], _ENTRY)
+                page = [tree, part, place, np.bitwise_and.reduce(bits), np.bitwise_and.reduce(~bits), entries.tobytes()]
+                yield record_batch([[value] for value in page], output)
 
-    return ordered.select("bits", "id", F.spark_partition_id().alias("part")).mapInArrow(paginate, _PAGES)
+    return ordered.select("tree", "bits", "id", F.spark_partition_id().alias("part")).mapInArrow(paginate, _PAGES)
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -124,17 +144,22 @@ def _regrouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
-def _near_pages(pages: DataFrame, n_numbers: int, max_distance: int) -> DataFrame:
-    """The pairs of page numbers (``left`` <= ``right``) that survive the descent from the root."""
+def _near_pages(pages: DataFrame, n_levels: int, max_distance: int, high_limits: Sequence[int]) -> DataFrame:
+    """The pairs of page numbers (``left`` <= ``right``) that survive the descent from a root, with its ``high_limit``.
+
+    The roots are numbered from 0, and a child's number is its parent's followed by ``_FAN_OUT_BITS`` more bits.
+    """
     spark = pages.sparkSession
     pages = staged(pages.coalesce(task_count(spark)))
-    pairs = spark.range(1, numPartitions=1).select(F.col("id").alias("left"), F.col("id").alias("right"))
-    for shift in reversed(range(0, max((n_numbers - 1).bit_length(), 1), _FAN_OUT_BITS)):
+    pairs = spark.range(len(high_limits), numPartitions=1).select("id", "id", F.lit(high_limits)[F.col("id")])
+    conflicts = F.expr("left_ones & right_zeros | left_zeros & right_ones")
+    is_near = F.bit_count(conflicts) <= max_distance
+    is_near &= F.bit_count(F.shiftrightunsigned(conflicts, _HALF_BITS)) <= F.col("high_limit")
+    for shift in reversed(range(0, n_levels * _FAN_OUT_BITS, _FAN_OUT_BITS)):
         nodes = pages.groupBy(F.shiftright("node", shift).alias("node")).agg(F.bit_and("ones"), F.bit_and("zeros"))
         children = nodes.withColumn("parent", F.shiftright("node", _FAN_OUT_BITS))
-        pairs = pairs.toDF("left_parent", "right_parent")
+        pairs = pairs.toDF("left_parent", "right_parent", "high_limit")
         for side in ("left", "right"):
             pairs = pairs.join(children.toDF(side, f"{side}_ones", f"{side}_zeros", f"{side}_parent"), f"{side}_parent")
-        conflicts = F.expr("bit_count(left_ones & right_zeros | left_zeros & right_ones)")
-        pairs = pairs.where((F.col("left") <= F.col("right")) & (conflicts <= max_distance)).select("left", "right")
+        pairs = pairs.where((F.col("left") <= F.col("right")) & is_near).select("left", "right", "high_limit")
     return pairs

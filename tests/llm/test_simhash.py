@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -88,6 +89,18 @@ def test_the_index_loses_no_link_at_any_depth(spark, max_distance, page_size):
     assert found == {node: least for node, least in components(prints, max_distance).items() if node != least}
 
 
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3, 4])
+def test_differences_may_fall_into_the_two_halves_in_any_way(spark, max_distance):
+    draw, rows, expected = random.Random(6), [], set()
+    for in_high, in_low, _ in product(range(6), range(6), range(10)):
+        if flipped := draw.sample(range(32, 64), in_high) + draw.sample(range(32), in_low):
+            bits, n = draw.getrandbits(64), len(rows)
+            rows += [(n, signed(bits)), (n + 1, signed(bits ^ sum(1 << bit for bit in flipped)))]
+            expected |= {(n + 1, n)} if len(flipped) <= max_distance else set()
+    links = near_links(table(spark, rows, "id BIGINT, bits BIGINT"), max_distance, page_size=16)
+    assert set(map(tuple, links.collect())) == expected
+
+
 def test_pages_of_different_sizes_give_exactly_the_near_pairs():
     prints = np.sort(np.array(wandering_fingerprints(700), np.uint64))
     left, right = prints[::3], prints
