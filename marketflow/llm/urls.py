@@ -9,7 +9,7 @@ import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow.llm.characters import count_of, entropy, share_of
@@ -28,6 +28,7 @@ UNWANTED_WORDS = """
 
 # A suffix's share of blocked URLs is drawn towards the overall share as if by this many more URLs.
 _PRIOR_URLS = 20
+_FOLDS = 5
 
 _SUFFIXES = ("top_level", "domain", "file_type")
 
@@ -64,17 +65,28 @@ def fit_url_model(labelled: DataFrame, max_per_label: int = 20_000, n_trees: int
 
     The suffix statistics cover all rows. The trees use at most ``max_per_label`` blocked and as many allowed
     ones. Without a blocked URL the model allows everything, and without an allowed one it blocks everything.
+
+    A training URL gets the statistics of the other folds. Those of all rows would give away its own label, and
+    the trees would learn nothing that holds for a new domain.
     """
     examples = labelled.select("url", F.col("is_blocked").cast("int").alias("label")).dropna(subset="label")
-    urls = _parsed(examples)
-    n_urls, block_rate = urls.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    by_suffix = urls.unpivot("label", list(_SUFFIXES), "kind", "suffix").groupBy("kind", "suffix")
-    smoothed = (F.sum("label") + _PRIOR_URLS * block_rate) / (F.count("*") + _PRIOR_URLS)
-    suffixes = staged(by_suffix.agg((F.count("*") / max(n_urls, 1)).alias("frequency"), smoothed.alias("block_rate")))
+    n_urls, block_rate = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    fold = F.pmod(F.hash("url"), F.lit(_FOLDS))
+    by_kind = _parsed(examples).withColumn("fold", fold).unpivot(["fold", "label"], list(_SUFFIXES), "kind", "suffix")
+    by_fold = by_kind.groupBy("kind", "suffix", "fold")
+    counts = staged(by_fold.agg(F.count("*").alias("seen"), F.sum("label").alias("blocked")))
+
+    def statistics(seen: Column, blocked: Column, out_of: float) -> list[Column]:
+        smoothed = (blocked + _PRIOR_URLS * block_rate) / (seen + _PRIOR_URLS)
+        return [(seen / max(out_of, 1)).alias("frequency"), smoothed.alias("block_rate")]
+
+    suffixes = staged(counts.groupBy("kind", "suffix").agg(*statistics(F.sum("seen"), F.sum("blocked"), n_urls)))
+    elsewhere = [F.sum(name).over(Window.partitionBy("kind", "suffix")) - F.col(name) for name in ("seen", "blocked")]
+    other_folds = counts.select("kind", "suffix", "fold", *statistics(*elsewhere, n_urls * (1 - 1 / _FOLDS)))
 
     features = url_features(block_rate)
-    chosen = per_label(examples, max_per_label)
-    sample = _with_statistics(_parsed(chosen), suffixes).select("url", "label", *_named(features))
+    chosen = _parsed(per_label(examples, max_per_label)).withColumn("fold", fold)
+    sample = _with_statistics(chosen, other_folds, "fold").select("url", "label", *_named(features))
     return UrlModel(fit_boosted(sample, list(features), n_trees, depth), suffixes, block_rate)
 
 
@@ -135,10 +147,10 @@ def _parsed(rows: DataFrame) -> DataFrame:
     return rows.withColumns(parts).withColumns(suffixes)
 
 
-def _with_statistics(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
+def _with_statistics(urls: DataFrame, suffixes: DataFrame, *keys: str) -> DataFrame:
     for kind in _SUFFIXES:
-        own = suffixes.where(F.col("kind") == kind).select("suffix", "frequency", "block_rate")
-        urls = look_up(urls, own.toDF(kind, f"{kind}_frequency", f"{kind}_block_rate"), [kind], "left")
+        own = suffixes.where(F.col("kind") == kind).select("suffix", *keys, "frequency", "block_rate")
+        urls = look_up(urls, own.toDF(kind, *keys, f"{kind}_frequency", f"{kind}_block_rate"), [kind, *keys], "left")
     return urls
 
 

@@ -61,6 +61,21 @@ def test_the_trees_judge_held_out_urls(spark, model):
     assert not re.search("Python|Pandas|Arrow", judged._jdf.queryExecution().executedPlan().toString())
 
 
+def test_domains_that_no_label_names_are_judged_by_how_they_are_written(spark):
+    def on_its_own_domain():
+        is_blocked = draw.random() < 0.5
+        name = "".join(draw.choices(string.ascii_lowercase + string.digits * 3 * is_blocked, k=14))
+        return f"https://{name}.test/", is_blocked
+
+    draw = random.Random(3)
+    labelled, unseen = ([on_its_own_domain() for _ in range(200)] for _ in range(2))
+    # With a few wrong labels, only a statistic that holds a URL's own label could fit them all.
+    labelled[:10] = [(url, not is_blocked) for url, is_blocked in labelled[:10]]
+    pages = table(spark, [(n, url) for n, (url, _) in enumerate(unseen)], PAGES)
+    judged = filter_urls(pages, fit_url_model(table(spark, labelled, LABELLED), n_trees=3)).collect()
+    assert sum((row.verdict == "block") == unseen[row.page_id][1] for row in judged) >= 0.9 * len(unseen)
+
+
 def test_the_longest_fitting_rule_decides_and_the_trees_decide_the_rest(spark, model):
     rules = queries.URL_RULES | {"a.test/": "allow", "test/xy": "block"}
     urls = [
