@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 from marketflow.models.lstm import LstmForecaster
 from marketflow.models.optimizer import Adam, fresh_state
+from marketflow.operators.preparation import prepare
+from marketflow.session import shared_folder
+from marketflow.training.per_series import SeriesForecasters
 from marketflow.training.windows import Training, Windows, train_shards
+from tests.helpers import series_of
 
 
 def prices(*shape):
@@ -28,3 +33,13 @@ def test_shards_share_their_steps_and_end_as_they_would_alone(monkeypatch):
         assert fit[:2] == (shard, alone[shard].loss)
         assert np.array_equal(fit.state, alone[shard].state)
     assert len(steps) == 13
+
+
+def test_short_series_leave_only_their_weights_on_disk(spark):
+    start, folder = LstmForecaster.untrained(2), Path(shared_folder(spark).removeprefix("file:"))
+    trainer = SeriesForecasters(prepare(series_of(spark, a=prices(60), b=prices(500))).rows, "symbol", start)
+    earlier = set(folder.iterdir())
+    fits = trainer.fit()
+    written = sum(file.stat().st_size for new in set(folder.iterdir()) - earlier for file in new.iterdir())
+    assert fits.count() == 2
+    assert written < 3 * start.weights.nbytes
