@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import tracemalloc
+from datetime import datetime
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from marketflow.models.lstm import LstmForecaster, ThroughTime
 from marketflow.models.optimizer import Adam, descend_together, fresh_state
 from marketflow.models.qnetwork import Backpropagation, QNetwork
+from marketflow.operators.forecasts import forecast_marked, with_forecasts
 from marketflow.operators.preparation import prepare
 from marketflow.session import shared_folder
+from marketflow.streaming.learning import PolicyLearning
+from marketflow.streaming.memory import TICK_FIELDS
 from marketflow.training.per_series import SeriesForecasters
 from marketflow.training.windows import Training, Windows, train_shards
-from tests.helpers import series_of
+from tests.helpers import assert_same_rows, rows_of, series_of, table_of
 
 
 def prices(*shape):
@@ -75,3 +82,35 @@ def test_a_batch_of_the_full_size_forecaster_reuses_its_arrays():
     first = objective([batch])[1].copy()
     assert peak_bytes(lambda: objective([batch])) < 2**20
     assert np.array_equal(objective([batch])[1], first)
+
+
+def live_input(spark):
+    """Forty ticks of one symbol, and a scaler that leaves their prices as they are."""
+    ticks = [(n, "A", datetime(2024, 1, 2, 12, 0, n), price) for n, price in enumerate(prices(40))]
+    scalers = table_of(spark, [("A", 0.0, 1.0)], "symbol STRING, lo DOUBLE, hi DOUBLE")
+    return table_of(spark, ticks, TICK_FIELDS), scalers
+
+
+@pytest.mark.parametrize("in_segments", [True, False])
+def test_marked_rows_get_the_forecasts_of_their_own_windows(spark, in_segments):
+    model = LstmForecaster.untrained(4, 3)
+    series = prepare(series_of(spark, a=prices(1_100), b=prices(4), flat=[2.0] * 9, unscaled=prices(9)))
+    series = series.with_columns(is_new=F.col("idx") % 7 > 0)
+    scalers = series.rows.where("symbol != 'unscaled'").select("symbol", "lo", "hi").distinct()
+    given = model if in_segments else SimpleNamespace(window_len=4, predict=model.predict)
+    found = forecast_marked(series, "is_new", scalers, given)
+    expected = with_forecasts(series, model).rows.where("is_new AND idx >= 4 AND symbol != 'unscaled'")
+    assert_same_rows(found, rows_of(expected, *found.columns), 1e-13)
+
+
+def test_ticks_that_explore_are_not_shown_to_the_policy(spark, tmp_path):
+    class Unasked(QNetwork):
+        def evaluate(self, states):
+            if len(states):
+                raise ValueError("the policy was asked")
+            return np.empty((0, 3))
+
+    ticks, scalers = live_input(spark)
+    job = PolicyLearning(spark, str(tmp_path), LstmForecaster.untrained(4, 3), Unasked.untrained(4), scalers)
+    job.advance(ticks, 0)
+    assert job.decisions.read().count() == 36
