@@ -21,7 +21,9 @@ from marketflow.operators.preparation import prepare
 from marketflow.session import shared_folder
 from marketflow.streaming.learning import PolicyLearning
 from marketflow.streaming.memory import TICK_FIELDS
+from marketflow.training import memory
 from marketflow.training.per_series import SeriesForecasters
+from marketflow.training.policy import Learning
 from marketflow.training.windows import Training, Windows, train_shards
 from tests.helpers import assert_same_rows, rows_of, series_of, table_of
 
@@ -114,3 +116,14 @@ def test_ticks_that_explore_are_not_shown_to_the_policy(spark, tmp_path):
     job = PolicyLearning(spark, str(tmp_path), LstmForecaster.untrained(4, 3), Unasked.untrained(4), scalers)
     job.advance(ticks, 0)
     assert job.decisions.read().count() == 36
+
+
+def test_the_shards_of_a_replay_fill_one_wave_of_tasks(spark, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    segments = [(key, 0, 1, True, [1.0] * 5, [1.0] * 5, [0] * 5, [0.0] * 5, 0, 1) for key in range(50 * n_cores)]
+    stored = table_of(spark, segments, f"key INT, {memory.SEGMENT_FIELDS}, new_from BIGINT, new_until BIGINT")
+    monkeypatch.setattr(memory, "shard_count", lambda *_: 3 * n_cores)
+    monkeypatch.setattr(memory, "fit_pass", lambda shards, *_: shards)
+    shards = memory.Replay().fit(stored, ["key"], len(segments), None, None, Learning(), 1)
+    places = rows_of(shards.select("shard", F.spark_partition_id()).distinct())
+    assert places == [(shard, shard % n_cores) for shard in range(3 * n_cores)]
