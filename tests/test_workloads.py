@@ -127,3 +127,13 @@ def test_the_shards_of_a_replay_fill_one_wave_of_tasks(spark, monkeypatch):
     shards = memory.Replay().fit(stored, ["key"], len(segments), None, None, Learning(), 1)
     places = rows_of(shards.select("shard", F.spark_partition_id()).distinct())
     assert places == [(shard, shard % n_cores) for shard in range(3 * n_cores)]
+
+
+def test_a_state_that_many_episodes_pass_through_is_valued_once(monkeypatch):
+    steps = {"price": prices(104), "predicted": -prices(104), "action_code": [0] * 104, "reward": [0.0] * 104}
+    run = {"run": 0, "run_from": 900, "run_until": 1_000, "ends_episode": True, **steps}
+    runs = pa.Table.from_pylist([run | {"first_clock": at, "end_clock": at + 100} for at in range(0, 1_000, 100)])
+    valued, evaluate = [], QNetwork.evaluate
+    monkeypatch.setattr(QNetwork, "evaluate", lambda policy, states: valued.extend(states) or evaluate(policy, states))
+    batches = list(memory.Replay().draw(runs, QNetwork.untrained(3), Learning(), np.random.default_rng(0)))
+    assert len(batches) == len(valued) == 100
