@@ -21,7 +21,7 @@ from marketflow.operators.preparation import prepare
 from marketflow.session import shared_folder
 from marketflow.streaming.learning import PolicyLearning
 from marketflow.streaming.memory import TICK_FIELDS
-from marketflow.training import memory
+from marketflow.training import forecaster, memory
 from marketflow.training.per_series import SeriesForecasters
 from marketflow.training.policy import Learning
 from marketflow.training.windows import Training, Windows, train_shards
@@ -137,3 +137,15 @@ def test_a_state_that_many_episodes_pass_through_is_valued_once(monkeypatch):
     monkeypatch.setattr(QNetwork, "evaluate", lambda policy, states: valued.extend(states) or evaluate(policy, states))
     batches = list(memory.Replay().draw(runs, QNetwork.untrained(3), Learning(), np.random.default_rng(0)))
     assert len(batches) == len(valued) == 100
+
+
+def test_a_forecaster_resumed_on_fewer_tasks_ends_with_the_same_weights(spark, tmp_path, monkeypatch):
+    def in_one_task(rows, shard, *_):
+        return rows.withColumn("shard", shard).repartition(1)
+
+    rows = prepare(series_of(spark, a=prices(3_000))).rows
+    fit = partial(forecaster.fit_forecaster, rows, ["symbol"], LstmForecaster.untrained(4, 8))
+    whole, _ = fit(f"{tmp_path}/whole", Training(epochs=2))
+    fit(f"{tmp_path}/parts", Training(epochs=1))
+    monkeypatch.setattr(forecaster, "deal_shards", in_one_task)
+    assert np.array_equal(fit(f"{tmp_path}/parts", Training(epochs=2))[0].weights, whole.weights)
