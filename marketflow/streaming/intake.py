@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketflow.functions.numbers import finite_or_null
 from marketflow.operators.scaling import attach_scalers
-from marketflow.session import local_table
+from marketflow.session import configured, local_table
 from marketflow.sources.maintained import BatchLog, VersionedTable
 from marketflow.sources.price_files import read_files, valid_prices
 from marketflow.sources.tables import TICK_ORDER, usable_ticks
@@ -19,6 +19,7 @@ from marketflow.streaming.memory import TICK_FIELDS, Receipts
 
 ACCEPTED = "accepted"
 
+_FILE_OPENING_BYTES = 32 * 2**10
 _PATHS = "path STRING"
 _PLACED_PRICE = "STRUCT<ts: TIMESTAMP_NTZ, tick_id: BIGINT, price: DOUBLE>"
 
@@ -43,6 +44,16 @@ class PriceFileLoader(LiveJob):
                 new.write.parquet(self._announced.path, mode="append")
         return files.union(read_feed(self.spark, self._announced.path, _PATHS))
 
+    def catch_up(self, *feeds: DataFrame) -> None:
+        # By default Spark lists each file in a task of its own and reads only a few per task. Every task reports
+        # kilobytes of metrics, which would outweigh the files themselves.
+        many_files_per_task = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": _FILE_OPENING_BYTES,
+        }
+        with configured(self.spark, many_files_per_task):
+            super().catch_up(*feeds)
+
     def keep_up(self, *feeds: DataFrame, every: timedelta) -> None:
         self._catch_up_repeatedly(feeds, every)
 

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from marketflow.models.lstm import LstmForecaster, ThroughTime
@@ -19,6 +20,8 @@ from marketflow.models.qnetwork import Backpropagation, QNetwork
 from marketflow.operators.forecasts import forecast_marked, with_forecasts
 from marketflow.operators.preparation import prepare
 from marketflow.session import shared_folder
+from marketflow.streaming.feeds import watch_landing_folder
+from marketflow.streaming.intake import PriceFileLoader
 from marketflow.streaming.learning import PolicyLearning
 from marketflow.streaming.memory import TICK_FIELDS
 from marketflow.training import forecaster, memory
@@ -149,3 +152,19 @@ def test_a_forecaster_resumed_on_fewer_tasks_ends_with_the_same_weights(spark, t
     fit(f"{tmp_path}/parts", Training(epochs=1))
     monkeypatch.setattr(forecaster, "deal_shards", in_one_task)
     assert np.array_equal(fit(f"{tmp_path}/parts", Training(epochs=2))[0].weights, whole.weights)
+
+
+def test_the_loader_takes_many_small_files_in_few_tasks(spark, tmp_path):
+    def tasks_so_far():
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    landing, n_files = tmp_path / "landing", 30 * max(2, spark.sparkContext.defaultParallelism)
+    landing.mkdir()
+    for number in range(n_files):
+        (landing / f"{number}.csv").write_text("Date,Close\n2024-01-02,1\n")
+    job, before = PriceFileLoader(spark, f"{tmp_path}/job"), tasks_so_far()
+    opening_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    job.catch_up(watch_landing_folder(spark, str(landing)))
+    assert tasks_so_far() - before < n_files / 2
+    assert job.result().count() == n_files
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == opening_cost
