@@ -28,6 +28,7 @@ from marketflow.training import forecaster, memory
 from marketflow.training.per_series import SeriesForecasters
 from marketflow.training.policy import Learning
 from marketflow.training.windows import Training, Windows, train_shards
+from tests.brute_force import lstm_output
 from tests.helpers import assert_same_rows, rows_of, series_of, table_of
 
 
@@ -168,3 +169,13 @@ def test_the_loader_takes_many_small_files_in_few_tasks(spark, tmp_path):
     assert tasks_so_far() - before < n_files / 2
     assert job.result().count() == n_files
     assert spark.conf.get("spark.sql.files.openCostInBytes") == opening_cost
+
+
+def test_forecasts_ahead_end_at_their_row_and_visit_python_once(spark, capsys):
+    model, values = LstmForecaster.untrained(4, 3), prices(1_100)
+    series = series_of(spark, A=values).indexed().with_columns(is_new=F.lit(True))
+    found = forecast_marked(series, "is_new", live_input(spark)[1], model, ahead=True).select("time", "predicted")
+    expected = lstm_output(model.tensors(), np.lib.stride_tricks.sliding_window_view(values, 4))
+    assert_same_rows(found, enumerate(expected, 3), 1e-13)
+    found.limit(2_000).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
