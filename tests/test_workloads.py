@@ -14,6 +14,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from marketflow.jobs.trade import follow_policy
 from marketflow.models.lstm import LstmForecaster, ThroughTime
 from marketflow.models.optimizer import Adam, descend_together, fresh_state
 from marketflow.models.qnetwork import Backpropagation, QNetwork
@@ -179,3 +180,24 @@ def test_forecasts_ahead_end_at_their_row_and_visit_python_once(spark, capsys):
     assert_same_rows(found, enumerate(expected, 3), 1e-13)
     found.limit(2_000).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def segments_only(model):
+    """The forecaster without its means to score single windows."""
+    return SimpleNamespace(window_len=model.window_len, predict_along=model.predict_along)
+
+
+def best_codes(model, policy, values, lo, hi):
+    """The policy's choice at every price that has a window before it."""
+    windows = np.lib.stride_tricks.sliding_window_view(values[:-1], model.window_len)
+    predicted = lstm_output(model.tensors(), (windows - lo) / (hi - lo)) * (hi - lo) + lo
+    return policy.evaluate(np.column_stack([windows, predicted])).argmax(axis=1).tolist()
+
+
+def test_a_policy_is_followed_from_forecasts_of_whole_segments(spark, either_way):
+    model, policy, values = LstmForecaster.untrained(4, 3), QNetwork.untrained(4), 100 * prices(600) - 50
+    prepared = prepare(series_of(spark, a=values, short=prices(5)))
+    steps = follow_policy(prepared, segments_only(model), policy, "split")
+    codes = best_codes(model, policy, values, values.min(), values.max())
+    splits = ["train"] * 420 + ["validation"] * 90 + ["test"] * 90
+    assert rows_of(steps.rows, "idx", "split", "action_code") == list(zip(range(4, 599), splits[4:], codes))
