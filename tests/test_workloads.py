@@ -14,7 +14,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from marketflow.jobs.trade import follow_policy
+from marketflow.jobs.trade import follow_policy, publish_policy_profits
 from marketflow.models.lstm import LstmForecaster, ThroughTime
 from marketflow.models.optimizer import Adam, descend_together, fresh_state
 from marketflow.models.qnetwork import Backpropagation, QNetwork
@@ -201,3 +201,15 @@ def test_a_policy_is_followed_from_forecasts_of_whole_segments(spark, either_way
     codes = best_codes(model, policy, values, values.min(), values.max())
     splits = ["train"] * 420 + ["validation"] * 90 + ["test"] * 90
     assert rows_of(steps.rows, "idx", "split", "action_code") == list(zip(range(4, 599), splits[4:], codes))
+
+
+def test_profits_are_published_from_forecasts_of_whole_segments(spark, tmp_path):
+    model, policy = LstmForecaster.untrained(4, 3), QNetwork.untrained(4)
+    series = series_of(spark, a=100 * prices(600) - 50, b=100 * prices(30) - 50)
+    prepared = prepare(series.with_columns(time=F.date_from_unix_date("time")))
+    in_segments, by_window = (
+        rows_of(publish_policy_profits(prepared, given, policy, "segment_profits", str(tmp_path)))
+        for given in (segments_only(model), SimpleNamespace(window_len=4, predict=model.predict))
+    )
+    assert len(in_segments) == 595
+    assert in_segments == by_window
