@@ -182,6 +182,16 @@ def test_forecasts_ahead_end_at_their_row_and_visit_python_once(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_scoring_holds_one_time_step_and_bears_prices_far_out_of_range(monkeypatch):
+    monkeypatch.setattr("marketflow.models.lstm.keep_scratch_memory", lambda: None)
+    model, windows = LstmForecaster.untrained(60), prices(64, 60)
+    assert peak_bytes(lambda: model.forecast(windows)) < 2**21
+    far_out = np.array([[1e9] * 60, [-1e9] * 60, [0.5] * 59 + [1e6]])
+    with np.errstate(over="ignore"):
+        expected = lstm_output(model.tensors(), far_out)
+    assert model.forecast(far_out) == pytest.approx(expected, abs=1e-13)
+
+
 def segments_only(model):
     """The forecaster without its means to score single windows."""
     return SimpleNamespace(window_len=model.window_len, predict_along=model.predict_along)
