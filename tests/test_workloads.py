@@ -25,6 +25,7 @@ from marketflow.streaming.feeds import watch_landing_folder
 from marketflow.streaming.intake import PriceFileLoader
 from marketflow.streaming.learning import PolicyLearning
 from marketflow.streaming.memory import TICK_FIELDS
+from marketflow.streaming.trading import PaperTrading
 from marketflow.training import forecaster, memory
 from marketflow.training.per_series import SeriesForecasters
 from marketflow.training.policy import Learning
@@ -223,3 +224,11 @@ def test_profits_are_published_from_forecasts_of_whole_segments(spark, tmp_path)
     )
     assert len(in_segments) == 595
     assert in_segments == by_window
+
+
+def test_paper_trading_decides_from_forecasts_of_whole_segments(spark, tmp_path):
+    model, policy, (ticks, scalers) = LstmForecaster.untrained(4, 3), QNetwork.untrained(4), live_input(spark)
+    job = PaperTrading(spark, str(tmp_path), segments_only(model), policy, scalers)
+    job.advance(ticks, 0)
+    expected = best_codes(model, policy, prices(40), 0, 1)
+    assert rows_of(job.decisions.read(), "tick_id", "action_code") == list(enumerate(expected, 4))
