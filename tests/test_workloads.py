@@ -92,6 +92,15 @@ def test_a_batch_of_the_full_size_forecaster_reuses_its_arrays():
     assert np.array_equal(objective([batch])[1], first)
 
 
+def test_gradients_take_the_place_of_the_derivatives_that_they_come_from():
+    model = LstmForecaster.untrained(60)
+    batch = prices(32, 60), prices(32), model.dropout_draws(32, np.random.default_rng(0))
+    build = partial(ThroughTime, model, 0.2, np.tile(model.weights, (2, 1)), 32, np.float32)
+    assert peak_bytes(build) < 23 * 2**20
+    _, expected = model.loss_and_gradient(*batch[:2], 0.2, np.random.default_rng(0))
+    assert np.allclose(build()([batch, batch])[1], expected, rtol=0, atol=1e-6)
+
+
 def live_input(spark):
     """Forty ticks of one symbol, and a scaler that leaves their prices as they are."""
     ticks = [(n, "A", datetime(2024, 1, 2, 12, 0, n), price) for n, price in enumerate(prices(40))]
