@@ -202,6 +202,15 @@ def test_scoring_holds_one_time_step_and_bears_prices_far_out_of_range(monkeypat
     assert model.forecast(far_out) == pytest.approx(expected, abs=1e-13)
 
 
+def test_a_small_forecaster_is_scored_with_one_product_per_layer_and_step(monkeypatch):
+    model, values = LstmForecaster.untrained(60, 8), prices(260)
+    expected = lstm_output(model.tensors(), np.lib.stride_tricks.sliding_window_view(values[:-1], 60)) - values[60:]
+    products, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda *factors, **out: products.append(matmul(*factors, **out)))
+    assert Windows(pa.chunked_array([[values]]), 60).errors(model) == pytest.approx(expected, abs=1e-13)
+    assert len(products) == 2 * 60
+
+
 def segments_only(model):
     """The forecaster without its means to score single windows."""
     return SimpleNamespace(window_len=model.window_len, predict_along=model.predict_along)
