@@ -20,6 +20,7 @@ from marketflow.models.optimizer import Adam, descend_together, fresh_state
 from marketflow.models.qnetwork import Backpropagation, QNetwork
 from marketflow.operators.forecasts import forecast_marked, with_forecasts
 from marketflow.operators.preparation import prepare
+from marketflow.plans import forecasting
 from marketflow.session import shared_folder
 from marketflow.streaming.feeds import watch_landing_folder
 from marketflow.streaming.intake import PriceFileLoader
@@ -216,6 +217,20 @@ def segments_only(model):
     return SimpleNamespace(window_len=model.window_len, predict_along=model.predict_along)
 
 
+def test_every_window_of_a_history_is_scored_from_whole_segments(spark, either_way, monkeypatch):
+    model, values = LstmForecaster.untrained(4, 3), prices(600)
+    closes = prepare(series_of(spark, a=values, flat=[2.0] * 5, short=prices(4)))
+    closes = closes.with_columns(bar_id=F.col("time"), trade_date=F.date_from_unix_date("time"))
+    saved = SimpleNamespace(forecaster=lambda _: segments_only(model))
+    monkeypatch.setattr(forecasting, "prepared_closes", lambda *_: closes)
+    monkeypatch.setattr(forecasting, "saved_forecasters", lambda *_: saved)
+    found = forecasting.predict_forecast(spark, "").select("symbol", "bar_id", "predicted")
+
+    windows = np.lib.stride_tricks.sliding_window_view((values[:-1] - values.min()) / np.ptp(values), 4)
+    expected = lstm_output(model.tensors(), windows) * np.ptp(values) + values.min()
+    assert_same_rows(found, [*(("a", *row) for row in enumerate(expected, 4)), ("flat", 4, 2.0)], 1e-13)
+
+
 def best_codes(model, policy, values, lo, hi):
     """The policy's choice at every price that has a window before it."""
     windows = np.lib.stride_tricks.sliding_window_view(values[:-1], model.window_len)
